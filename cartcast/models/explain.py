@@ -18,8 +18,6 @@ from cartcast.schemas import FEATURES, LABEL
 
 DEPENDENCE_FEATURES = ("product_id", "hour", "num_views_session")
 
-# Rankings ignore differences beyond this many decimals, which are rounding noise.
-_RANKED_DECIMALS = 9
 _ADDITIVITY_TOLERANCE = 1e-9
 _QUANTILES = {"min_shap": 0, "q1_shap": 0.25, "median_shap": 0.5, "q3_shap": 0.75, "max_shap": 1}
 
@@ -34,7 +32,8 @@ def attribute(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
 
 def shap_values(attributed: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
     """One row of ``feature``, ``feature_value`` and ``shap`` per input row and feature of the model."""
-    return attributed.select(*keep, F.inline(_entries(features)))
+    entries = (_entry(features, name, F.col(name).cast("double")) for name in features)
+    return attributed.select(*keep, F.inline(F.array(*entries)))
 
 
 def shap_base_value(model: TreeEnsemble, train: DataFrame) -> DataFrame:
@@ -70,11 +69,9 @@ def shap_probability(attributed: DataFrame, base_value: float, keys: Sequence[st
 
 def explain_rows(attributed: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
     """Each row's features from most for to most against a purchase, captioned like ``hour (10.0)``."""
-    ranked = F.transform(
-        _entries(features),
-        lambda entry: F.struct((-F.round(entry["shap"], _RANKED_DECIMALS)).alias("rank"), entry.alias("entry")),
-    )
-    placed = attributed.select(*keys, F.posexplode(F.sort_array(ranked))).select(*keys, "pos", "col.entry.*")
+    entries = (_entry(features, name, F.col(name).cast("double")) for name in features)
+    ranked = F.sort_array(F.array(*(F.struct(-_denoised(entry["shap"]), entry.alias("entry")) for entry in entries)))
+    placed = attributed.select(*keys, F.posexplode(ranked)).select(*keys, "pos", "col.entry.*")
     return placed.select(
         *keys,
         "feature",
@@ -87,7 +84,7 @@ def explain_rows(attributed: DataFrame, keys: Sequence[str], features: Sequence[
 def shap_importance(values: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` features by mean absolute contribution, with the number of rows behind that mean."""
     means = values.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"), F.count("*").alias("num_rows"))
-    order = [F.round("mean_abs_shap", _RANKED_DECIMALS).desc(), F.col("feature")]
+    order = [_denoised(F.col("mean_abs_shap")).desc(), F.col("feature")]
     leading = means.orderBy(*order).limit(top)
     return leading.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
@@ -134,8 +131,9 @@ def shap_by_outcome(attributed: DataFrame, features: Sequence[str] = FEATURES) -
     )
 
 
-def _entries(features: Sequence[str]) -> Column:
-    return F.array(*(_entry(features, name, F.col(name).cast("double")) for name in features))
+def _denoised(shap: Column) -> Column:
+    """A key for ranking that ignores differences beyond nine decimals, which are floating-point noise."""
+    return F.rint(shap * 1e9)
 
 
 def _entry(features: Sequence[str], name: str, value: Column) -> Column:

@@ -23,8 +23,11 @@ DEFAULT_SETTINGS: Settings = MappingProxyType(
     {"learning_rate": 0.1, "num_iterations": 100, "max_depth": 12, "num_leaves": 60, "min_child_samples": 10}
 )
 
-# MLlib takes only finite numbers. A null is put below every value, so it goes left at each split.
-_LARGEST, _MISSING = 1e299, -1e300
+# MLlib takes only finite numbers. A null counts as minus infinity, so it goes left at each split.
+_INFINITY = 1e300
+
+# A fit runs a job for every level of every tree, so tasks that are too small cost more than they gain.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
 
 
 class Learner(Protocol):
@@ -82,6 +85,8 @@ class BoostedTrees:
         notes = [f"{name} is not supported and has no effect" for name in settings if name not in self.supported]
         if _depth(settings) < settings["max_depth"]:
             notes.append(f"num_leaves {settings['num_leaves']:g} limits the depth to {_depth(settings)}")
+        if self.watch_share > 0:
+            notes.append("num_iterations is only an upper limit, because fits stop early")
         if settings["min_child_samples"] < 1:
             notes.append("min_child_samples is raised to 1")
         if settings.get("colsample_bytree", 1) < 1:
@@ -106,13 +111,8 @@ def select_features(dataset: DataFrame, exclude: Sequence[str] = ("row_id", "use
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add the ``features`` vector. Codes and ids enter it as plain numbers."""
-    values = [F.col(name).cast("double") for name in features]
-    finite = [
-        F.when(value.isNull() | F.isnan(value), _MISSING).otherwise(
-            F.least(F.greatest(value, F.lit(-_LARGEST)), F.lit(_LARGEST))
-        )
-        for value in values
-    ]
+    lowest, highest = F.lit(-_INFINITY), F.lit(_INFINITY)
+    finite = [F.least(F.greatest(F.nanvl(F.col(name).cast("double"), lowest), lowest), highest) for name in features]
     return rows.withColumn("features", array_to_vector(F.array(*finite)))
 
 
@@ -123,7 +123,9 @@ def training_rows(
 
     The rows are arranged by key, so seeded sampling within a fit does not depend on their input order.
     """
-    arranged = rows.repartition(*keys).sortWithinPartitions(*keys)
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(count // _FEWEST_ROWS_PER_TASK, cores), count // _MOST_ROWS_PER_TASK + 1)
+    arranged = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
     draw = uniform(keys, DEFAULT_SEED, "watch").alias("draw")
     return materialize(
         with_feature_vector(arranged, features).select(*keys, *keep, F.col(LABEL).alias("label"), "features", draw)

@@ -1,19 +1,23 @@
 """Applying a saved model to a table, and the jobs that measure or renew its trees on new rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cartcast.functions.metrics import f1, outcome_counts, sigmoid, softplus
 from cartcast.models.ensemble import TreeEnsemble, leaves
 from cartcast.operators.evaluation import predict_label
-from cartcast.runtime import materialize, small_table
+from cartcast.runtime import scratch_folder, small_table
 from cartcast.schemas import DOUBLE, LABEL, LONG, schema
+from cartcast.sources.tables import store
 
-_TREES_PER_CHECKPOINT = 20
+_TREES_PER_STAGE = 20
+_LEAVES_BELOW = schema(position=LONG, tree=LONG, node=LONG, old_cover=LONG, places=ArrayType(LONG))
+_NEW_VALUES = schema(tree=LONG, node=LONG, num_rows=LONG, new_value=DOUBLE)
 
 
 def model_column(model: TreeEnsemble, compute: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:
@@ -66,16 +70,9 @@ def recount_node_cover(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
         .groupBy("position", F.col("value").alias("place"))
         .agg(F.count("*").alias("reached"), F.count_if(F.col(LABEL) == 1).alias("bought"))
     )
-    spans = []
-    for position, (number, tree) in enumerate(model.trees.items()):
-        places = {leaf: place for place, leaf in enumerate(leaves(tree))}
-        for node in tree:
-            below = [places[leaf] for leaf in leaves(tree, node)]
-            spans.append((position, below[0], below[-1], number, node, tree[node].cover))
-    columns = schema(position=LONG, first=LONG, last=LONG, tree=LONG, node=LONG, old_cover=LONG)
-    nodes = small_table(rows.sparkSession, (dict(zip(columns.names, span)) for span in spans), columns)
     return (
-        nodes.withColumn("place", F.explode(F.sequence("first", "last")))
+        small_table(rows.sparkSession, _leaves_below_nodes(model), _LEAVES_BELOW)
+        .withColumn("place", F.explode("places"))
         .join(at_leaves, ["position", "place"], "left")
         .fillna(0, ["reached", "bought"])
         .groupBy("tree", "node", "old_cover")
@@ -89,28 +86,25 @@ def refresh_leaf_values(
     """Boost the leaf values again on ``rows``, keeping every split. Returns ``new_value`` per leaf.
 
     Each tree takes a Newton step on what the trees before it left unexplained, so it needs an
-    aggregation of its own. The rows' margins are checkpointed every few trees, together with the leaves
-    they reach in the next few.
+    aggregation of its own. Every few trees, the rows' margins are stored in the shared folder together
+    with the leaves they reach in the next few, so that an aggregation reads only a few narrow columns.
     """
-    numbers, refreshed = list(model.trees), []
-    rows, margin = rows.select(*model.features, LABEL), F.lit(0.0)
-    chance = F.col("chance")
-    sums = [F.count("*"), F.sum(F.col(LABEL) - chance), F.sum(chance * (1 - chance))]
-    for start in range(0, len(numbers), _TREES_PER_CHECKPOINT):
-        block = model.subset(numbers[start : start + _TREES_PER_CHECKPOINT])
-        rows = materialize(rows.withColumns({"margin": margin, "places": _reached_column(block)}))
-        margin = F.col("margin")
+    spark, numbers, refreshed = rows.sparkSession, list(model.trees), []
+    rows, margin = rows.hint("rebalance"), F.lit(0.0)
+    for start in range(0, len(numbers), _TREES_PER_STAGE):
+        block = model.subset(numbers[start : start + _TREES_PER_STAGE])
+        reached = _reached_column(block)
+        places = [reached[position].alias(f"place_{position}") for position in range(len(block.trees))]
+        staged = rows.select(*model.features, LABEL, margin.alias("margin"), *places)
+        rows, margin = store(staged, scratch_folder(spark, "margins")), F.col("margin")
         for position, (number, tree) in enumerate(block.trees.items()):
-            place = F.col("places")[position]
-            per_leaf = rows.select(place.alias("place"), LABEL, sigmoid(margin).alias("chance")).groupBy("place")
-            found = {leaf: totals for leaf, *totals in per_leaf.agg(*sums).collect()}
-            values = []
-            for index, leaf in enumerate(leaves(tree)):
-                count, residual, curvature = found.get(index, (0, 0.0, 0.0))
-                values.append(learning_rate * residual / (reg_lambda + curvature) if count else 0.0)
-                refreshed.append({"tree": number, "node": leaf, "num_rows": count, "new_value": values[-1]})
-            margin += F.lit(np.array(values))[place]
-    return small_table(rows.sparkSession, refreshed, schema(tree=LONG, node=LONG, num_rows=LONG, new_value=DOUBLE))
+            place = F.col(f"place_{position}")
+            steps = _newton_steps(rows, place, margin, reg_lambda)
+            counts, values = zip(*(steps.get(index, (0, 0.0)) for index in range(len(leaves(tree)))))
+            values = learning_rate * np.array(values)
+            margin += F.lit(values)[place]
+            refreshed += [dict(zip(_NEW_VALUES.names, (number, *leaf))) for leaf in zip(leaves(tree), counts, values)]
+    return small_table(spark, refreshed, _NEW_VALUES)
 
 
 def with_leaf_values(nodes: DataFrame, refreshed: DataFrame) -> DataFrame:
@@ -119,6 +113,22 @@ def with_leaf_values(nodes: DataFrame, refreshed: DataFrame) -> DataFrame:
     return renewed.withColumn("leaf_value", F.coalesce("new_value", "leaf_value")).select(*nodes.columns)
 
 
+def _newton_steps(rows: DataFrame, place: Column, margin: Column, reg_lambda: float) -> dict[int, tuple[int, float]]:
+    """For each reached leaf of one tree: its rows, and the change of margin that best lowers their log loss."""
+    chance = F.col("chance")
+    step = F.sum(F.col(LABEL) - chance) / (reg_lambda + F.sum(chance * (1 - chance)))
+    per_leaf = rows.withColumn("chance", sigmoid(margin)).groupBy(place).agg(F.count("*"), step)
+    return {leaf: (count, change) for leaf, count, change in per_leaf.collect()}
+
+
+def _leaves_below_nodes(model: TreeEnsemble) -> Iterator[dict]:
+    for position, (number, tree) in enumerate(model.trees.items()):
+        place_of = {leaf: place for place, leaf in enumerate(leaves(tree))}
+        for node in tree:
+            places = [place_of[leaf] for leaf in leaves(tree, node)]
+            yield {"position": position, "tree": number, "node": node, "old_cover": tree[node].cover, "places": places}
+
+
 def _reached_column(model: TreeEnsemble) -> Column:
     return model_column(model, model.reached, "array<int>")
 

@@ -1,5 +1,6 @@
 """Whether scores can be read as probabilities, and the correction that makes them so."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.bins import Grid
 from cartcast.functions.metrics import sigmoid, softplus
-from cartcast.operators.skew import fits_broadcast, lookup
+from cartcast.operators.skew import fits_broadcast, group_key, lookup
 from cartcast.runtime import materialize
 
 _SCORE_CLIP = 1e-6
 _STEP_TOLERANCE = 1e-7
 _OBJECTIVE_NOISE = 1e-10
 _MOST_PASSES = 100
+_BINS_PER_LOG_ODDS = 1_024
+_FIT_STATE = ("slope", "intercept", "slope_step", "intercept_step", "lowest")
 
 
 def calibration_curve(scored: DataFrame, by: Sequence[str] = (), bins: int = 20) -> DataFrame:
@@ -28,34 +31,46 @@ def calibration_curve(scored: DataFrame, by: Sequence[str] = (), bins: int = 20)
     )
 
 
-def recalibrate_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def recalibrate_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fit ``sigmoid(slope * logit(score) + intercept)`` to the labels of each group.
 
     The fit minimises the total log loss plus ``(slope^2 + intercept^2) / 2``; the penalty keeps the
-    minimum unique for a single class or a constant score. Every pass over the distinct scores takes
-    one damped Newton step for all groups at once.
+    minimum unique for a single class or a constant score. It is first found on narrow bins of the
+    scores, of which a group has a bounded number. From there, a pass or two over all rows make it exact.
     """
     clipped = F.greatest(F.least("score", F.lit(1 - _SCORE_CLIP)), F.lit(_SCORE_CLIP))
-    points = materialize(
-        scored.groupBy(*by, F.log(clipped / (1 - clipped)).alias("x")).agg(
-            F.count("*").alias("n"), F.sum("label").alias("bought")
+    points = scored.select(
+        group_key(by).alias("group"),
+        F.log(clipped / (1 - clipped)).alias("x"),
+        F.lit(1).alias("n"),
+        F.col("label").alias("bought"),
+    )
+    bins = materialize(
+        points.groupBy("group", F.floor(F.col("x") * _BINS_PER_LOG_ODDS).alias("bin")).agg(
+            F.avg("x").alias("x"), F.sum("n").alias("n"), F.sum("bought").alias("bought")
         )
     )
-    start = {"slope": 0.0, "intercept": 0.0, "slope_step": 0.0, "intercept_step": 0.0, "lowest": float("inf")}
-    fits = points.select(*by).distinct().withColumns({name: F.lit(value) for name, value in start.items()})
-    small = fits_broadcast(fits)
+    start = bins.select("group", F.lit(0.0).alias("slope"), F.lit(0.0).alias("intercept")).distinct()
+    small = fits_broadcast(start)
+    return _minimise(points, _minimise(bins, start, small), small).select(
+        *(F.col("group")[name].alias(name) for name in by),
+        "num_rows",
+        "slope",
+        "intercept",
+        (F.col("plain_loss") / F.col("num_rows")).alias("log_loss_before"),
+        (F.col("loss") / F.col("num_rows")).alias("log_loss_after"),
+    )
+
+
+def _minimise(points: DataFrame, start: DataFrame, small: bool) -> DataFrame:
+    """Take damped Newton steps, one pass over the points for all groups at once, until none moves."""
+    fits = start.withColumns({"slope_step": F.lit(0.0), "intercept_step": F.lit(0.0), "lowest": F.lit(math.inf)})
+    sums = _likelihood_sums()
     for _ in range(_MOST_PASSES):
-        tried = lookup(points, fits.select(*by, *start), by, "inner", small)
-        fits = materialize(_newton_step(tried.groupBy(*by, *start).agg(*_likelihood_sums())))
+        tried = lookup(points, fits.select("group", *_FIT_STATE), ["group"], small=small)
+        fits = materialize(_newton_step(tried.groupBy("group", *_FIT_STATE).agg(*sums)))
         if fits.where(F.hypot("slope_step", "intercept_step") > _STEP_TOLERANCE).isEmpty():
-            return fits.select(
-                *by,
-                "num_rows",
-                "slope",
-                "intercept",
-                (F.col("plain_loss") / F.col("num_rows")).alias("log_loss_before"),
-                (F.col("loss") / F.col("num_rows")).alias("log_loss_after"),
-            )
+            return fits
     raise ArithmeticError(f"The recalibration did not converge in {_MOST_PASSES} passes.")
 
 

@@ -4,7 +4,7 @@ A *pair* is a session and a product with a cart or purchase event. Most of a log
 are reduced to counts before any shuffle, and only carts and purchases travel with their details.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.metrics import flag
@@ -21,15 +21,18 @@ from cartcast.operators.events import (
     event_order,
     intent_events,
     is_type,
+    time_of,
     view_count,
 )
 from cartcast.operators.history import USER, with_history
 from cartcast.operators.ordering import earliest_rows, running_totals
 from cartcast.operators.sessions import attach_duration, session_bounds, session_table
-from cartcast.operators.skew import all_present, find_hot_keys, hot_keys, salted_join
+from cartcast.operators.skew import HotKeys, find_hot_keys, hot_keys, salted_join
 from cartcast.runtime import materialize
 from cartcast.schemas import DATASET, EVENTS, PAIR_KEY
 
+_CART_COLUMNS = (*PAIR_KEY, "event_time", "num_views_session", "num_views_product", "start_time", "last_purchase")
+
 
 def session_product_dataset(events: DataFrame) -> DataFrame:
     """One labelled row per pair, described by its earliest cart or purchase, its session and its user.
@@ -93,20 +96,46 @@ def first_intent_events(events: DataFrame) -> DataFrame:
 
 
 def features_at_cart_time(events: DataFrame) -> DataFrame:
-    """Views and elapsed time as they stood when a product first entered the cart, and whether it was then bought.
+    """Views and elapsed time as they stood when a product first entered the cart.
 
-    Views and carts are laid on one timeline and the views are accumulated along it, which avoids
-    pairing every cart of a session with every view.
+    Only ``purchased`` looks ahead: it tells whether the product was bought then or later.
     """
-    events = drop_null_sessions(events)
+    events = drop_null_sessions(events).select(*PAIR_KEY, "event_time", "event_type")
     hot_sessions, hot_pairs = find_hot_keys(events, SESSION_KEY, PAIR_KEY)
-    cart_time = F.min(F.when(is_type(CART), F.col("event_time")))
-    last_purchase = F.max(F.when(is_type(PURCHASE), F.col("event_time")))
+    carts = hot_sessions.route(events, _carts_by_window, lambda part: _carts_by_timeline(part, hot_sessions, hot_pairs))
+    return carts.where(F.isnotnull("product_id")).select(
+        *PAIR_KEY,
+        F.col("event_time").alias("cart_time"),
+        "num_views_session",
+        "num_views_product",
+        whole_seconds("start_time", "event_time").alias("elapsed_seconds"),
+        flag(F.col("last_purchase") >= F.col("event_time")).alias("purchased"),
+    )
+
+
+def _carts_by_window(events: DataFrame) -> DataFrame:
+    """Each pair's first cart and what came before it, for sessions that fit a task: one shuffle."""
+    # Within an instant, carts come first, so that its views do not count as earlier.
+    so_far = Window.orderBy("event_time", F.desc("is_cart")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    session, pair = so_far.partitionBy(*SESSION_KEY), so_far.partitionBy(*PAIR_KEY)
+    whole_pair = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_session = {"num_views_session": view_count().over(session), "start_time": F.min("event_time").over(session)}
+    in_pair = {
+        "num_views_product": view_count().over(pair),
+        "carts": F.count_if("is_cart").over(pair),
+        "last_purchase": F.max(time_of(PURCHASE)).over(whole_pair),
+    }
+    counted = events.withColumn("is_cart", is_type(CART)).withColumns(in_session).withColumns(in_pair)
+    return counted.where(F.col("is_cart") & (F.col("carts") == 1)).select(*_CART_COLUMNS)
+
+
+def _carts_by_timeline(events: DataFrame, hot_sessions: HotKeys, hot_pairs: HotKeys) -> DataFrame:
+    """The same for sessions of any size: view counts are accumulated along a timeline that includes the carts."""
     carts = (
         intent_events(events)
         .groupBy(*PAIR_KEY)
-        .agg(cart_time.alias("event_time"), flag(last_purchase >= cart_time).alias("purchased"))
-        .where(all_present(["product_id", "event_time"]))
+        .agg(F.min(time_of(CART)).alias("event_time"), F.max(time_of(PURCHASE)).alias("last_purchase"))
+        .where(F.isnotnull("event_time"))
         .withColumn("views", F.lit(0))
     )
     views = events.where(is_type(VIEW)).groupBy(*PAIR_KEY, "event_time").agg(F.count("*").alias("views"))
@@ -118,11 +147,5 @@ def features_at_cart_time(events: DataFrame) -> DataFrame:
         *timeline.columns, F.col("views_running").alias("num_views_session")
     )
     carts = running_totals(timeline, PAIR_KEY, order, ["views"], hot_pairs).where(F.col("views") == 0)
-    return salted_join(carts, session_bounds(events), SESSION_KEY, hot=hot_sessions).select(
-        *PAIR_KEY,
-        F.col("event_time").alias("cart_time"),
-        "num_views_session",
-        F.col("views_running").alias("num_views_product"),
-        whole_seconds("start_time", "event_time").alias("elapsed_seconds"),
-        "purchased",
-    )
+    started = salted_join(carts, session_bounds(events), SESSION_KEY, hot=hot_sessions)
+    return started.withColumnRenamed("views_running", "num_views_product").select(*_CART_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.bins import Grid
 from cartcast.operators.ordering import exact_quantiles
-from cartcast.operators.skew import lookup
+from cartcast.operators.skew import group_key, lookup
 from cartcast.runtime import materialize
 
 
@@ -30,11 +30,14 @@ def score_histogram(scored: DataFrame, by: Sequence[str] = (), bins: int | None
         shape = scored.groupBy(*keys).agg(F.min("score").alias("low"), F.max("score").alias("high"))
         wanted = F.lit(bins).cast("long")
     num_bins = F.when(F.col("low") == F.col("high"), 1).otherwise(wanted)
-    grids = materialize(shape.select(*keys, "low", "high", num_bins.alias("num_bins")))
+    grids = materialize(shape.select(group_key(keys).alias("_group"), "low", "high", num_bins.alias("num_bins")))
 
     grid = Grid(F.col("low"), F.col("high"), F.col("num_bins"))
-    binned = lookup(scored, grids, keys, "inner").withColumn("bin", grid.left_closed_bin(F.col("score")))
-    counts = binned.groupBy(*grids.columns, "bin").agg(F.count("*").alias("num_rows"))
+    counts = (
+        lookup(scored.withColumn("_group", group_key(keys)), grids, ["_group"])
+        .groupBy(*keys, "low", "high", "num_bins", grid.left_closed_bin(F.col("score")).alias("bin"))
+        .agg(F.count("*").alias("num_rows"))
+    )
     return counts.select(
         *keys,
         "bin",

@@ -54,7 +54,7 @@ def label_encode(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]
             "num_unseen": F.col("num_unseen") + F.isnull("_code").cast("long"),
         }
         encoded = lookup(encoded, codes, [name], small=small).withColumns(replaced).drop("_code")
-    return encoded.select(*rows.columns, "num_unseen")
+    return encoded
 
 
 def attach_names(rows: DataFrame, vocabulary: DataFrame, column: str) -> DataFrame:

@@ -23,6 +23,11 @@ def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
+def time_of(event_type: str) -> Column:
+    """The event's time if it has this type, else null."""
+    return F.when(is_type(event_type), F.col("event_time"))
+
+
 def view_count() -> Column:
     return F.count_if(is_type(VIEW))
 

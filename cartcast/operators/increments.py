@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.events import SESSION_KEY
-from cartcast.operators.history import attach_history
-from cartcast.operators.skew import lookup, restrict
+from cartcast.operators.history import USER, USER_PRODUCT_SESSION, with_history
+from cartcast.operators.skew import fits_broadcast, group_key, lookup, restrict
 from cartcast.runtime import materialize
 from cartcast.schemas import DATASET, PAIR_KEY
 
-INTENT_COLUMNS = ("user_id", "user_session", "product_id", "event_time")
+INTENT_COLUMNS = (*USER_PRODUCT_SESSION, "event_time")
 
 _SESSION_FEATURES = ("num_views_session", "duration")
 _HISTORY_FEATURES = ("num_prev_sessions", "num_prev_product_views")
@@ -42,28 +42,31 @@ def dataset_changes(
     those with a new cart or purchase, which may shift the history of their other sessions too.
     ``intents`` is every cart and purchase so far. Rows of other sessions and users are not touched.
     """
-    touched = restrict(stored, sessions, "user_session").unionByName(restrict(stored, users, "user_id"))
-    old = materialize(touched.select(*DATASET.names).distinct())
-
-    kept = without_keys(old, pairs, PAIR_KEY).drop(*_HISTORY_FEATURES)
-    rows = pairs.select(*_PAIR_COLUMNS).unionByName(kept, allowMissingColumns=True)
-    renewed = sessions.select(*SESSION_KEY, *(F.col(name).alias(f"new_{name}") for name in _SESSION_FEATURES))
-    rows = lookup(rows, renewed, SESSION_KEY).withColumns(
-        {name: F.coalesce(f"new_{name}", name) for name in _SESSION_FEATURES}
+    sessions = sessions.select(*SESSION_KEY, F.struct(*_SESSION_FEATURES).alias("session"))
+    users = users.select(*USER, F.lit(True).alias("shifted")).distinct()
+    small = fits_broadcast(sessions)
+    key, pair = group_key(PAIR_KEY).alias("key"), F.struct(*_PAIR_COLUMNS)
+
+    old = materialize(
+        lookup(lookup(stored, sessions, SESSION_KEY, small=small), users, USER)
+        .where(F.isnotnull("session") | F.col("shifted"))
+        .withColumn("session", F.coalesce("session", F.struct(*_SESSION_FEATURES)))
+        .select(key, F.struct(pair.alias("pair"), "session").alias("kept"), F.struct(*DATASET.names).alias("old"))
     )
-    owners = old.select("user_id").union(pairs.select("user_id"))
-    past = materialize(restrict(intents.select(*INTENT_COLUMNS), owners, "user_id"))
-    return _differences(old, attach_history(rows, past))
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*PAIR_KEY).alias("key"), F.struct(*DATASET.names).alias(name))
+    new = lookup(pairs, sessions, SESSION_KEY, small=small).select(
+        key, F.struct(pair.alias("pair"), "session").alias("new")
+    )
+    rows = old.join(new, "key", "full").select(F.coalesce("new", "kept").alias("row"), "old")
 
-    state = F.when(F.isnull("old"), "inserted").otherwise("updated")
+    owners = old.select("old.user_id").union(pairs.select(*USER))
     return (
-        packed(new, "new")
-        .join(packed(old, "old"), "key", "left")
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select("new.*", state.alias("row_state"))
+        _with_current_history(rows.select("row.pair.*", "row.session.*", "old"), restrict(intents, owners, "user_id"))
+        .where(~F.struct(*DATASET.names).eqNullSafe(F.col("old")))
+        .select(*DATASET.names, F.when(F.isnull("old"), "inserted").otherwise("updated").alias("row_state"))
     )
+
+
+def _with_current_history(rows: DataFrame, intents: DataFrame) -> DataFrame:
+    firsts = materialize(intents.groupBy(*USER_PRODUCT_SESSION).agg(F.min("event_time").alias("event_time")))
+    owner = group_key(USER_PRODUCT_SESSION).alias("owner")
+    return rows.select("*", owner).join(with_history(firsts).select(owner, *_HISTORY_FEATURES), "owner", "left")

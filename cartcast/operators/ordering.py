@@ -1,13 +1,18 @@
 """Exact running totals, positions and quantiles within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.operators.skew import HotKeys, hot_keys
+from cartcast.operators.skew import HotKeys, group_key, hot_keys
 from cartcast.runtime import materialize
 
+# A sketch misplaces a quantile by at most 1 / accuracy of the rows. A band that reaches ten times as far
+# to each side therefore holds the exact quantile and its neighbour, once a group has this many rows.
+_SKETCH_ACCURACY = 10_000
+_BAND = 10 / _SKETCH_ACCURACY
+
 
 def running_totals(
     rows: DataFrame,
@@ -38,16 +43,18 @@ def running_totals(
         return part.withColumns(columns)
 
     def in_slices(part: DataFrame) -> DataFrame:
+        slices = int(part.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = part.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
         # Range bounds come from a sample, so the slices are stored before they are used twice.
-        sliced = materialize(part.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-        sliced = sliced.withColumn("_group", F.struct(F.lit(0), *keys))
-        others = _other_slices(sliced, order, weights)
+        sliced = materialize(ranged).withColumn("_group", group_key(keys))
+        local = accumulate(sliced.repartitionById(slices, "_slice"), [*keys, "_slice"])
+        # Groups are consecutive, so this has at most one row per slice and one per hot key.
+        others = F.broadcast(_other_slices(sliced, order, weights))
         columns = {}
         for weight in weights:
             columns[f"{weight}_running"] = F.col(f"{weight}_running") + F.col(f"_{weight}.earlier")
             columns[f"{weight}_total"] = F.col(f"_{weight}.total")
             columns[f"{weight}_next"] = F.coalesce(f"{weight}_next", f"_{weight}.next")
-        local = accumulate(sliced, ["_group", "_slice"])
         return local.join(others, ["_group", "_slice"]).withColumns(columns).drop(*others.columns)
 
     return hot_keys(rows, keys, hot).route(rows, lambda part: accumulate(part, keys), in_slices)
@@ -89,12 +96,16 @@ def exact_quantiles(
     Quantile ``p`` is interpolated linearly at position ``p * (n - 1)`` of the sorted values. Spark's
     own ``percentile`` would gather all distinct values of a group in one task.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
-    counted = running_totals(counts, keys, [value], ["n"], hot_keys(rows, keys))
+    rows = rows.where(F.col(value).isNotNull()).select(*keys, value, F.col(value).alias("_ranked"))
+    hot = hot_keys(rows, keys)
+    if hot:
+        rows = _merge_far_values(rows, hot, quantiles.values())
+    counts = rows.groupBy(*keys, "_ranked").agg(F.count("*").alias("n"), F.sum(value).alias("_sum"))
+    counted = running_totals(counts, keys, ["_ranked"], ["n"], hot)
 
     def value_at(position: Column) -> Column:
         holds = position.between(F.col("n_running") - F.col("n"), F.col("n_running") - 1)
-        return F.max(F.when(holds, F.col(value)))
+        return F.max(F.when(holds, F.col("_ranked")))
 
     def quantile(share: float) -> Column:
         position = (F.col("n_total") - 1) * float(share)
@@ -103,11 +114,33 @@ def exact_quantiles(
 
     return counted.groupBy(*keys).agg(
         F.sum("n").alias("num_rows"),
-        (F.sum(F.col(value).cast("double") * F.col("n")) / F.sum("n")).alias("mean"),
+        (F.sum("_sum") / F.sum("n")).alias("mean"),
         *(quantile(share).alias(name) for name, share in quantiles.items()),
     )
 
 
+def _merge_far_values(rows: DataFrame, hot: HotKeys, shares: Iterable[float]) -> DataFrame:
+    """In hot groups, move each ``_ranked`` value that is far from every wanted quantile to the edge of a band.
+
+    That keeps the order of the rows and the values within the bands, and thus the quantiles. It leaves
+    a few thousandths of the distinct values to be shuffled.
+    """
+    places = [min(max(share + reach, 0.0), 1.0) for share in sorted(shares) for reach in (-_BAND, _BAND)]
+    rows = rows.withColumn("_group", group_key(hot.columns))
+    sketches = (
+        rows.where(hot.is_hot)
+        .groupBy("_group")
+        .agg(F.percentile_approx("_ranked", places, _SKETCH_ACCURACY).alias("_edges"), F.count("*").alias("n"))
+    )
+    # One row per hot key, stored because a sketch depends on the order in which its parts are merged.
+    bands = F.broadcast(materialize(sketches.where(F.col("n") >= _SKETCH_ACCURACY).drop("n")))
+    value, edges = F.col("_ranked"), F.col("_edges")
+    merged = F.when(edges.isNull(), value)
+    for start in reversed(range(0, len(places), 2)):
+        merged = merged.when(value >= edges[start], F.least(value, edges[start + 1]))
+    return rows.join(bands, "_group", "left").withColumn("_ranked", merged.otherwise(edges[0]))
+
+
 def earliest_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

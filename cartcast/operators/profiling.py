@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.text import or_unknown, split_category
 from cartcast.functions.times import DAY_SECONDS, hour_start, session_span, time_parts, utc_date
 from cartcast.operators.encoding import text_values
-from cartcast.operators.events import CART, FUNNEL_TYPES, PURCHASE, VIEW, drop_null_sessions, is_type
+from cartcast.operators.events import CART, FUNNEL_TYPES, PURCHASE, VIEW, drop_null_sessions, is_type, time_of
 from cartcast.operators.sessions import event_type_share
 from cartcast.operators.skew import all_present
 from cartcast.schemas import CATEGORICAL, LABEL, PAIR_KEY
@@ -43,7 +43,7 @@ def event_log_checks(events: DataFrame) -> DataFrame:
         .groupBy(*PAIR_KEY)
         .agg(
             (_occurs(PURCHASE) & ~_occurs(CART)).alias("no_cart"),
-            (F.max(_time_of(VIEW)) > F.min(_time_of(PURCHASE))).alias("late_view"),
+            (F.max(time_of(VIEW)) > F.min(time_of(PURCHASE))).alias("late_view"),
         )
         .agg(
             F.count_if("no_cart").alias("purchase_without_cart"),
@@ -112,7 +112,3 @@ def _funnel_events(events: DataFrame) -> DataFrame:
 
 def _occurs(event_type: str) -> Column:
     return F.bool_or(is_type(event_type))
-
-
-def _time_of(event_type: str) -> Column:
-    return F.when(is_type(event_type), F.col("event_time"))

@@ -49,8 +49,7 @@ def attach_duration(rows: DataFrame, sessions: DataFrame, hot: HotKeys | None =
 
 def events_of_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """All events of the given sessions, repeats included."""
-    kept = salted_join(drop_null_sessions(events), sessions.select("user_session"), SESSION_KEY, "left_semi")
-    return kept.select(*events.columns)
+    return salted_join(drop_null_sessions(events), sessions.select("user_session"), SESSION_KEY, "left_semi")
 
 
 def multi_event_session_events(events: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def session_span_histogram(sessions: DataFrame, bins: int = 12, limit: float = H
     every_bin = sessions.sparkSession.range(0, bins, 1, 1).select(F.col("id").alias("bin"), F.lit(0).alias("count"))
 
     def edge_minutes(index: Column) -> Column:
-        return (low + index * (high - low) / bins) / (MINUTE_SECONDS * MICROS_PER_SECOND)
+        return (low + F.try_divide(index * (high - low), F.lit(bins))) / (MINUTE_SECONDS * MICROS_PER_SECOND)
 
     return (
         counts.unionByName(every_bin)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), points: int = 1_00
 
     Quantiles follow the scores wherever they crowd or tie, which fixed bins would not.
     """
-    shares = F.expr(f"array({', '.join(f'{(index + 0.5) / points!r}D' for index in range(points))})")
+    shares = F.lit((np.arange(points) + 0.5) / points)
     summary = (
         scored.groupBy(*by, "label")
         .agg(F.count("*").alias("n"), F.percentile_approx("score", shares, _QUANTILE_ACCURACY).alias("scores"))
@@ -70,14 +71,19 @@ def heavy_keys(
     A frequent-items sketch names a bounded number of candidates and misses no such value. A second
     pass counts just those, so neither pass shuffles the long tail of keys.
     """
-    texts = events.select(*(F.col(name).cast("string") for name in columns))
-    candidates = texts.stat.freqItems(list(columns), share / 2).first()
-    named = texts.select(
-        *(F.when(F.col(name).isin(found), F.col(name)).alias(name) for name, found in zip(columns, candidates))
-    )
-    counts = named.unpivot([], None, "key_name", "key_value").groupBy("key_name", "key_value").count()
+    hashes = {name: F.xxhash64(F.lit(name), name) for name in columns}
+    frequent = events.withColumns(hashes).stat.freqItems(list(columns), share / 2)
+    # At most 2 / share rows per column.
+    candidates = F.broadcast(frequent.select(F.explode(F.array_distinct(F.concat(*frequent.columns))).alias("named")))
+    keys = [
+        F.struct(F.lit(name).alias("key_name"), F.col(name).cast("string").alias("text"), hashed.alias("hash"))
+        for name, hashed in hashes.items()
+    ]
     return (
-        counts.withColumnRenamed("count", "num_events")
+        events.select(F.inline(F.array(*keys)))
+        .join(candidates, F.col("hash") == F.col("named"), "left")
+        .groupBy("key_name", F.when(F.isnotnull("named"), F.col("text")).alias("key_value"))
+        .agg(F.count("*").alias("num_events"))
         .withColumn("total_events", F.sum("num_events").over(Window.partitionBy("key_name")))
         .where(F.col("key_value").isNotNull() & (F.col("num_events") / F.col("total_events") >= share))
     )

@@ -8,9 +8,11 @@ first and spread their rows out. Which keys count as hot changes only the plan,
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 HOT_KEY_ROWS = "spark.cartcast.hotKeyRows"
 BROADCAST_BYTES = "spark.cartcast.broadcastBytes"
@@ -34,15 +36,15 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def match(self) -> Column:
+    @cached_property
+    def is_hot(self) -> Column:
         return _key_hash(self.columns).isin(*self.hashes)
 
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Send the rows of hot keys through ``crowded`` and all others through ``ordinary``."""
         if not self:
             return ordinary(rows)
-        is_hot = self.match()
-        return ordinary(rows.where(~is_hot)).unionByName(crowded(rows.where(is_hot)))
+        return ordinary(rows.where(~self.is_hot)).unionByName(crowded(rows.where(self.is_hot)))
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
@@ -55,7 +57,8 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
         .groupBy("key_set", "hash")
         .count()
     )
-    found = counts.where(F.col("count") >= needed).orderBy(F.desc("count")).take(_MOST_HOT_KEYS * len(key_sets))
+    frequent = counts.where(F.col("count") >= needed)
+    found = frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS * len(key_sets))
     return [
         HotKeys(tuple(keys), tuple(row.hash for row in found if row.key_set == index))
         for index, keys in enumerate(key_sets)
@@ -81,18 +84,20 @@ def salted_join(
     """
     hot = hot_keys(rows, keys, hot)
     if not hot:
-        return rows.join(table, list(keys), how)
-    salts = F.when(hot.match(), _SALTS).otherwise(1)
+        return _join(rows, table, keys, how)
+    salts = F.when(hot.is_hot, _SALTS).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of plain columns is, by measurement, small enough to send to every executor."""
+    """Whether a table is, by measurement, small enough to send to every executor."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(32 << 20)))
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(table.columns)))
+    row_bytes = F.lit(_BYTES_PER_VALUE * len(table.columns))
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -104,13 +109,13 @@ def lookup(
     The table is read once more to measure it, unless ``small`` is the result of :func:`fits_broadcast`.
     """
     if fits_broadcast(table) if small is None else small:
-        return rows.join(F.broadcast(table), list(keys), how)
+        return _join(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``."""
-    return lookup(rows, wanted.select(key).dropna().distinct(), [key], "left_semi").select(*rows.columns)
+    return lookup(rows, wanted.select(key).dropna().distinct(), [key], "left_semi")
 
 
 def with_group_totals(rows: DataFrame, totals: Mapping[tuple[str, ...], Mapping[str, Column]]) -> DataFrame:
@@ -145,5 +150,16 @@ def all_present(columns: Sequence[str]) -> Column:
     return present
 
 
+def group_key(columns: Sequence[str]) -> Column:
+    """Any number of columns as one join key, in which null equals null as it does in ``groupBy``."""
+    return F.struct(F.lit(0), *columns)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join that leaves the columns of ``rows`` in their order."""
+    joined = rows.join(table, list(keys), how)
+    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+
+
 def _key_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *columns)

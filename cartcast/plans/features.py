@@ -13,8 +13,9 @@ from cartcast.operators.splitting import TRAIN, train_test_split
 from cartcast.schemas import DATASET, EVENTS, FEATURE_MATRIX, LABEL, PAIR_KEY, with_extras
 from cartcast.sources.dataset_csv import read_dataset_csv, write_dataset_csv
 from cartcast.sources.event_csv import ingest_event_csv
+from cartcast.sources.saved_models import save_encoder
 from cartcast.sources.stages import ensure_stage, load_or_build
-from cartcast.sources.tables import read_parquet, read_splits, store, table_path, write_splits
+from cartcast.sources.tables import read_parquet, read_splits, write_splits
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +29,8 @@ def export_dataset(events: DataFrame, folder: str) -> DataFrame:
 def csv_to_dataset(
     spark: SparkSession, source: str, output: str, layout: StructType = EVENTS, null_values: Sequence[str] = ()
 ) -> DataFrame:
-    """From a folder of CSV exports to ``events``, ``quarantine`` and the CSV ``dataset`` under ``output``."""
-    events = ingest_event_csv(spark, source, f"{output}/events", f"{output}/quarantine", layout, null_values)
-    return export_dataset(events, f"{output}/dataset")
-
-
-def store_encoder(dataset: DataFrame, folder: str) -> DataFrame:
-    """Fit the vocabulary and store it where ``load_encoder`` finds it."""
-    return store(fit_vocabulary(dataset), table_path(folder, "model_codes"))
+    """From a folder of CSV exports to the typed ``lines``, ``quarantine`` and CSV ``dataset`` under ``output``."""
+    return export_dataset(ingest_event_csv(spark, source, output, layout, null_values), f"{output}/dataset")
 
 
 def store_feature_matrix(dataset: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +39,7 @@ def store_feature_matrix(dataset: DataFrame, folder: str) -> DataFrame:
     The encoder is fitted on all rows, so the test set has no unseen value.
     """
     split = train_test_split(dataset.drop("user_id"), PAIR_KEY)
-    matrix = label_encode(split, store_encoder(dataset, folder)).drop("num_unseen")
+    matrix = label_encode(split, save_encoder(fit_vocabulary(dataset), folder)).drop("num_unseen")
     write_splits(matrix, f"{folder}/sets")
     spark = dataset.sparkSession
     first = head_rows(read_splits(spark, f"{folder}/sets", TRAIN, matrix.schema), PAIR_KEY)
@@ -61,9 +56,13 @@ def dataset_stage(spark: SparkSession, event_log: str, work: str, layout: Struct
     return load_or_build(spark, f"{work}/dataset", with_extras(DATASET, layout), build)
 
 
-def build_features(spark: SparkSession, event_log: str, work: str, layout: StructType = EVENTS) -> DataFrame:
-    """The training and test sets of a log's labelled rows. A second run picks up where the first stopped."""
+def feature_stage(spark: SparkSession, event_log: str, work: str, layout: StructType = EVENTS) -> str:
+    """The folder under ``work`` with the encoder and sets of the log's labelled rows."""
     labelled = dataset_stage(spark, event_log, work, layout).dropna(subset=LABEL)
-    folder = ensure_stage(spark, f"{work}/features", lambda attempt: store_feature_matrix(labelled, attempt))
-    log.info("The encoder is in %s and the sets are in %s/sets", folder, folder)
+    return ensure_stage(spark, f"{work}/features", lambda attempt: store_feature_matrix(labelled, attempt))
+
+
+def build_features(spark: SparkSession, event_log: str, work: str, layout: StructType = EVENTS) -> DataFrame:
+    """The training and test sets of a log. A second run picks up where the first stopped."""
+    folder = feature_stage(spark, event_log, work, layout)
     return read_splits(spark, f"{folder}/sets", schema=with_extras(FEATURE_MATRIX, layout))

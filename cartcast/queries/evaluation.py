@@ -118,7 +118,8 @@ SCORE_HISTOGRAM_SQL = f"""
 WITH shapes AS (
     SELECT model_name, label, count(*) AS n, min(score) AS lo, max(score) AS hi,
            quantile_cont(score, 0.75) - quantile_cont(score, 0.25) AS iqr,
-           if(lo = hi, 1, ceil(greatest(log2(n) + 1, (hi - lo) * n ** (1 / 3) / nullif(2 * iqr, 0))))::BIGINT AS num_bins
+           greatest(log2(n) + 1, (hi - lo) * n ** (1 / 3) / nullif(2 * iqr, 0)) AS wanted,
+           if(lo = hi, 1, ceil(wanted))::BIGINT AS num_bins
     FROM {_SCORES} GROUP BY model_name, label),
 bins AS (
     SELECT *, lo + bin * ((hi - lo) / num_bins) AS from_score,

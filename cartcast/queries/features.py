@@ -9,7 +9,7 @@ from cartcast.plans import features
 from cartcast.queries.labelling import SESSION_PRODUCT_DATASET_SQL
 from cartcast.runtime import scratch_folder
 from cartcast.schemas import CATEGORICAL, PAIR_KEY, ROW_KEY
-from cartcast.sources.saved_models import load_encoder
+from cartcast.sources.saved_models import load_encoder, save_encoder
 from cartcast.sources.tables import read_table, table_path
 
 
@@ -44,7 +44,8 @@ GROUP BY feature, text_value"""
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored encoder of the dataset: a code for every brand, category and sub-category."""
-    return features.store_encoder(read_table(spark, data_dir, "cart_rows"), scratch_folder(spark, "encoder"))
+    vocabulary = encoding.fit_vocabulary(read_table(spark, data_dir, "cart_rows"))
+    return save_encoder(vocabulary, scratch_folder(spark, "encoder"))
 
 
 SAVED_CODES_SQL = f"""

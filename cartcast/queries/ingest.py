@@ -47,9 +47,7 @@ INGEST_EVENT_CSV_SQL = f"SELECT {', '.join(EVENTS.names)} FROM ({CHECKED_LINES_S
 
 def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed events of the CSV exports, as stored. Invalid lines go to a quarantine folder."""
-    output = scratch_folder(spark, "ingest")
-    exports = restored_exports(spark, data_dir)
-    return event_csv.ingest_event_csv(spark, exports, f"{output}/events", f"{output}/quarantine")
+    return event_csv.ingest_event_csv(spark, restored_exports(spark, data_dir), scratch_folder(spark, "ingest"))
 
 
 READ_EVENTS_CSV_SQL = INGEST_EVENT_CSV_SQL

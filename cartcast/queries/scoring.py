@@ -58,7 +58,8 @@ def score_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SAVED_MODEL_PR_SWEEP_SQL = f"""
-WITH score_log AS MATERIALIZED (SELECT 'saved' AS model_name, label, score FROM ({SCORED_ROWS_SQL}) WHERE split = 'test')
+WITH score_log AS MATERIALIZED (
+    SELECT 'saved' AS model_name, label, score FROM ({SCORED_ROWS_SQL}) WHERE split = 'test')
 SELECT * EXCLUDE (model_name) FROM ({PR_THRESHOLD_SWEEP_SQL})"""
 
 

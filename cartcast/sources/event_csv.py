@@ -94,30 +94,24 @@ def read_events_csv(
 
 
 def ingest_event_csv(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    quarantine: str,
-    layout: StructType = EVENTS,
-    null_values: Sequence[str] = (),
+    spark: SparkSession, folder: str, output: str, layout: StructType = EVENTS, null_values: Sequence[str] = ()
 ) -> DataFrame:
     """Load CSV files into a new typed table, set invalid lines aside and return the events as stored.
 
-    The files are parsed once, into the partitions ``outcome=valid`` and ``outcome=invalid`` of
-    ``table``. The quarantine is then filled from the small second one.
+    The files are parsed once, into two partitions. ``<output>/lines/outcome=valid`` is the event table.
+    The small other partition, less the headers, becomes ``<output>/quarantine``.
     """
     checked = check_lines(read_lines(spark.read, folder), layout, null_values)
-    is_invalid = F.isnotnull("reason")
-    routed = checked.withColumns(
-        {"line_text": F.when(is_invalid, F.col("line_text")), "outcome": F.when(is_invalid, "invalid").otherwise("valid")}
-    )
-    routed.write.partitionBy("outcome").parquet(table)
-    stored = read_parquet(spark, routed.schema, table)
-    invalid_lines(stored.where(F.col("outcome") == "invalid"), layout).write.parquet(quarantine)
-    return stored.where(F.col("outcome") == "valid").select(*layout.names)
+    is_valid = F.col("outcome") == "valid"
+    routed = checked.withColumn("outcome", F.when(F.isnull("reason"), "valid").otherwise("invalid"))
+    routed = routed.withColumn("line_text", F.when(~is_valid, F.col("line_text")))
+    routed.write.partitionBy("outcome").parquet(f"{output}/lines")
+    stored = read_parquet(spark, routed.schema, f"{output}/lines")
+    invalid_lines(stored.where(~is_valid), layout).write.parquet(f"{output}/quarantine")
+    return stored.where(is_valid).select(*layout.names)
 
 
-def restore_csv_files(archive: DataFrame, folder: str, lines_per_file: int = 500_000) -> None:
+def restore_csv_files(archive: DataFrame, folder: str, lines_per_file: int = 200_000) -> None:
     """Lay an archive of numbered lines out as CSV files, each in a folder named after its export.
 
     A long export is cut into parts, each with the header, so that no task writes all of it.

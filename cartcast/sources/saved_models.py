@@ -5,16 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.models.ensemble import TreeEnsemble
-from cartcast.schemas import FEATURES, MODEL_CODES, MODEL_NODES
-from cartcast.sources.tables import read_table, table_path
+from cartcast.schemas import FEATURES, MODEL_NODES
+from cartcast.sources.tables import read_table, store, table_path
 
 # A model is sent to every task. This is about four times the largest that the search can produce.
 MOST_NODES = 1_000_000
 
 
-def save_model(nodes: DataFrame, folder: str, vocabulary: DataFrame | None = None) -> None:
-    if vocabulary is not None:
-        vocabulary.select(*MODEL_CODES.names).write.parquet(table_path(folder, "model_codes"))
+def save_model(nodes: DataFrame, folder: str) -> None:
     nodes.select(*MODEL_NODES.names).write.parquet(table_path(folder, "model_nodes"))
 
 
@@ -25,5 +23,10 @@ def load_model(spark: SparkSession, folder: str, features: Sequence[str] = FEATU
     return TreeEnsemble.from_rows(nodes, features)
 
 
+def save_encoder(vocabulary: DataFrame, folder: str) -> DataFrame:
+    """Store a vocabulary and return it as stored."""
+    return store(vocabulary, table_path(folder, "model_codes"))
+
+
 def load_encoder(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_codes")

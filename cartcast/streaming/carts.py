@@ -15,6 +15,7 @@ from cartcast.operators.events import (
     drop_null_sessions,
     intent_events,
     is_type,
+    time_of,
     view_count,
 )
 from cartcast.operators.increments import INTENT_COLUMNS, dataset_changes
@@ -29,7 +30,13 @@ class CartLabels(UpsertJob):
 
     keys = PAIR_KEY
     columns = schema(
-        user_session=TEXT, product_id=LONG, user_id=LONG, price=DOUBLE, cart_time=TIME, purchase_time=TIME, purchased=LONG
+        user_session=TEXT,
+        product_id=LONG,
+        user_id=LONG,
+        price=DOUBLE,
+        cart_time=TIME,
+        purchase_time=TIME,
+        purchased=LONG,
     )
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -40,7 +47,7 @@ class CartLabels(UpsertJob):
             .groupBy(*PAIR_KEY)
             .agg(
                 F.min(F.when(is_type(CART), cart)).alias("cart"),
-                F.min(F.when(is_type(PURCHASE), F.col("event_time"))).alias("purchase_time"),
+                F.min(time_of(PURCHASE)).alias("purchase_time"),
             )
             .where(F.isnotnull("cart"))
             .select(*PAIR_KEY, "cart.*", "purchase_time", flag(F.isnotnull("purchase_time")).alias("purchased"))
