@@ -1,23 +1,16 @@
-"""Applying a saved model to a table, and the jobs that measure or renew its trees on new rows."""
+"""Applying a saved model to a table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cartcast.functions.metrics import f1, outcome_counts, sigmoid, softplus
-from cartcast.models.ensemble import TreeEnsemble, leaves
+from cartcast.models.ensemble import TreeEnsemble
 from cartcast.operators.evaluation import predict_label
-from cartcast.runtime import scratch_folder, small_table
-from cartcast.schemas import DOUBLE, LABEL, LONG, schema
-from cartcast.sources.tables import store
-
-_TREES_PER_STAGE = 20
-_LEAVES_BELOW = schema(position=LONG, tree=LONG, node=LONG, old_cover=LONG, places=ArrayType(LONG))
-_NEW_VALUES = schema(tree=LONG, node=LONG, num_rows=LONG, new_value=DOUBLE)
+from cartcast.schemas import LABEL
 
 
 def model_column(model: TreeEnsemble, compute: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:
@@ -48,9 +41,9 @@ def score_rows(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
 def metrics_by_tree_count(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
     """Quality on each ``split`` after every added tree, from a single pass over the rows."""
     staged = model_column(model, lambda batch: model.staged_margins(batch)[1:], "array<double>")
-    bought, margin = F.col(LABEL) == 1, F.col("value")
+    bought, margin = F.col(LABEL) == 1, F.col("margin")
     return (
-        _per_tree(rows, staged, "split", LABEL)
+        rows.select("split", LABEL, F.posexplode(staged).alias("position", "margin"))
         .groupBy("split", (F.col("position") + 1).cast("long").alias("num_trees"))
         .agg(
             *outcome_counts(bought, margin > 0),
@@ -58,81 +51,3 @@ def metrics_by_tree_count(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
         )
         .select("split", "num_trees", "tp", "fp", "fn", f1().alias("f1"), "log_loss")
     )
-
-
-def recount_node_cover(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
-    """Count the rows, and the bought ones, that reach each node.
-
-    Rows are counted at the leaves only; an inner node is the sum of the leaves below it.
-    """
-    at_leaves = (
-        _per_tree(rows, _reached_column(model), LABEL)
-        .groupBy("position", F.col("value").alias("place"))
-        .agg(F.count("*").alias("reached"), F.count_if(F.col(LABEL) == 1).alias("bought"))
-    )
-    return (
-        small_table(rows.sparkSession, _leaves_below_nodes(model), _LEAVES_BELOW)
-        .withColumn("place", F.explode("places"))
-        .join(at_leaves, ["position", "place"], "left")
-        .fillna(0, ["reached", "bought"])
-        .groupBy("tree", "node", "old_cover")
-        .agg(F.sum("reached").alias("new_cover"), F.sum("bought").alias("num_purchased"))
-    )
-
-
-def refresh_leaf_values(
-    model: TreeEnsemble, rows: DataFrame, learning_rate: float = 0.1, reg_lambda: float = 1.0
-) -> DataFrame:
-    """Boost the leaf values again on ``rows``, keeping every split. Returns ``new_value`` per leaf.
-
-    Each tree takes a Newton step on what the trees before it left unexplained, so it needs an
-    aggregation of its own. Every few trees, the rows' margins are stored in the shared folder together
-    with the leaves they reach in the next few, so that an aggregation reads only a few narrow columns.
-    """
-    spark, numbers, refreshed = rows.sparkSession, list(model.trees), []
-    rows, margin = rows.hint("rebalance"), F.lit(0.0)
-    for start in range(0, len(numbers), _TREES_PER_STAGE):
-        block = model.subset(numbers[start : start + _TREES_PER_STAGE])
-        reached = _reached_column(block)
-        places = [reached[position].alias(f"place_{position}") for position in range(len(block.trees))]
-        staged = rows.select(*model.features, LABEL, margin.alias("margin"), *places)
-        rows, margin = store(staged, scratch_folder(spark, "margins")), F.col("margin")
-        for position, (number, tree) in enumerate(block.trees.items()):
-            place = F.col(f"place_{position}")
-            steps = _newton_steps(rows, place, margin, reg_lambda)
-            counts, values = zip(*(steps.get(index, (0, 0.0)) for index in range(len(leaves(tree)))))
-            values = learning_rate * np.array(values)
-            margin += F.lit(values)[place]
-            refreshed += [dict(zip(_NEW_VALUES.names, (number, *leaf))) for leaf in zip(leaves(tree), counts, values)]
-    return small_table(spark, refreshed, _NEW_VALUES)
-
-
-def with_leaf_values(nodes: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """A model's node table with the values of :func:`refresh_leaf_values`."""
-    renewed = nodes.join(refreshed, ["tree", "node"], "left")
-    return renewed.withColumn("leaf_value", F.coalesce("new_value", "leaf_value")).select(*nodes.columns)
-
-
-def _newton_steps(rows: DataFrame, place: Column, margin: Column, reg_lambda: float) -> dict[int, tuple[int, float]]:
-    """For each reached leaf of one tree: its rows, and the change of margin that best lowers their log loss."""
-    chance = F.col("chance")
-    step = F.sum(F.col(LABEL) - chance) / (reg_lambda + F.sum(chance * (1 - chance)))
-    per_leaf = rows.withColumn("chance", sigmoid(margin)).groupBy(place).agg(F.count("*"), step)
-    return {leaf: (count, change) for leaf, count, change in per_leaf.collect()}
-
-
-def _leaves_below_nodes(model: TreeEnsemble) -> Iterator[dict]:
-    for position, (number, tree) in enumerate(model.trees.items()):
-        place_of = {leaf: place for place, leaf in enumerate(leaves(tree))}
-        for node in tree:
-            places = [place_of[leaf] for leaf in leaves(tree, node)]
-            yield {"position": position, "tree": number, "node": node, "old_cover": tree[node].cover, "places": places}
-
-
-def _reached_column(model: TreeEnsemble) -> Column:
-    return model_column(model, model.reached, "array<int>")
-
-
-def _per_tree(rows: DataFrame, values: Column, *keep: str) -> DataFrame:
-    """Unroll a list with an entry per tree into ``position`` and ``value``."""
-    return rows.select(*keep, F.posexplode(values).alias("position", "value"))

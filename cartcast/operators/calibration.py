@@ -65,11 +65,12 @@ def recalibrate_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _minimise(points: DataFrame, start: DataFrame, small: bool) -> DataFrame:
     """Take damped Newton steps, one pass over the points for all groups at once, until none moves."""
     fits = start.withColumns({"slope_step": F.lit(0.0), "intercept_step": F.lit(0.0), "lowest": F.lit(math.inf)})
-    sums = _likelihood_sums()
+    sums, step = _likelihood_sums(), _newton_step()
+    is_moving = F.hypot("slope_step", "intercept_step") > _STEP_TOLERANCE
     for _ in range(_MOST_PASSES):
         tried = lookup(points, fits.select("group", *_FIT_STATE), ["group"], small=small)
-        fits = materialize(_newton_step(tried.groupBy("group", *_FIT_STATE).agg(*sums)))
-        if fits.where(F.hypot("slope_step", "intercept_step") > _STEP_TOLERANCE).isEmpty():
+        fits = materialize(tried.groupBy("group", *_FIT_STATE).agg(*sums).withColumns(step))
+        if fits.where(is_moving).isEmpty():
             return fits
     raise ArithmeticError(f"The recalibration did not converge in {_MOST_PASSES} passes.")
 
@@ -96,7 +97,7 @@ def _likelihood_sums() -> list[Column]:
     ]
 
 
-def _newton_step(sums: DataFrame) -> DataFrame:
+def _newton_step() -> dict[str, Column]:
     """Step on from a point that lowered the objective; from any other, go half of the way back."""
     slope, intercept = F.col("slope"), F.col("intercept")
     objective = F.col("loss") + (slope * slope + intercept * intercept) / 2
@@ -111,4 +112,4 @@ def _newton_step(sums: DataFrame) -> DataFrame:
         halved = F.col(f"{name}_step") / 2
         columns[name] = F.col(name) + F.when(improved, step).otherwise(-halved)
         columns[f"{name}_step"] = F.when(improved, step).otherwise(halved)
-    return sums.withColumns(columns)
+    return columns

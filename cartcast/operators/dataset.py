@@ -43,7 +43,7 @@ def session_product_dataset(events: DataFrame) -> DataFrame:
     View counts and duration cover the whole session, including what follows the purchase;
     :func:`features_at_cart_time` gives versions that cannot give the label away.
     """
-    firsts = materialize(first_intents(events))
+    firsts = materialize(first_intents(events.drop("category_id")).drop("event_type"))
     hot_sessions, hot_users = find_hot_keys(firsts, SESSION_KEY, USER)
     pairs = pair_facts(with_history(firsts, hot_users), events)
     rows = salted_join(pairs, session_facts(events), SESSION_KEY, hot=hot_sessions)

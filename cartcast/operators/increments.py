@@ -1,7 +1,5 @@
 """What newly arrived events add to a stored log and change in a stored dataset."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +16,6 @@ _HISTORY_FEATURES = ("num_prev_sessions", "num_prev_product_views")
 _PAIR_COLUMNS = [name for name in DATASET.names if name not in _SESSION_FEATURES + _HISTORY_FEATURES]
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Null equals null."""
-    same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
-    return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
-
-
 def unknown_events(log: DataFrame, delivery: DataFrame) -> DataFrame:
     """One row for each ``event_id`` of the delivery that the log lacks.
 

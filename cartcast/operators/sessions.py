@@ -119,12 +119,12 @@ def event_type_share(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return type_shares(events.withColumn("num_events", F.lit(1)), by)
 
 
-def with_span_class(type_bounds: DataFrame, limit: float = HOUR_SECONDS) -> DataFrame:
+def with_span_class(type_bounds: DataFrame, limit: float = HOUR_SECONDS, by: Sequence[str] = ()) -> DataFrame:
     """Class bounds per session and event type by their whole session: none, single, short or long.
 
     A session has only one such row per type, so even a crawler's is small here.
     """
-    session = Window.partitionBy("user_session")
+    session = Window.partitionBy("user_session", *by)
     span = session_span(F.min("start_time").over(session), F.max("end_time").over(session))
     return type_bounds.withColumn(
         "span_class",
@@ -135,9 +135,9 @@ def with_span_class(type_bounds: DataFrame, limit: float = HOUR_SECONDS) -> Data
     )
 
 
-def in_long_sessions(type_bounds: DataFrame, limit: float = HOUR_SECONDS) -> DataFrame:
+def in_long_sessions(type_bounds: DataFrame, limit: float = HOUR_SECONDS, by: Sequence[str] = ()) -> DataFrame:
     """The bounds per session and event type of sessions that last more than ``limit`` seconds."""
-    return with_span_class(type_bounds, limit).where(F.col("span_class") == "long")
+    return with_span_class(type_bounds, limit, by).where(F.col("span_class") == "long")
 
 
 def long_session_event_mix(events: DataFrame, limit: float = HOUR_SECONDS) -> DataFrame:

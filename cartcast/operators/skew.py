@@ -118,6 +118,12 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(rows, wanted.select(key).dropna().distinct(), [key], "left_semi")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``, for keys with few rows each. Null equals null."""
+    same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
+    return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
+
+
 def with_group_totals(rows: DataFrame, totals: Mapping[tuple[str, ...], Mapping[str, Column]]) -> DataFrame:
     """Give every row aggregates over its whole groups; they are null where a key is null.
 

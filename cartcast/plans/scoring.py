@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from cartcast.models.learners import select_features
-from cartcast.models.scoring import refresh_leaf_values, score_rows, with_leaf_values
+from cartcast.models.renewal import refresh_leaf_values, with_leaf_values
+from cartcast.models.scoring import score_rows
 from cartcast.operators.dataset import session_product_dataset
 from cartcast.operators.encoding import label_encode
 from cartcast.schemas import LABEL, PAIR_KEY

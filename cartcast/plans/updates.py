@@ -47,7 +47,7 @@ def upsert_dataset(delivery: DataFrame, event_log: str, dataset: str) -> DataFra
         table.upsert(rows.withColumn("row_state", F.lit("unchanged")))
 
     merged = merge_late_events(delivery, event_log).drop("origin")
-    events = restrict(merged, delivery, "user_session")
+    events = materialize(restrict(merged, delivery, "user_session"))
     facts = [pair_facts(first_intents(events), events), session_facts(events)]
     pairs, sessions = run_concurrently(spark, materialize, facts)
     table.upsert(dataset_changes(table.read(spark), pairs, sessions, intent_events(delivery), intent_events(merged)))

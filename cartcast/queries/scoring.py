@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.models import scoring
+from cartcast.models import renewal, scoring
 from cartcast.operators.splitting import TEST, TRAIN
 from cartcast.plans import diagnostics
 from cartcast.plans import scoring as jobs
@@ -107,7 +107,7 @@ GROUP BY tree, node, cover"""
 
 def recount_node_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of today's training rows reach each node, beside the stored count."""
-    return scoring.recount_node_cover(load_model(spark, data_dir), stored_split(spark, data_dir, TRAIN))
+    return renewal.recount_node_cover(load_model(spark, data_dir), stored_split(spark, data_dir, TRAIN))
 
 
 def refresh_leaf_values(spark: SparkSession, data_dir: str) -> DataFrame:

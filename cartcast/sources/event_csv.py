@@ -32,9 +32,9 @@ _NUMBER_FORMS = {LONG: r"\A-?\d+\z", DOUBLE: r"\A-?\d+(?:\.\d+)?\z"}
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every file below ``folder``, from ``spark.read`` or ``spark.readStream``."""
     lines = reader.schema(schema(line_text=TEXT)).text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"), F.rtrim("line_text", F.lit("\r")).alias("line_text")
-    )
+    text = F.col("line_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), without_return.alias("line_text"))
 
 
 def check_lines(lines: DataFrame, layout: StructType = EVENTS, null_values: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +121,7 @@ def restore_csv_files(archive: DataFrame, folder: str, lines_per_file: int = 200
     body = parts.where(F.col("line_no") != 1).select("export", "line_no", "line_text")
     headers = parts.select("export", F.lit(1), F.lit(",".join(EVENTS.names))).distinct()
     ordered = body.union(headers).repartition("export").sortWithinPartitions("export", "line_no")
-    ordered.drop("line_no").write.partitionBy("export").text(folder)
+    ordered.drop("line_no").write.partitionBy("export").text(folder, lineSep="\r\n")
 
 
 def _split_fields(line: Column, count: int) -> Column:

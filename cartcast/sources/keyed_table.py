@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.operators.increments import without_keys
+from cartcast.operators.skew import without_keys
 from cartcast.schemas import LONG, schema
 from cartcast.sources.stages import finished_attempt, folder_numbers, numbered_folder, publish
 from cartcast.sources.tables import read_parquet
@@ -39,10 +39,13 @@ class KeyedTable:
             if snapshot:
                 break
         rows = read_parquet(spark, self.columns, *snapshot)
-        return self._replace(rows, self._latest(spark, changes)) if changes else rows
+        if not changes:
+            return rows
+        versioned = read_parquet(spark, schema(*self.columns, _version=LONG), *changes)
+        return without_keys(rows, versioned, self.keys).union(self._newest(versioned))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows, as the given version or the next. Fits ``foreachBatch`` as it is."""
+        """Insert or replace rows, as the given version or the next."""
         spark = changes.sparkSession
         if version is None:
             version = self.next_version(spark)
@@ -63,12 +66,6 @@ class KeyedTable:
     def _is_snapshot(self, version: int) -> bool:
         return version % self.snapshot_every == 0
 
-    def _latest(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        return self._newest(read_parquet(spark, schema(*self.columns, _version=LONG), *paths))
-
     def _newest(self, versioned: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.columns.names), "_version")
         return versioned.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
-
-    def _replace(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return without_keys(rows, changes, self.keys).unionByName(changes)

@@ -4,14 +4,17 @@ None of them sets a watermark: events arrive days late and sessions never end, s
 rows. Their state therefore grows, and on a cluster it belongs in the RocksDB state store.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartcast.runtime import materialize
 from cartcast.sources.keyed_table import KeyedTable
 
 
@@ -60,12 +63,26 @@ class UpsertJob(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The aggregation that Spark keeps in its state store."""
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
+    def apply(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
         """Store one batch's changed groups. Applying a batch again must give the same table."""
         self.table.upsert(changed, batch_id)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        apply = partial(self.apply, stream.sparkSession)
+        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(apply)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)
+
+
+def adopt_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Compute a batch once and hand it to the session that started the job.
+
+    A stateful stream runs in a session without adaptive execution, which joins on the batch need.
+    """
+    view = f"batch_{uuid.uuid4().hex}"
+    materialize(batch).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

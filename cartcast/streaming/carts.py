@@ -1,6 +1,6 @@
 """Streaming jobs that label carts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.metrics import flag
@@ -19,10 +19,9 @@ from cartcast.operators.events import (
     view_count,
 )
 from cartcast.operators.increments import INTENT_COLUMNS, dataset_changes
-from cartcast.runtime import materialize
 from cartcast.schemas import DATASET, DOUBLE, EVENTS, LONG, PAIR_KEY, TEXT, TIME, schema
 from cartcast.sources.tables import read_parquet
-from cartcast.streaming.base import UpsertJob
+from cartcast.streaming.base import UpsertJob, adopt_batch
 
 
 class CartLabels(UpsertJob):
@@ -87,8 +86,8 @@ class LiveDataset(UpsertJob):
             .select("group.grain", "user_session", "group.product_id", "views", "purchased", "duration", "first.*")
         )
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        spark, changed = changed.sparkSession, materialize(changed)
+    def apply(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
+        changed = adopt_batch(spark, changed)
         sessions, pairs, users = (changed.where(F.col("grain") == grain) for grain in ("session", "pair", "user"))
         # Only a key's earliest time is ever used, so rows that a replayed batch appends again do no harm.
         intents_path = f"{self.folder}/intents"

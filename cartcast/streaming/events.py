@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartcast.operators.increments import without_keys
 from cartcast.operators.profiling import hourly_event_counts
+from cartcast.operators.skew import restrict, without_keys
 from cartcast.schemas import EVENTS, LONG, TEXT, TIME, schema
 from cartcast.sources.event_csv import QUARANTINE, check_lines, invalid_lines, valid_events
 from cartcast.sources.stages import ensure_folder, finished_attempt, folder_numbers, numbered_folder, publish
@@ -17,7 +17,7 @@ class IngestEvents(StreamJob):
     """Loads a stream of CSV lines (see ``read_lines``) into a table that holds each distinct event once.
 
     The table itself is the record of what has been seen, so no state grows beside it, and a batch that
-    is replayed finds its own events there. Only stored rows in the batch's range of ids are compared.
+    is replayed finds its own events there. Only stored rows with one of the batch's ids are compared.
     """
 
     def __init__(self, folder: str):
@@ -34,7 +34,8 @@ class IngestEvents(StreamJob):
         try:
             events = valid_events(checked)
             lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
-            stored = self.result(spark).where(F.col("event_id").between(lowest, highest))
+            in_range = self.result(spark).where(F.col("event_id").between(lowest, highest))
+            stored = restrict(in_range, events, "event_id")
             without_keys(events.distinct(), stored, EVENTS.names).write.mode("append").parquet(self.events_path)
             stage = numbered_folder(self.quarantine_path, "batch", batch_id)
             publish(spark, stage, invalid_lines(checked).write.parquet)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField
 
@@ -38,5 +39,36 @@ class Calibration(UpsertJob):
     columns = schema(model_name=TEXT, bin=LONG, num_carts=LONG, mean_score=DOUBLE, positive_rate=DOUBLE)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        once = usable_scores(stream).dropDuplicates(["cart_id", "model_name"])
-        return calibration_curve(once, ["model_name"]).withColumnRenamed("num_rows", "num_carts")
+        """The scores that arrive for the first time.
+
+        A streaming ``dropDuplicates`` would shuffle every copy of a score to one task, whereas an
+        aggregation merges them first. All rows of a batch share one time, which a replay keeps.
+        """
+        return (
+            usable_scores(stream)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("cart_id", "model_name")
+            .agg(
+                F.first("label").alias("label"),
+                F.first("score").alias("score"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+            .where("is_new")
+        )
+
+    def apply(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
+        added = calibration_curve(changed, ["model_name"]).withColumnRenamed("num_rows", "num_carts")
+        stored = self.table.read(spark, before=batch_id)
+        carts = F.col("num_carts")
+        merged = (
+            added.withColumn("is_changed", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(
+                F.sum(carts).alias("num_carts"),
+                (F.sum(carts * F.col("mean_score")) / F.sum(carts)).alias("mean_score"),
+                (F.sum(F.rint(carts * F.col("positive_rate"))) / F.sum(carts)).alias("positive_rate"),
+                F.bool_or("is_changed").alias("is_changed"),
+            )
+        )
+        self.table.upsert(merged.where("is_changed"), batch_id)

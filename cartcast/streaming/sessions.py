@@ -1,15 +1,14 @@
 """Streaming jobs that follow sessions as they grow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.times import HOUR_SECONDS
 from cartcast.operators.sessions import in_long_sessions, session_bounds, session_table, type_shares
 from cartcast.operators.skew import restrict
-from cartcast.runtime import materialize
 from cartcast.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, schema
 from cartcast.sources.keyed_table import KeyedTable
-from cartcast.streaming.base import UpsertJob
+from cartcast.streaming.base import UpsertJob, adopt_batch
 
 _BOUNDS = schema(user_session=TEXT, start_time=TIME, end_time=TIME, num_events=LONG)
 
@@ -41,23 +40,22 @@ class LongSessionMix(UpsertJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return session_bounds(stream, ["event_type"])
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        spark, changed = changed.sparkSession, materialize(changed)
-        before = materialize(restrict(self.bounds.read(spark, before=batch_id), changed, "user_session"))
-        after = (
-            before.unionByName(changed)
-            .groupBy(*self.bounds.keys)
+    def apply(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
+        changed = adopt_batch(spark, changed)
+        stored = restrict(self.bounds.read(spark, before=batch_id), changed, "user_session")
+        # Sign -1 marks the sessions as they were, and sign 1 the sessions as they are. Bounds only widen.
+        both = (
+            stored.withColumn("sign", F.explode(F.lit([-1, 1])))
+            .unionByName(changed.withColumn("sign", F.lit(1)))
+            .repartition("user_session")
+            .groupBy(*self.bounds.keys, "sign")
             .agg(
                 F.min("start_time").alias("start_time"),
                 F.max("end_time").alias("end_time"),
                 F.max("num_events").alias("num_events"),
             )
         )
-        counts = (
-            self.table.read(spark, before=batch_id)
-            .select("event_type", "num_events")
-            .union(in_long_sessions(after).select("event_type", "num_events"))
-            .union(in_long_sessions(before).select("event_type", -F.col("num_events")))
-        )
+        gains = in_long_sessions(both, by=["sign"]).select("event_type", F.col("sign") * F.col("num_events"))
+        totals = self.table.read(spark, before=batch_id).select("event_type", "num_events")
         self.bounds.upsert(changed, batch_id)
-        self.table.upsert(type_shares(counts), batch_id)
+        self.table.upsert(type_shares(totals.union(gains)), batch_id)

@@ -25,8 +25,8 @@ def inbox(tmp_path_factory):
 def crash_after_storing(job, stream) -> None:
     store = job.apply
 
-    def store_and_crash(rows, batch_id):
-        store(rows, batch_id)
+    def store_and_crash(*batch):
+        store(*batch)
         raise RuntimeError("lost before the commit")
 
     with patch.object(job, "apply", store_and_crash), pytest.raises(StreamingQueryException, match="lost before"):
