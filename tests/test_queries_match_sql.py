@@ -2,12 +2,20 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cartcast import queries
 from tests.support import SPREAD_OUT, assert_same_rows, configured, run_sql
 
+SHOPS = {
+    "ordinary": ("shop_dir", {}),
+    "odd rows": ("odd_dir", {}),
+    "odd rows with hot keys": ("odd_dir", SPREAD_OUT),
+    "empty": ("empty_dir", {}),
+}
+
 
 def stated_queries():
     for found in pkgutil.iter_modules(queries.__path__):
@@ -18,24 +26,22 @@ def stated_queries():
                 yield pytest.param(query, sql, id=name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+@pytest.fixture(scope="module", params=SHOPS)
+def shop(request, spark):
+    """A data folder and the pending results of all selected queries, which run a few at a time."""
+    folder, settings = SHOPS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["query"] for case in cases if case["shop"] == request.param]
+    with configured(spark, settings), ThreadPoolExecutor(5) as pool:
+        yield data_dir, {query: pool.submit(lambda run=query: run(spark, data_dir).toArrow()) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-def check(spark, data_dir, query, sql) -> int:
-    actual, expected = query(spark, data_dir), run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_query(shop, empty_dir, query, sql):
+    data_dir, results = shop
+    expected, actual = run_sql(data_dir, sql), results.pop(query).result()
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
-    return expected.num_rows
-
-
-def test_on_an_ordinary_shop(spark, shop_dir, query, sql):
-    assert check(spark, shop_dir, query, sql) > 0
-
-
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, query, sql):
-    with configured(spark, SPREAD_OUT):
-        assert check(spark, odd_dir, query, sql) > 0
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    check(spark, empty_dir, query, sql)
+    assert expected.num_rows > 0 or data_dir == empty_dir
