@@ -39,6 +39,7 @@ def dataset_changes(
     small = fits_broadcast(sessions)
     key, pair = group_key(PAIR_KEY).alias("key"), F.struct(*_PAIR_COLUMNS)
 
+    # A touched row is kept with its session's new facts, unless its own pair received events too.
     old = materialize(
         lookup(lookup(stored, sessions, SESSION_KEY, small=small), users, USER)
         .where(F.isnotnull("session") | F.col("shifted"))

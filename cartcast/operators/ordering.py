@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from cartcast.runtime import materialize
 # to each side therefore holds the exact quantile and its neighbour, once a group has this many rows.
 _SKETCH_ACCURACY = 10_000
 _BAND = 10 / _SKETCH_ACCURACY
+_SKETCH_SHARDS = 64
 
 
 def running_totals(
@@ -88,9 +90,17 @@ def row_positions(
     return counted.select(*rows.columns, (F.col("_row_running") - 1).alias(name))
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
+def shard_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """The count ``n`` and the estimated ``quantiles`` of each group in each of a few shards of the input.
+
+    Every input task sends a sketch of every group. Without shards, one task would merge them all.
+    """
+    estimates = F.percentile_approx(value, F.lit(np.array(shares, float)), _SKETCH_ACCURACY)
+    sharded = rows.withColumn("_shard", F.spark_partition_id() % _SKETCH_SHARDS)
+    return sharded.groupBy(*keys, "_shard").agg(F.count(value).alias("n"), estimates.alias("quantiles"))
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per group: ``num_rows``, ``mean`` and the named quantiles of the non-null values.
 
     Quantile ``p`` is interpolated linearly at position ``p * (n - 1)`` of the sorted values. Spark's
@@ -122,15 +132,17 @@ def exact_quantiles(
 def _merge_far_values(rows: DataFrame, hot: HotKeys, shares: Iterable[float]) -> DataFrame:
     """In hot groups, move each ``_ranked`` value that is far from every wanted quantile to the edge of a band.
 
-    That keeps the order of the rows and the values within the bands, and thus the quantiles. It leaves
-    a few thousandths of the distinct values to be shuffled.
+    That keeps the order of the rows and the values within the bands, and thus the quantiles. Only a
+    small part of the distinct values is then left to be shuffled.
     """
     places = [min(max(share + reach, 0.0), 1.0) for share in sorted(shares) for reach in (-_BAND, _BAND)]
     rows = rows.withColumn("_group", group_key(hot.columns))
+    # A band of the whole group lies within the lowest start and the highest end of its shards' bands.
+    widest = [(F.max if index % 2 else F.min)(F.col("quantiles")[index]) for index in range(len(places))]
     sketches = (
-        rows.where(hot.is_hot)
+        shard_quantiles(rows.where(hot.is_hot), ["_group"], "_ranked", places)
         .groupBy("_group")
-        .agg(F.percentile_approx("_ranked", places, _SKETCH_ACCURACY).alias("_edges"), F.count("*").alias("n"))
+        .agg(F.array(*widest).alias("_edges"), F.sum("n").alias("n"))
     )
     # One row per hot key, stored because a sketch depends on the order in which its parts are merged.
     bands = F.broadcast(materialize(sketches.where(F.col("n") >= _SKETCH_ACCURACY).drop("n")))

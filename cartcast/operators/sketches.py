@@ -6,46 +6,51 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartcast.functions.draws import DEFAULT_SEED
 from cartcast.functions.times import utc_date
 from cartcast.operators.events import FUNNEL_TYPES, is_type
+from cartcast.operators.ordering import shard_quantiles
 
-# The rank of an estimated quantile is off by at most the rows divided by this number.
-_QUANTILE_ACCURACY = 10_000
+# Standing for its neighbours, each point shifts a rank by at most half their share: 0.00025.
+_POINTS_PER_SHARD = 2_000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
+# A key expected this often in a sample shows up less than half as often with a chance below 1e-50.
+_SAMPLED_ROWS_PER_HEAVY_KEY = 1_000
 
 
 def approx_quantiles(rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and ``percent``, with the group's exact ``num_rows`` and the estimated value."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    sketched = rows.groupBy(*by).agg(F.count(value).alias("num_rows"), estimates.alias(value))
-    sketched = sketched.withColumn("percent", F.lit(list(percents)).cast("array<long>"))
-    unrolled = sketched.select(*by, "num_rows", F.inline(F.arrays_zip("percent", value)))
-    return unrolled.select(*by, "percent", "num_rows", value)
+    """One row per group and ``percent``, with the exact ``num_rows`` and a value within 0.04% of that rank."""
+    group = Window.partitionBy(*by)
+    points = _weighted_points(rows, value, by).withColumns(
+        {"running": F.sum("weight").over(group.orderBy(value)), "total": F.sum("weight").over(group)}
+    )
+    share_before = (F.col("running") - F.col("weight")) / F.col("total")
+    share_reached = F.col("running") / F.col("total")
+    held = F.filter(F.lit(list(percents)), lambda p: (share_before < p / 100) & (p / 100 <= share_reached))
+    return points.select(
+        *by, F.explode(held.cast("array<long>")).alias("percent"), _rows_of(F.col("total")).alias("num_rows"), value
+    )
 
 
-def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), points: int = 1_000) -> DataFrame:
-    """The ROC area, to within about ``1 / points``, from evenly spaced quantiles of each class.
+def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ROC area to within 0.001, from evenly spaced quantiles of each class.
 
     Quantiles follow the scores wherever they crowd or tie, which fixed bins would not.
     """
-    shares = F.lit((np.arange(points) + 0.5) / points)
-    summary = (
-        scored.groupBy(*by, "label")
-        .agg(F.count("*").alias("n"), F.percentile_approx("score", shares, _QUANTILE_ACCURACY).alias("scores"))
-        .select(*by, "label", "n", F.explode("scores").alias("score"))
-    )
-    bought = F.col("label") == 1
-    at_or_below = F.count_if(~bought).over(Window.partitionBy(*by).orderBy("score"))
-    tied = F.count_if(~bought).over(Window.partitionBy(*by, "score"))
+    hits, misses = (F.when(F.col("label") == label, F.col("weight")).otherwise(0) for label in (1, 0))
+    at_or_below = F.sum(misses).over(Window.partitionBy(*by).orderBy("score"))
+    tied = F.sum(misses).over(Window.partitionBy(*by, "score"))
     return (
-        summary.withColumn("outranked", (at_or_below - tied / 2) / points)
+        _weighted_points(scored, "score", [*by, "label"])
+        .withColumn("outranked", at_or_below - tied / 2)
         .groupBy(*by)
         .agg(
-            F.coalesce(F.max(F.when(bought, F.col("n"))), F.lit(0)).alias("positives"),
-            F.coalesce(F.max(F.when(~bought, F.col("n"))), F.lit(0)).alias("negatives"),
-            F.when(F.bool_or(~bought), F.avg(F.when(bought, F.col("outranked")))).alias("auc"),
+            _rows_of(F.sum(hits)).alias("positives"),
+            _rows_of(F.sum(misses)).alias("negatives"),
+            F.try_divide(F.sum(hits * F.col("outranked")), F.sum(hits).cast("double") * F.sum(misses)).alias("auc"),
         )
+        .withColumn("auc", F.when(F.col("auc") > 1, 1.0).otherwise(F.col("auc")))
     )
 
 
@@ -68,27 +73,40 @@ def heavy_keys(
 ) -> DataFrame:
     """The values that are on at least ``share`` of all rows, such as crawlers and shared accounts.
 
-    A frequent-items sketch names a bounded number of candidates and misses no such value. A second
-    pass counts just those, so neither pass shuffles the long tail of keys.
+    A sample of fixed size names the candidates, and a pass over all rows counts just those exactly.
+    The long tail of keys is never shuffled.
     """
-    hashes = {name: F.xxhash64(F.lit(name), name) for name in columns}
-    frequent = events.withColumns(hashes).stat.freqItems(list(columns), share / 2)
-    # At most 2 / share rows per column.
-    candidates = F.broadcast(frequent.select(F.explode(F.array_distinct(F.concat(*frequent.columns))).alias("named")))
-    keys = [
-        F.struct(F.lit(name).alias("key_name"), F.col(name).cast("string").alias("text"), hashed.alias("hash"))
-        for name, hashed in hashes.items()
-    ]
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        texts = rows.select(*(F.col(name).cast("string") for name in columns))
+        keys = texts.unpivot([], None, "key_name", "key_value").dropna()
+        return keys.withColumn("hash", F.xxhash64("key_name", "key_value"))
+
+    total = events.count()
+    sample = events.sample(min(_SAMPLED_ROWS_PER_HEAVY_KEY / share / max(total, 1), 1.0), seed=DEFAULT_SEED)
+    # No more keys than this can be on half that share of the sample.
+    most = round(2 / share) * len(columns)
+    candidates = keys_of(sample).groupBy("hash").count().orderBy(F.desc("count")).limit(most)
     return (
-        events.select(F.inline(F.array(*keys)))
-        .join(candidates, F.col("hash") == F.col("named"), "left")
-        .groupBy("key_name", F.when(F.isnotnull("named"), F.col("text")).alias("key_value"))
-        .agg(F.count("*").alias("num_events"))
-        .withColumn("total_events", F.sum("num_events").over(Window.partitionBy("key_name")))
-        .where(F.col("key_value").isNotNull() & (F.col("num_events") / F.col("total_events") >= share))
+        keys_of(events)
+        .join(F.broadcast(candidates), "hash", "left_semi")
+        .groupBy("key_name", "key_value")
+        .agg(F.count("*").alias("num_events"), F.lit(total).cast("long").alias("total_events"))
+        .where(F.try_divide("num_events", "total_events") >= share)
     )
 
 
+def _weighted_points(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """A bounded number of each group's values, each with a ``weight`` in proportion to the rows it stands for."""
+    middles = (np.arange(_POINTS_PER_SHARD) + 0.5) / _POINTS_PER_SHARD
+    points = shard_quantiles(rows, by, value, middles).withColumn(value, F.explode("quantiles"))
+    return points.groupBy(*by, value).agg(F.sum("n").alias("weight"))
+
+
+def _rows_of(weight: Column) -> Column:
+    return F.call_function("div", weight, F.lit(_POINTS_PER_SHARD))
+
+
 def _distinct_estimate(name: str) -> Column:
     # The sketch skips empty strings, so it is given hashes.
     hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))

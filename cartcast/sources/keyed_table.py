@@ -18,9 +18,9 @@ class KeyedTable:
     """A table with one row per key and a single writer, stored as numbered versions.
 
     A version holds only the changed rows, and a reader takes the latest row of each key. Every
-    ``snapshot_every``-th version holds the whole table, so readers never go back further than that
-    and older folders may be expired. Writing a version again replaces it, which makes a replayed
-    streaming batch harmless.
+    ``snapshot_every``-th version holds the whole table, so readers never go back further than that,
+    and folders before the last two snapshots may be expired. Writing a version again supersedes it,
+    which makes a replayed streaming batch harmless.
     """
 
     path: str

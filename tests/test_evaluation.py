@@ -9,6 +9,7 @@ import pytest
 from cartcast.operators import evaluation, sketches
 from cartcast.operators.calibration import calibration_curve, recalibrate_scores
 from cartcast.operators.distributions import score_histogram, score_stats_by_class
+from cartcast.operators.ordering import exact_quantiles
 from cartcast.queries import evaluation as score_queries
 from cartcast.queries import exploration
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -102,7 +103,7 @@ def test_estimated_area_holds_when_scores_crowd_or_tie(spark):
         bought, unbought = scores[labels == 1], scores[labels == 0]
         assert (area.positives, area.negatives) == (len(bought), len(unbought))
         if len(bought) and len(unbought):
-            assert area.auc == pytest.approx((np.sign(bought[:, None] - unbought).mean() + 1) / 2, abs=0.002)
+            assert area.auc == pytest.approx((np.sign(bought[:, None] - unbought).mean() + 1) / 2, abs=0.001)
         else:
             assert area.auc is None
 
@@ -114,6 +115,21 @@ def assert_within_rank_bounds(values, percent, count, estimate):
     assert sum(value <= estimate for value in values) >= target - slack
 
 
+@pytest.mark.parametrize("value", ["id", "id * 7919 % 400000"], ids=["sorted", "mixed"])
+def test_quantiles_of_many_partitions(spark, value):
+    rows = spark.range(0, 400_000, 1, 150).selectExpr(f"double({value}) AS x")
+    for percent, count, estimate in sketches.approx_quantiles(rows, "x", [1, 50, 99]).collect():
+        assert count == 400_000 and abs(estimate / count - percent / 100) < 0.0004
+    exact = exact_quantiles(rows, [], "x", {"q1": 0.25, "median": 0.5})
+    assert tuples(exact) == [(400_000, 199_999.5, 99_999.75, 199_999.5)]
+
+
+def test_heavy_keys_of_a_log_larger_than_its_sample(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id < 7500 THEN -2 WHEN id < 14998 THEN -3 WHEN id < 99999 THEN id END"
+    found = sketches.heavy_keys(spark.range(1_000_000).selectExpr(f"{key} AS key"), ["key"])
+    assert_same_rows(found, [("key", "-1", 333_334, 1_000_000), ("key", "-2", 5_000, 1_000_000)])
+
+
 @pytest.fixture(params=["shop_dir", "odd_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -150,6 +166,6 @@ def test_estimated_reach(spark, data_dir):
 
 def test_every_model_of_the_log_is_estimated_and_recalibrated(spark, data_dir):
     exact = tuples(run_sql(data_dir, score_queries.ROC_AUC_SQL))
-    assert_same_rows(score_queries.approx_roc_auc(spark, data_dir), exact, tolerance=0.002)
+    assert_same_rows(score_queries.approx_roc_auc(spark, data_dir), exact, tolerance=0.001)
     fits = score_queries.recalibrate_scores(spark, data_dir).select("model_name", "num_rows")
     assert_same_rows(fits, [(name, positives + negatives) for name, positives, negatives, _ in exact])
