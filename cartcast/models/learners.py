@@ -29,6 +29,9 @@ _INFINITY = 1e300
 # A fit runs a job for every level of every tree, so tasks that are too small cost more than they gain.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
 
+# MLlib stops at the first rise of the watched loss, which noise tends to bring on too soon.
+_GRACE_TREES = 10
+
 
 class Learner(Protocol):
     """Anything that fits a probabilistic MLlib model to the rows of :func:`training_rows`."""
@@ -46,7 +49,7 @@ class BoostedTrees:
 
     With a ``watch_share`` above 0, ``num_iterations`` is an upper limit. A first fit holds out that
     share of the training rows and stops when another tree no longer lowers their loss. The model is
-    then fitted with that many trees on all the rows.
+    then fitted on all the rows, with a few more trees than that.
     """
 
     watch_share: float = 0.0
@@ -63,7 +66,8 @@ class BoostedTrees:
             return EvenOdds()
         if 0 < watched < total:
             stopping = {estimator.validationIndicatorCol: "watched", estimator.validationTol: 0.0}
-            estimator.setMaxIter(estimator.fit(rows, stopping).getNumTrees)
+            useful = estimator.fit(rows, stopping).getNumTrees + _GRACE_TREES
+            estimator.setMaxIter(min(useful, estimator.getMaxIter()))
         return estimator.fit(rows)
 
     def estimator(self, settings: Settings) -> GBTClassifier:
