@@ -20,7 +20,7 @@ def numbered_folder(parent: str, kind: str, number: int) -> str:
 
 def folder_numbers(spark: SparkSession, parent: str, kind: str) -> list[int]:
     """The numbers of the folders ``<kind>-<number>`` in ``parent``, highest first."""
-    files, path = _locate(spark, parent)
+    files, path = locate(spark, parent)
     if not files.exists(path):
         return []
     names = (entry.getPath().getName().rpartition("-") for entry in files.listStatus(path))
@@ -31,7 +31,7 @@ def finished_attempt(spark: SparkSession, stage: str) -> str | None:
     """The path of the stage's latest finished attempt, if it has one."""
     for number in folder_numbers(spark, stage, "attempt"):
         attempt = numbered_folder(stage, "attempt", number)
-        files, marker = _locate(spark, f"{attempt}/{FINISHED_MARKER}")
+        files, marker = locate(spark, f"{attempt}/{FINISHED_MARKER}")
         if files.exists(marker):
             return attempt
     return None
@@ -41,7 +41,7 @@ def publish(spark: SparkSession, stage: str, write: Callable[[str], object]) ->
     """Have ``write`` fill a new attempt, mark it as finished and return its path."""
     attempt = numbered_folder(stage, "attempt", max(folder_numbers(spark, stage, "attempt"), default=0) + 1)
     write(attempt)
-    files, marker = _locate(spark, f"{attempt}/{FINISHED_MARKER}")
+    files, marker = locate(spark, f"{attempt}/{FINISHED_MARKER}")
     files.create(marker, False).close()
     return attempt
 
@@ -57,11 +57,11 @@ def load_or_build(spark: SparkSession, stage: str, schema: StructType, build: Ca
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> None:
-    files, path = _locate(spark, folder)
+    files, path = locate(spark, folder)
     files.mkdirs(path)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location on any storage that Spark can write to."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
