@@ -146,8 +146,9 @@ def _blocks(sizes: DataFrame, shares: DataFrame, block_words: int, seed: int) ->
     epochs = F.explode(F.sequence(F.lit(0), _whole_parts(F.col("quota"), F.col("source_size")) - 1))
     passes = with_source(sizes.where(F.col("size") > 0), shares, "inner").withColumn("epoch", epochs)
     ticket = F.xxhash64(F.lit(seed), "epoch", "doc_id")
+    # Slices are ranges of tickets, so their number has no effect on the order.
     slices = _whole_parts(F.col("source_docs"), _slice_rows(sizes, sizes.count()))
-    shuffled = passes.withColumns({"ticket": ticket, "slice": F.pmod(ticket, slices)})
+    shuffled = passes.withColumns({"ticket": ticket, "slice": F.floor((ticket / 2.0**64 + 0.5) * slices)})
     laid = _with_offsets(shuffled, ["first_cell", "epoch"], ["ticket", "doc_id"], F.col("size"), "earlier")
     start = F.col("epoch") * F.col("source_size") + F.col("earlier")
     stop = F.least(start + F.col("size"), "quota")
