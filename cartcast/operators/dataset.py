@@ -4,6 +4,8 @@ A *pair* is a session and a product with a cart or purchase event. Most of a log
 are reduced to counts before any shuffle, and only carts and purchases travel with their details.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,7 +104,8 @@ def features_at_cart_time(events: DataFrame) -> DataFrame:
     """
     events = drop_null_sessions(events).select(*PAIR_KEY, "event_time", "event_type")
     hot_sessions, hot_pairs = find_hot_keys(events, SESSION_KEY, PAIR_KEY)
-    carts = hot_sessions.route(events, _carts_by_window, lambda part: _carts_by_timeline(part, hot_sessions, hot_pairs))
+    by_timeline = partial(_carts_by_timeline, hot_sessions=hot_sessions, hot_pairs=hot_pairs)
+    carts = hot_sessions.route(events, _carts_by_window, by_timeline, rereads=True)
     return carts.where(F.isnotnull("product_id")).select(
         *PAIR_KEY,
         F.col("event_time").alias("cart_time"),

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.operators.skew import HotKeys, group_key, hot_keys
-from cartcast.runtime import materialize
+from cartcast.runtime import materialize, shuffle_partitions
+from cartcast.sources.scratch import stored
 
 # A sketch misplaces a quantile by at most 1 / accuracy of the rows. A band that reaches ten times as far
 # to each side therefore holds the exact quantile and its neighbour, once a group has this many rows.
@@ -45,7 +46,7 @@ def running_totals(
         return part.withColumns(columns)
 
     def in_slices(part: DataFrame) -> DataFrame:
-        slices = int(part.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = shuffle_partitions(part.sparkSession)
         ranged = part.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
         # Range bounds come from a sample, so the slices are stored before they are used twice.
         sliced = materialize(ranged).withColumn("_group", group_key(keys))
@@ -111,7 +112,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     if hot:
         rows = _merge_far_values(rows, hot, quantiles.values())
     counts = rows.groupBy(*keys, "_ranked").agg(F.count("*").alias("n"), F.sum(value).alias("_sum"))
-    counted = running_totals(counts, keys, ["_ranked"], ["n"], hot)
+    counted = running_totals(stored(counts, "value-counts") if hot else counts, keys, ["_ranked"], ["n"], hot)
 
     def value_at(position: Column) -> Column:
         holds = position.between(F.col("n_running") - F.col("n"), F.col("n_running") - 1)

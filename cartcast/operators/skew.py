@@ -6,21 +6,25 @@ joins do not: they send every row of a key to one task. The operators here look
 first and spread their rows out. Which keys count as hot changes only the plan, never the result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType, StringType
+
+from cartcast.runtime import shuffle_partitions
+from cartcast.sources.scratch import stored
 
 HOT_KEY_ROWS = "spark.cartcast.hotKeyRows"
 BROADCAST_BYTES = "spark.cartcast.broadcastBytes"
 
-# A key outside the thousand largest holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1_000
+# A portion is the share of the rows that one key may bring to a task: a thousandth, or less on a large cluster.
+_FEWEST_PORTIONS, _PORTIONS_PER_TASK = 1_000, 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALTS = 1_024
 _BYTES_PER_VALUE = 16
 
 Step = Callable[[DataFrame], DataFrame]
@@ -28,41 +32,74 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``columns``, as hashes, that have too many rows for one task."""
+    """The keys of ``columns`` that have too many rows for one task.
+
+    ``salts`` maps the hash of each to its number of portions. ``values`` lists what these keys hold in the
+    columns that a file scan can filter on.
+    """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    salts: Mapping[int, int] = field(default_factory=dict)
+    values: Mapping[str, set] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
     @cached_property
     def is_hot(self) -> Column:
-        return _key_hash(self.columns).isin(*self.hashes)
+        return _key_hash(self.columns).isin(*self.salts)
 
-    def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
-        """Send the rows of hot keys through ``crowded`` and all others through ``ordinary``."""
+    @cached_property
+    def portions(self) -> Column:
+        salts = F.map_from_arrays(*(F.lit(np.array(side)) for side in zip(*self.salts.items())))
+        return F.when(self.is_hot, salts[_key_hash(self.columns)]).otherwise(1)
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot keys. The filters on plain values let a scan skip what has none of them."""
+        for name, values in self.values.items():
+            listed = F.col(name).isin(*(values - {None}))
+            rows = rows.where(listed | F.isnull(name) if None in values else listed)
+        return rows.where(self.is_hot)
+
+    def route(self, rows: DataFrame, ordinary: Step, crowded: Step, rereads: bool = False) -> DataFrame:
+        """Send the rows of hot keys through ``crowded`` and all others through ``ordinary``.
+
+        If ``crowded`` ``rereads`` its rows, they are first cut out and stored.
+        """
         if not self:
             return ordinary(rows)
-        return ordinary(rows.where(~self.is_hot)).unionByName(crowded(rows.where(self.is_hot)))
+        part = stored(self.hot_rows(rows), "hot-rows") if rereads else self.hot_rows(rows)
+        return ordinary(rows.where(~self.is_hot)).unionByName(crowded(part))
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
-    """The hot keys of each set of columns, estimated in one pass over a thin sample."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "100000"))
+    """The hot keys of each set of columns, estimated in one pass over a thin sample.
+
+    A key is hot if it has the configured number of rows and more than a portion of all. So a set has fewer hot
+    keys than there are portions, and none is left out.
+    """
+    spark, names = rows.sparkSession, list(dict.fromkeys(name for keys in key_sets for name in keys))
+    limit = int(spark.conf.get(HOT_KEY_ROWS, "100000"))
     needed = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
+    portions = max(_FEWEST_PORTIONS, _PORTIONS_PER_TASK * shuffle_partitions(spark))
+    plain = [name for name in names if isinstance(rows.schema[name].dataType, IntegralType | StringType)]
+    # The last, empty set of columns has one key, which counts the whole sample.
+    hashes = F.posexplode(F.array(*map(_key_hash, [*key_sets, ()]))).alias("_set", "_hash")
     counts = (
-        rows.sample(needed / limit, seed=0)
-        .select(F.posexplode(F.array(*map(_key_hash, key_sets))).alias("key_set", "hash"))
-        .groupBy("key_set", "hash")
-        .count()
+        rows.select(*names)
+        .sample(needed / limit, seed=0)
+        .select(hashes, *plain)
+        .groupBy("_set", "_hash")
+        .agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in plain))
     )
-    frequent = counts.where(F.col("count") >= needed)
-    found = frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS * len(key_sets))
-    return [
-        HotKeys(tuple(keys), tuple(row.hash for row in found if row.key_set == index))
-        for index, keys in enumerate(key_sets)
-    ]
+    found = counts.where(F.col("_rows") >= needed).orderBy(F.desc("_rows")).take(portions * len(key_sets) + 1)
+
+    def of_set(index: int, keys: Sequence[str]) -> HotKeys:
+        hot = [row for row in found if row["_set"] == index and row["_rows"] * portions > found[0]["_rows"]]
+        salts = {row["_hash"]: math.ceil(row["_rows"] * portions / found[0]["_rows"]) for row in hot}
+        return HotKeys(tuple(keys), salts, {name: {row[name] for row in hot} for name in keys if name in plain})
+
+    return [of_set(index, keys) for index, keys in enumerate(key_sets)]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], known: HotKeys | None = None) -> HotKeys:
@@ -85,9 +122,8 @@ def salted_join(
     hot = hot_keys(rows, keys, hot)
     if not hot:
         return _join(rows, table, keys, how)
-    salts = F.when(hot.is_hot, _SALTS).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % hot.portions)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.portions - 1)))
     return _join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -95,9 +131,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is, by measurement, small enough to send to every executor."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(32 << 20)))
     row_bytes = F.lit(_BYTES_PER_VALUE * len(table.columns))
-    for field in table.schema:
-        if not isinstance(field.dataType, NumericType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    for column in table.schema:
+        if not isinstance(column.dataType, NumericType):
+            row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -145,7 +181,7 @@ def with_group_totals(rows: DataFrame, totals: Mapping[tuple[str, ...], Mapping[
             result = salted_join(result, table, keys, hot=hot[keys])
         return result
 
-    return next(iter(hot.values())).route(rows, by_window, by_join)
+    return next(iter(hot.values())).route(rows, by_window, by_join, rereads=True)
 
 
 def all_present(columns: Sequence[str]) -> Column:

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from cartcast.operators.dataset import session_product_dataset
+from cartcast.operators.dataset import features_at_cart_time, session_product_dataset
+from cartcast.operators.distributions import score_histogram
+from cartcast.operators.evaluation import usable_scores
+from cartcast.operators.events import SESSION_KEY, labelled_events
+from cartcast.operators.skew import HOT_KEY_ROWS, hot_keys
 from cartcast.queries import evaluation, explanation, exploration, labelling, scoring
 from cartcast.schemas import FEATURE_ROWS
 from cartcast.sources.tables import read_splits, read_table, write_splits
@@ -38,6 +42,33 @@ def test_one_scan_and_few_shuffles(spark, shop_dir, query, expected):
     assert (plan.count("FileScan"), shuffles(plan)) == (1, expected)
 
 
+@pytest.mark.parametrize(
+    ("table", "operator", "scans"),
+    [
+        ("shop_events", labelled_events, 3),
+        ("shop_events", features_at_cart_time, 3),
+        ("score_log", lambda scores: score_histogram(usable_scores(scores), ["model_name"]), 4),
+    ],
+)
+def test_scans_over_all_jobs_when_keys_are_hot(spark, shop_dir, table, operator, scans):
+    rows, seen = read_table(spark, shop_dir, table), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    with configured(spark, {HOT_KEY_ROWS: "500"}):
+        operator(rows.mapInArrow(counted, rows.schema)).collect()
+    assert seen.value == scans * rows.count()
+
+
+def test_the_filter_for_hot_keys_reaches_the_scan(spark, shop_dir):
+    events = read_table(spark, shop_dir, "shop_events")
+    with configured(spark, {HOT_KEY_ROWS: "1000"}):
+        assert "EqualTo(user_session," in executed_plan(hot_keys(events, SESSION_KEY).hot_rows(events))
+
+
 def test_the_dataset_reads_views_without_their_details(spark, shop_dir):
     plan = executed_plan(session_product_dataset(read_table(spark, shop_dir, "shop_events")))
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [

@@ -39,6 +39,16 @@ def test_only_large_keys_are_hot(skewed):
     assert [row.key for row in skewed.where(by_key.is_hot).select("key").distinct().collect()] == [0]
 
 
+def test_salts_follow_the_size_of_the_key_and_of_the_cluster(spark, skewed):
+    def salts() -> int:
+        [count] = skew.hot_keys(skewed.coalesce(2), ["key"]).salts.values()
+        return count
+
+    assert salts() == pytest.approx(1_000 / 3, rel=0.1)
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert salts() == pytest.approx(2_000 / 3, rel=0.1)
+
+
 def test_hot_keys_of_other_columns_are_refused(skewed):
     with pytest.raises(ValueError, match="not for"):
         skew.salted_join(skewed, skewed, ["key"], hot=skew.HotKeys(("id",)))
