@@ -1,20 +1,53 @@
-"""What newly arrived events add to a stored log and change in a stored dataset."""
+"""What newly arrived events add to a stored log and change in a stored dataset.
 
-from pyspark.sql import DataFrame
+Events are summarised as facts at three grains: the session, the pair, and the pair's user. The facts of two sets
+of events merge into those of their union, so earlier events are never read again.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.events import SESSION_KEY
+from cartcast.functions.times import session_duration
+from cartcast.operators.dataset import describe_pairs
+from cartcast.operators.events import (
+    FUNNEL_TYPES,
+    INTENT_TYPES,
+    SESSION_KEY,
+    any_purchase,
+    drop_null_sessions,
+    is_type,
+    view_count,
+)
 from cartcast.operators.history import USER, USER_PRODUCT_SESSION, with_history
-from cartcast.operators.skew import fits_broadcast, group_key, lookup, restrict
+from cartcast.operators.skew import fits_broadcast, group_key, lookup, restrict, without_keys
 from cartcast.runtime import materialize
-from cartcast.schemas import DATASET, PAIR_KEY
+from cartcast.schemas import DATASET, EVENTS, LONG, PAIR_KEY, TEXT, TIME, schema
+
+_DETAILS = schema(*(EVENTS[name] for name in ("event_time", "event_id", "user_id", "category_code", "brand", "price")))
 
-INTENT_COLUMNS = (*USER_PRODUCT_SESSION, "event_time")
+FACT_KEY = ("user_session", "grain", "product_id", "user_id")
+FACTS = schema(
+    user_session=TEXT,
+    grain=TEXT,
+    product_id=LONG,
+    user_id=LONG,
+    views=LONG,
+    purchased=LONG,
+    start_time=TIME,
+    end_time=TIME,
+    first=_DETAILS,
+)
+INTENTS = schema(*(EVENTS[name] for name in (*USER_PRODUCT_SESSION, "event_time")))
 
 _SESSION_FEATURES = ("num_views_session", "duration")
 _HISTORY_FEATURES = ("num_prev_sessions", "num_prev_product_views")
 _PAIR_COLUMNS = [name for name in DATASET.names if name not in _SESSION_FEATURES + _HISTORY_FEATURES]
 
+# Gives the stored rows of some sessions or users, and perhaps others.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 def unknown_events(log: DataFrame, delivery: DataFrame) -> DataFrame:
     """One row for each ``event_id`` of the delivery that the log lacks.
@@ -25,41 +58,80 @@ def unknown_events(log: DataFrame, delivery: DataFrame) -> DataFrame:
     return delivery.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
 
 
-def dataset_changes(
-    stored: DataFrame, pairs: DataFrame, sessions: DataFrame, users: DataFrame, intents: DataFrame
-) -> DataFrame:
+def event_facts(events: DataFrame) -> DataFrame:
+    """The ``FACTS`` of a log or a stream. ``first`` is the earliest cart or purchase of a pair or its user."""
+    groups = F.array(
+        _group("session"),
+        F.when(is_type(*FUNNEL_TYPES), _group("pair", "product_id")),
+        F.when(is_type(*INTENT_TYPES), _group("user", "product_id", "user_id")),
+    )
+    first = F.min(F.when(is_type(*INTENT_TYPES) & (F.col("group.grain") != "session"), F.struct(*_DETAILS.names)))
+    return (
+        drop_null_sessions(events)
+        .withColumn("group", F.explode(groups))
+        .where(F.isnotnull("group"))
+        .groupBy("user_session", "group.grain", "group.product_id", "group.user_id")
+        .agg(view_count(), any_purchase(), F.min("event_time"), F.max("event_time"), first)
+        .toDF(*FACTS.names)
+    )
+
+
+def merge_facts(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The facts of the groups that have ``added`` events, brought up to date. Other stored rows are not moved."""
+    key = group_key(FACT_KEY).alias("key")
+    both = restrict(stored.select("*", key), added.select(key), "key").drop("key").unionByName(added)
+    merged = [F.sum("views"), F.max("purchased"), F.min("start_time"), F.max("end_time"), F.min("first")]
+    return both.groupBy(*FACT_KEY).agg(*merged).toDF(*FACTS.names)
+
+
+def first_intent_times(facts: DataFrame) -> DataFrame:
+    """The ``INTENTS`` among some facts: a row per user, product and session."""
+    known = facts.where((F.col("grain") == "user") & F.isnotnull("user_id"))
+    return known.select(*USER_PRODUCT_SESSION, "first.event_time")
+
+
+def dataset_changes(changed: DataFrame, stored_rows: Fetch, stored_intents: Fetch) -> DataFrame:
     """The rows to upsert into a stored dataset, with ``row_state`` ``inserted`` or ``updated``.
 
-    ``pairs`` and ``sessions`` hold the up-to-date facts of those that received events. ``users`` are
-    those with a new cart or purchase, which may shift the history of their other sessions too.
-    ``intents`` is every cart and purchase so far. Rows of other sessions and users are not touched.
+    ``changed`` holds the up-to-date facts of the groups that received events. A user with a new cart or purchase
+    may see the history of their other sessions shift too. Rows of other sessions and users are not fetched.
     """
-    sessions = sessions.select(*SESSION_KEY, F.struct(*_SESSION_FEATURES).alias("session"))
-    users = users.select(*USER, F.lit(True).alias("shifted")).distinct()
-    small = fits_broadcast(sessions)
-    key, pair = group_key(PAIR_KEY).alias("key"), F.struct(*_PAIR_COLUMNS)
+    features = F.struct(F.col("views").alias("num_views_session"), session_duration().alias("duration"))
+    sessions = changed.where(F.col("grain") == "session").select(*SESSION_KEY, features.alias("session"))
+    pairs = changed.where((F.col("grain") == "pair") & F.isnotnull("first"))
+    pairs = describe_pairs(pairs.select(*PAIR_KEY, F.col("views").alias("num_views_product"), "purchased", "first.*"))
+    new_intents = first_intent_times(changed)
+
+    def earlier_intents(users: DataFrame) -> DataFrame:
+        return restrict(stored_intents(users), users, "user_id")
+
+    shifted = earlier_intents(new_intents).select(*SESSION_KEY).distinct().join(sessions, "user_session", "left_anti")
+    touched = materialize(sessions.unionByName(shifted, allowMissingColumns=True))
+    small = fits_broadcast(touched)
+    key, pair = group_key(PAIR_KEY).alias("key"), F.struct(*_PAIR_COLUMNS).alias("pair")
 
     # A touched row is kept with its session's new facts, unless its own pair received events too.
     old = materialize(
-        lookup(lookup(stored, sessions, SESSION_KEY, small=small), users, USER)
-        .where(F.isnotnull("session") | F.col("shifted"))
+        lookup(stored_rows(touched), touched, SESSION_KEY, "inner", small)
         .withColumn("session", F.coalesce("session", F.struct(*_SESSION_FEATURES)))
-        .select(key, F.struct(pair.alias("pair"), "session").alias("kept"), F.struct(*DATASET.names).alias("old"))
-    )
-    new = lookup(pairs, sessions, SESSION_KEY, small=small).select(
-        key, F.struct(pair.alias("pair"), "session").alias("new")
+        .select(key, F.struct(pair, "session").alias("kept"), F.struct(*DATASET.names).alias("old"))
     )
+    new = lookup(pairs, touched, SESSION_KEY, small=small).select(key, F.struct(pair, "session").alias("new"))
     rows = old.join(new, "key", "full").select(F.coalesce("new", "kept").alias("row"), "old")
 
-    owners = old.select("old.user_id").union(pairs.select(*USER))
+    earlier = earlier_intents(old.select("old.user_id").union(new_intents.select(*USER)))
+    intents = materialize(without_keys(earlier, new_intents, USER_PRODUCT_SESSION).unionByName(new_intents))
+    owner = group_key(USER_PRODUCT_SESSION).alias("owner")
     return (
-        _with_current_history(rows.select("row.pair.*", "row.session.*", "old"), restrict(intents, owners, "user_id"))
+        rows.select("row.pair.*", "row.session.*", "old")
+        .select("*", owner)
+        .join(with_history(intents).select(owner, *_HISTORY_FEATURES), "owner", "left")
         .where(~F.struct(*DATASET.names).eqNullSafe(F.col("old")))
         .select(*DATASET.names, F.when(F.isnull("old"), "inserted").otherwise("updated").alias("row_state"))
     )
 
 
-def _with_current_history(rows: DataFrame, intents: DataFrame) -> DataFrame:
-    firsts = materialize(intents.groupBy(*USER_PRODUCT_SESSION).agg(F.min("event_time").alias("event_time")))
-    owner = group_key(USER_PRODUCT_SESSION).alias("owner")
-    return rows.select("*", owner).join(with_history(firsts).select(owner, *_HISTORY_FEATURES), "owner", "left")
+def _group(grain: str, *keys: str) -> Column:
+    """An event's group at one grain, with null for the ids that the grain ignores."""
+    ids = [F.col(name) if name in keys else F.lit(None).cast(LONG).alias(name) for name in ("product_id", "user_id")]
+    return F.struct(F.lit(grain).alias("grain"), *ids)

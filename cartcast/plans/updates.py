@@ -3,16 +3,29 @@
 Both jobs may be repeated, or restarted after a failure at any point, with the same outcome.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.dataset import first_intents, pair_facts, session_facts, session_product_dataset
-from cartcast.operators.events import intent_events
-from cartcast.operators.increments import dataset_changes, unknown_events
-from cartcast.operators.skew import restrict
-from cartcast.runtime import materialize, run_concurrently
+from cartcast.operators.dataset import session_product_dataset
+from cartcast.operators.events import SESSION_KEY
+from cartcast.operators.history import USER, USER_PRODUCT_SESSION
+from cartcast.operators.increments import (
+    FACT_KEY,
+    FACTS,
+    INTENTS,
+    dataset_changes,
+    event_facts,
+    first_intent_times,
+    merge_facts,
+    unknown_events,
+)
+from cartcast.runtime import materialize
 from cartcast.schemas import DATASET, EVENTS, PAIR_KEY, TEXT, schema
 from cartcast.sources.keyed_table import KeyedTable
+from cartcast.sources.stages import finished_attempt, numbered_folder, publish, read_note, write_note
 from cartcast.sources.tables import read_parquet, store
 
 EVENT_LOG = schema(*EVENTS, origin=TEXT)
@@ -32,23 +45,55 @@ def merge_late_events(delivery: DataFrame, event_log: str) -> DataFrame:
 
 def dataset_table(path: str) -> KeyedTable:
     """The updatable dataset. ``row_state`` tells how a row last changed, if it ever did."""
-    return KeyedTable(path, PAIR_KEY, schema(*DATASET, row_state=TEXT))
+    return KeyedTable(path, PAIR_KEY, schema(*DATASET, row_state=TEXT), divided_by=SESSION_KEY)
+
+
+def intent_table(path: str) -> KeyedTable:
+    """When each user first carted or bought each product in each session: all that histories are made of."""
+    return KeyedTable(path, USER_PRODUCT_SESSION, INTENTS, divided_by=USER)
+
+
+def apply_facts(changed: DataFrame, dataset: KeyedTable, intents: KeyedTable, version: int) -> None:
+    """Write what some changed facts imply as the given version of both tables, the dataset last."""
+    earlier = (partial(table.read, changed.sparkSession, version) for table in (dataset, intents))
+    changes = dataset_changes(changed, *earlier)
+    intents.upsert(first_intent_times(changed), version)
+    dataset.upsert(changes, version)
 
 
 def upsert_dataset(delivery: DataFrame, event_log: str, dataset: str) -> DataFrame:
     """Merge a delivery into the log, upsert the rows that it adds or changes, and return the dataset.
 
-    The dataset is first built from the log if it does not exist. Sessions are recomputed for the whole
-    delivery, not just its new events, since an earlier run may have stopped right after the merge.
+    The dataset is first built from the log if it does not exist. Beside it lie the facts of all events so far
+    and the list of log files that they stem from. Of the log, a later run reads only the event ids and the files
+    that have been added since, even by a run that stopped. So the log must not be rewritten.
     """
     spark, table = delivery.sparkSession, dataset_table(dataset)
     if table.next_version(spark) == 0:
-        rows = session_product_dataset(read_parquet(spark, EVENTS, event_log))
-        table.upsert(rows.withColumn("row_state", F.lit("unchanged")))
-
-    merged = merge_late_events(delivery, event_log).drop("origin")
-    events = materialize(restrict(merged, delivery, "user_session"))
-    facts = [pair_facts(first_intents(events), events), session_facts(events)]
-    pairs, sessions = run_concurrently(spark, materialize, facts)
-    table.upsert(dataset_changes(table.read(spark), pairs, sessions, intent_events(delivery), intent_events(merged)))
+        _take_in_new_files(spark, event_log, table)
+    merge_late_events(delivery, event_log)
+    _take_in_new_files(spark, event_log, table)
     return table.read(spark)
+
+
+def _take_in_new_files(spark: SparkSession, event_log: str, table: KeyedTable) -> None:
+    """Write the next version of the dataset. What lies beside it counts only once that version is finished."""
+    version, lists = table.next_version(spark), partial(numbered_folder, f"{table.path}/sources", "version")
+    facts = KeyedTable(f"{table.path}/facts", FACT_KEY, FACTS, divided_by=PAIR_KEY)
+    intents = intent_table(f"{table.path}/intents")
+    files = set(read_parquet(spark, EVENTS, event_log).inputFiles())
+    taken = set(read_note(spark, f"{finished_attempt(spark, lists(version - 1))}/files").split() if version else ())
+    if not taken <= files:
+        raise RuntimeError(f"Files of {event_log} are gone. Build the dataset again in a new folder.")
+    publish(spark, lists(version), lambda attempt: write_note(spark, f"{attempt}/files", "\n".join(files)))
+
+    events = read_parquet(spark, EVENTS, *map(unquote, files - taken))
+    changed = materialize(event_facts(events))
+    if version:
+        changed = materialize(merge_facts(facts.read(spark, version, changed), changed))
+    facts.upsert(changed, version)
+    if version:
+        apply_facts(changed, table, intents, version)
+    else:
+        intents.upsert(first_intent_times(changed), version)
+        table.upsert(session_product_dataset(events).withColumn("row_state", F.lit("unchanged")), version)

@@ -1,59 +1,74 @@
 """Upserts on plain Parquet."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.operators.skew import without_keys
+from cartcast.runtime import shuffle_partitions
 from cartcast.schemas import LONG, schema
-from cartcast.sources.stages import finished_attempt, folder_numbers, numbered_folder, publish
+from cartcast.sources.stages import finished_attempt, folder_numbers, numbered_folder, publish, read_note, write_note
 from cartcast.sources.tables import read_parquet
 
+# The folders that make up one part, oldest first and relative to the table.
+Layers = list[str]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key and a single writer, stored as numbered versions.
 
-    A version holds only the changed rows, and a reader takes the latest row of each key. Every
-    ``snapshot_every``-th version holds the whole table, so readers never go back further than that,
-    and folders before the last two snapshots may be expired. Writing a version again supersedes it,
-    which makes a replayed streaming batch harmless.
+    The key columns ``divided_by`` deal the rows into as many parts as there were shuffle partitions at the first
+    write. A version adds a layer of changed rows to each part that it touches, and a reader takes the latest row
+    of each key. A part with more than ``most_layers`` is merged on its own, so no version rewrites the others.
+    Writing a version again supersedes it, which makes a replayed streaming batch harmless. Folders that the
+    ``_parts.json`` of the last two versions do not name may be expired.
     """
 
     path: str
     keys: Sequence[str]
     columns: StructType
-    snapshot_every: int = 16
+    divided_by: Sequence[str] = ()
+    most_layers: int = 16
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given version."""
-        snapshot, changes = [], []
-        for version in folder_numbers(spark, self.path, "version"):
-            if before is not None and version >= before:
-                continue
-            if attempt := finished_attempt(spark, self._stage(version)):
-                (snapshot if self._is_snapshot(version) else changes).append(attempt)
-            if snapshot:
-                break
-        rows = read_parquet(spark, self.columns, *snapshot)
-        if not changes:
-            return rows
-        versioned = read_parquet(spark, schema(*self.columns, _version=LONG), *changes)
-        return without_keys(rows, versioned, self.keys).union(self._newest(versioned))
+    def read(self, spark: SparkSession, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before the given version.
+
+        With ``around``, only the parts are opened that hold its values of ``divided_by``.
+        """
+        parts = self._parts(spark, before)
+        if around is not None and any(parts):
+            parts = [parts[number] for (number,) in around.select(self._part(len(parts))).distinct().collect()]
+        return self._rows(spark, parts).drop("_version")
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, as the given version or the next."""
         spark = changes.sparkSession
         if version is None:
             version = self.next_version(spark)
-        rows = changes.select(*self.columns.names)
-        if version > 0 and self._is_snapshot(version):
-            earlier = self.read(spark, before=version).withColumn("_version", F.lit(-1))
-            rows = self._newest(earlier.unionByName(rows.withColumn("_version", F.lit(version))))
-        publish(spark, self._stage(version), rows.withColumn("_version", F.lit(version).cast(LONG)).write.parquet)
+        parts = self._parts(spark, version)
+
+        def add_layers(rows: DataFrame, folder: str) -> None:
+            own = {"_version": F.lit(version).cast(LONG), "part": self._part(len(parts))}
+            dealt = rows.select(*self.columns.names).withColumns(own).hint("rebalance", "part")
+            dealt.write.partitionBy("part").parquet(folder)
+            for number in folder_numbers(spark, folder, "part", "="):
+                parts[number].append(f"{folder.removeprefix(self.path)}/part={number}")
+
+        def write(attempt: str) -> None:
+            add_layers(changes, attempt)
+            if deep := [layers for layers in parts if len(layers) > self.most_layers]:
+                merged = self._rows(spark, deep)
+                for layers in deep:
+                    layers.clear()
+                add_layers(merged, f"{attempt}/merged")
+            write_note(spark, f"{attempt}/_parts.json", json.dumps(parts))
+
+        publish(spark, self._stage(version), write)
 
     def next_version(self, spark: SparkSession) -> int:
         """The number after the last finished version; 0 for a table that does not exist yet."""
@@ -63,9 +78,20 @@ class KeyedTable:
     def _stage(self, version: int) -> str:
         return numbered_folder(self.path, "version", version)
 
-    def _is_snapshot(self, version: int) -> bool:
-        return version % self.snapshot_every == 0
+    def _part(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self.divided_by), F.lit(count))
 
-    def _newest(self, versioned: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.columns.names), "_version")
-        return versioned.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
+    def _parts(self, spark: SparkSession, before: int | None) -> list[Layers]:
+        for version in folder_numbers(spark, self.path, "version"):
+            if (before is None or version < before) and (attempt := finished_attempt(spark, self._stage(version))):
+                return json.loads(read_note(spark, f"{attempt}/_parts.json"))
+        return [[] for _ in range(shuffle_partitions(spark) if self.divided_by else 1)]
+
+    def _rows(self, spark: SparkSession, parts: Sequence[Layers]) -> DataFrame:
+        versioned = schema(*self.columns, _version=LONG)
+        rows = read_parquet(spark, versioned, *(self.path + layers[0] for layers in parts if layers))
+        if not (later := [self.path + layer for layers in parts for layer in layers[1:]]):
+            return rows
+        changes = read_parquet(spark, versioned, *later)
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*versioned.names), "_version").alias("_row"))
+        return without_keys(rows, changes, self.keys).union(newest.select("_row.*"))

@@ -5,6 +5,7 @@ last. An interrupted attempt is left where it is and ignored, so no job ever del
 """
 
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,12 +19,12 @@ def numbered_folder(parent: str, kind: str, number: int) -> str:
     return f"{parent}/{kind}-{number:06d}"
 
 
-def folder_numbers(spark: SparkSession, parent: str, kind: str) -> list[int]:
+def folder_numbers(spark: SparkSession, parent: str, kind: str, separator: str = "-") -> list[int]:
     """The numbers of the folders ``<kind>-<number>`` in ``parent``, highest first."""
     files, path = locate(spark, parent)
     if not files.exists(path):
         return []
-    names = (entry.getPath().getName().rpartition("-") for entry in files.listStatus(path))
+    names = (entry.getPath().getName().rpartition(separator) for entry in files.listStatus(path))
     return sorted((int(number) for stem, _, number in names if stem == kind and number.isdigit()), reverse=True)
 
 
@@ -31,8 +32,7 @@ def finished_attempt(spark: SparkSession, stage: str) -> str | None:
     """The path of the stage's latest finished attempt, if it has one."""
     for number in folder_numbers(spark, stage, "attempt"):
         attempt = numbered_folder(stage, "attempt", number)
-        files, marker = locate(spark, f"{attempt}/{FINISHED_MARKER}")
-        if files.exists(marker):
+        if exists(spark, f"{attempt}/{FINISHED_MARKER}"):
             return attempt
     return None
 
@@ -61,6 +61,24 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = locate(spark, location)
+    return files.exists(path)
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file without a Spark job."""
+    files, path = locate(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    files, path = locate(spark, location)
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location on any storage that Spark can write to."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -54,10 +54,11 @@ class UpsertJob(StreamJob):
 
     keys: ClassVar[Sequence[str]]
     columns: ClassVar[StructType]
+    divided_by: ClassVar[Sequence[str]] = ()
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        self.table = KeyedTable(f"{folder}/table", self.keys, self.columns)
+        self.table = KeyedTable(f"{folder}/table", self.keys, self.columns, self.divided_by)
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:

@@ -1,33 +1,20 @@
 """Streaming jobs that label carts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.metrics import flag
-from cartcast.functions.times import session_duration
-from cartcast.operators.dataset import describe_pairs
-from cartcast.operators.events import (
-    CART,
-    FUNNEL_TYPES,
-    INTENT_TYPES,
-    PURCHASE,
-    any_purchase,
-    drop_null_sessions,
-    intent_events,
-    is_type,
-    time_of,
-    view_count,
-)
-from cartcast.operators.increments import INTENT_COLUMNS, dataset_changes
-from cartcast.schemas import DATASET, DOUBLE, EVENTS, LONG, PAIR_KEY, TEXT, TIME, schema
-from cartcast.sources.tables import read_parquet
+from cartcast.operators.events import CART, PURCHASE, SESSION_KEY, intent_events, is_type, time_of
+from cartcast.operators.increments import event_facts
+from cartcast.plans.updates import apply_facts, intent_table
+from cartcast.schemas import DATASET, DOUBLE, LONG, PAIR_KEY, TEXT, TIME, schema
 from cartcast.streaming.base import UpsertJob, adopt_batch
 
 
 class CartLabels(UpsertJob):
     """Tracks each carted product and turns its label to bought when the purchase comes, or came first."""
 
-    keys = PAIR_KEY
+    keys = divided_by = PAIR_KEY
     columns = schema(
         user_session=TEXT,
         product_id=LONG,
@@ -58,51 +45,15 @@ class LiveDataset(UpsertJob):
 
     One aggregation holds running facts at three grains: the session, the pair, and the pair's user.
     Views are therefore never read twice. After each batch, only the rows of the sessions that it
-    touched and of the users whose history it may have shifted are rebuilt.
+    touched and of the users whose history it may have shifted are rebuilt, from the stored parts that hold them.
     """
 
     keys = PAIR_KEY
     columns = DATASET
+    divided_by = SESSION_KEY
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        groups = F.array(
-            _group("session"),
-            F.when(is_type(*FUNNEL_TYPES), _group("pair", "product_id")),
-            F.when(is_type(*INTENT_TYPES), _group("user", "product_id", "user_id")),
-        )
-        details = F.struct("event_time", "event_id", "user_id", "category_code", "brand", "price")
-        return (
-            drop_null_sessions(stream)
-            .withColumn("group", F.explode(groups))
-            .where(F.isnotnull("group"))
-            .groupBy("user_session", "group")
-            .agg(
-                view_count().alias("views"),
-                any_purchase().alias("purchased"),
-                session_duration(F.min("event_time"), F.max("event_time")).alias("duration"),
-                F.min(F.when(is_type(*INTENT_TYPES) & (F.col("group.grain") != "session"), details)).alias("first"),
-            )
-            .where((F.col("group.grain") == "session") | F.isnotnull("first"))
-            .select("group.grain", "user_session", "group.product_id", "views", "purchased", "duration", "first.*")
-        )
+        return event_facts(stream)
 
     def apply(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
-        changed = adopt_batch(spark, changed)
-        sessions, pairs, users = (changed.where(F.col("grain") == grain) for grain in ("session", "pair", "user"))
-        # Only a key's earliest time is ever used, so rows that a replayed batch appends again do no harm.
-        intents_path = f"{self.folder}/intents"
-        users.select(*INTENT_COLUMNS).write.mode("append").parquet(intents_path)
-        changes = dataset_changes(
-            stored=self.table.read(spark, before=batch_id),
-            pairs=describe_pairs(pairs.withColumnRenamed("views", "num_views_product")),
-            sessions=sessions.withColumnRenamed("views", "num_views_session"),
-            users=users,
-            intents=read_parquet(spark, schema(*(EVENTS[name] for name in INTENT_COLUMNS)), intents_path),
-        )
-        self.table.upsert(changes, batch_id)
-
-
-def _group(grain: str, *keys: str) -> Column:
-    """An event's group at one grain, with null for the ids that the grain ignores."""
-    ids = [F.col(name) if name in keys else F.lit(None).cast(LONG).alias(name) for name in ("product_id", "user_id")]
-    return F.struct(F.lit(grain).alias("grain"), *ids)
+        apply_facts(adopt_batch(spark, changed), self.table, intent_table(f"{self.folder}/intents"), batch_id)

@@ -39,22 +39,8 @@ class Calibration(UpsertJob):
     columns = schema(model_name=TEXT, bin=LONG, num_carts=LONG, mean_score=DOUBLE, positive_rate=DOUBLE)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        """The scores that arrive for the first time.
-
-        A streaming ``dropDuplicates`` would shuffle every copy of a score to one task, whereas an
-        aggregation merges them first. All rows of a batch share one time, which a replay keeps.
-        """
-        return (
-            usable_scores(stream)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("cart_id", "model_name")
-            .agg(
-                F.first("label").alias("label"),
-                F.first("score").alias("score"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
-        )
+        """The scores that arrive for the first time."""
+        return usable_scores(stream).dropDuplicates(["cart_id", "model_name"])
 
     def apply(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
         added = calibration_curve(changed, ["model_name"]).withColumnRenamed("num_rows", "num_carts")

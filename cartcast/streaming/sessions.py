@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.times import HOUR_SECONDS
+from cartcast.operators.events import SESSION_KEY
 from cartcast.operators.sessions import in_long_sessions, session_bounds, session_table, type_shares
 from cartcast.operators.skew import restrict
 from cartcast.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, schema
@@ -16,7 +17,7 @@ _BOUNDS = schema(user_session=TEXT, start_time=TIME, end_time=TIME, num_events=L
 class SessionTable(UpsertJob):
     """Keeps each session's start, end, size and span, and whether it has passed an hour."""
 
-    keys = ("user_session",)
+    keys = divided_by = SESSION_KEY
     columns = schema(*_BOUNDS, span_seconds=DOUBLE, is_long=BOOLEAN)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -35,14 +36,15 @@ class LongSessionMix(UpsertJob):
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        self.bounds = KeyedTable(f"{folder}/bounds", ("user_session", "event_type"), schema(*_BOUNDS, event_type=TEXT))
+        columns = schema(*_BOUNDS, event_type=TEXT)
+        self.bounds = KeyedTable(f"{folder}/bounds", (*SESSION_KEY, "event_type"), columns, divided_by=SESSION_KEY)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return session_bounds(stream, ["event_type"])
 
     def apply(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
         changed = adopt_batch(spark, changed)
-        stored = restrict(self.bounds.read(spark, before=batch_id), changed, "user_session")
+        stored = restrict(self.bounds.read(spark, before=batch_id, around=changed), changed, "user_session")
         # Sign -1 marks the sessions as they were, and sign 1 the sessions as they are. Bounds only widen.
         both = (
             stored.withColumn("sign", F.explode(F.lit([-1, 1])))

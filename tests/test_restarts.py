@@ -1,5 +1,6 @@
 """Batch jobs that are repeated, or stopped at an awkward moment and run again."""
 
+from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
@@ -9,10 +10,11 @@ from cartcast.plans import features, updates
 from cartcast.queries.features import RESUME_FEATURE_BUILD_SQL
 from cartcast.queries.ingest import MERGE_LATE_EVENTS_SQL
 from cartcast.queries.labelling import UPSERT_DATASET_SQL
-from cartcast.schemas import LONG, TEXT, schema
+from cartcast.schemas import EVENTS, LONG, TEXT, schema
 from cartcast.sources.keyed_table import KeyedTable
+from cartcast.sources.scratch import Scratch
 from cartcast.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, file_stamps, frame, run_sql
+from tests.support import assert_same_rows, file_stamps, frame, run_sql, write_tables
 
 
 class Stopped(Exception):
@@ -55,13 +57,51 @@ def test_an_upsert_that_stops_after_the_merge_can_be_repeated(spark, odd_dir, tm
     for _ in range(2):
         assert_same_rows(updates.upsert_dataset(delivery, log, dataset), expected)
     changed = sum(state != "unchanged" for state in expected["row_state"].to_pylist())
-    written = [spark.read.parquet(f"{dataset}/version-00000{version}/attempt-000001").count() for version in (1, 2)]
-    assert written == [changed, 0]
+    attempts = [f"{dataset}/version-00000{version}/attempt-000001" for version in (1, 2)]
+    assert [spark.read.schema("row_state string").parquet(attempt).count() for attempt in attempts] == [changed, 0]
+
+
+def test_one_late_event_of_a_crawler_does_not_bring_up_its_history(spark, odd, tmp_path):
+    time = odd["shop_events"][0][1]
+    *history, late = [(n, time, "view" if n else "cart", n % 500, 1, "a", "b", 1.0, 7, "crawler") for n in range(3_001)]
+    data_dir = write_tables(tmp_path, {"shop_events": history, "late_events": [late]})
+    log, dataset = f"{tmp_path}/the log", f"{tmp_path}/dataset"
+    updates.store_event_log(frame(spark, history, EVENTS), log)
+    with (
+        patch.object(updates, "event_facts", wraps=updates.event_facts) as summarised,
+        patch.object(updates, "dataset_changes", wraps=updates.dataset_changes) as rebuilt,
+    ):
+        result = updates.upsert_dataset(frame(spark, [late], EVENTS), log, dataset)
+    assert_same_rows(result, run_sql(data_dir, UPSERT_DATASET_SQL))
+    assert (summarised.call_args.args[0].count(), rebuilt.call_args.args[0].count()) == (1, 2)
+
+    updates.store_event_log(frame(spark, history, EVENTS), f"{tmp_path}/rewritten")
+    with pytest.raises(RuntimeError, match="are gone"):
+        updates.upsert_dataset(frame(spark, [], EVENTS), f"{tmp_path}/rewritten", dataset)
+
+
+def test_a_keyed_table_opens_and_merges_only_the_parts_of_its_keys(spark, tmp_path):
+    columns = schema(key=LONG, value=LONG)
+    table, one = KeyedTable(str(tmp_path), ["key"], columns, ["key"], most_layers=2), frame(spark, [(5, 1)], columns)
+    for changes in (frame(spark, [(key, 0) for key in range(100)], columns), one, one):
+        table.upsert(changes)
+    assert_same_rows(table.read(spark), [(key, int(key == 5)) for key in range(100)])
+    [opened] = table.read(spark, around=one).inputFiles()
+    assert "merged" in opened and sum("version-000000" in path for path in table.read(spark).inputFiles()) == 7
+
+
+def test_scratch_tables_go_when_they_are_replaced_or_their_block_ends(spark):
+    with Scratch(spark, "test") as scratch:
+        first = scratch.store(spark.range(3))
+        second = scratch.store(first.union(first), replacing=first)
+        old, new = (Path(table.inputFiles()[0].removeprefix("file://")) for table in (first, second))
+        assert (second.count(), old.exists(), new.exists()) == (6, False, True)
+    assert not new.exists()
 
 
 def test_a_keyed_table_follows_a_dictionary(spark, tmp_path):
     columns = schema(key=TEXT, value=LONG)
-    table, expected = KeyedTable(str(tmp_path), ["key"], columns, snapshot_every=3), {}
+    table, expected = KeyedTable(str(tmp_path), ["key"], columns, most_layers=3), {}
     assert table.read(spark).collect() == []
     batches = [{"a": 1, None: 2}, {"b": 3}, {None: 4, "b": None}, {"a": 5}, {}, {"": 6, "a": 7}]
     for version, changes in enumerate(batches):

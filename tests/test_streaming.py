@@ -7,14 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartcast.queries import ingest, streams
-from cartcast.schemas import FEATURE_ROWS, TABLES
+from cartcast.schemas import EVENTS, FEATURE_ROWS, TABLES
+from cartcast.sources import keyed_table
 from cartcast.sources.event_csv import read_lines
 from cartcast.sources.saved_models import load_model
 from cartcast.streaming.carts import CartLabels, LiveDataset
 from cartcast.streaming.events import HourlyEventCounts, IngestEvents
 from cartcast.streaming.scores import Calibration, ScoreRows
 from cartcast.streaming.sessions import LongSessionMix, SessionTable
-from tests.support import arrow_table, assert_same_rows, run_sql, write_tables
+from tests.support import arrow_table, assert_same_rows, configured, run_sql, write_tables
 
 
 @pytest.fixture
@@ -56,6 +57,36 @@ def test_the_table_equals_the_batch_result_of_the_rows_so_far(spark, odd, inbox,
         assert_same_rows(job.result(spark), run_sql(write_tables(tmp_path, {table: rows[:end]}), sql))
 
 
+@pytest.mark.parametrize("kind", [LiveDataset, LongSessionMix])
+def test_a_batch_of_one_session_opens_one_part_of_each_table(spark, odd, inbox, tmp_path, kind):
+    time = odd["shop_events"][0][1]
+    carts = [(n, time, "cart", n, 1, "a", "b", 1.0, n % 100, f"s{n % 100}") for n in range(101)]
+    job, stream = kind(str(tmp_path)), spark.readStream.schema(EVENTS).parquet(str(inbox))
+    for number, batch in enumerate([carts[:100], carts[100:]]):
+        pq.write_table(arrow_table(batch, EVENTS), inbox / f"{number}.parquet")
+        stored = list(tmp_path.glob("*/version-000000/*/part=*"))
+        with patch.object(keyed_table, "read_parquet", wraps=keyed_table.read_parquet) as reads:
+            job.catch_up(stream)
+    opened = {path for call in reads.call_args_list for path in call.args[2:]}
+    assert 0 < len(opened) == len(stored) / 8
+
+
+@pytest.mark.parametrize(
+    ("kind", "sql"),
+    [(LiveDataset, streams.STREAM_DATASET_SQL), (LongSessionMix, streams.STREAM_LONG_SESSION_MIX_SQL)],
+    ids=["dataset", "long session mix"],
+)
+def test_a_stream_stays_right_when_its_layers_are_merged(spark, odd, odd_dir, inbox, tmp_path, kind, sql):
+    batches = keyed_table.KeyedTable.most_layers + 2
+    for number in range(batches):
+        pq.write_table(arrow_table(odd["shop_events"][number::batches], EVENTS), inbox / f"{number}.parquet")
+    job = kind(str(tmp_path))
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        job.catch_up(spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 1).parquet(str(inbox)))
+    assert list(tmp_path.glob("*/version-*/*/merged"))
+    assert_same_rows(job.result(spark), run_sql(odd_dir, sql))
+
+
 def test_ingest_holds_each_event_and_each_bad_line_once(spark, odd, odd_dir, inbox, tmp_path):
     job, stream = IngestEvents(str(tmp_path)), read_lines(spark.readStream, str(inbox))
     for number, name in enumerate(sorted({name for name, *_ in odd["event_lines"]})):
