@@ -74,19 +74,26 @@ class TreeEnsemble:
 
     def reached(self, batch: np.ndarray) -> np.ndarray:
         """Trees by rows: the place, in :func:`leaves`, of the leaf that the row reaches."""
-        decide = _decisions(batch)
-        places = np.empty((len(self.trees), batch.shape[1]), np.int32)
-        for own, tree in zip(places, self.trees.values()):
-            narrow = np.min_scalar_type(-len(tree)).type
-            own[:] = _descend(tree, ROOT, decide, {leaf: narrow(place) for place, leaf in enumerate(leaves(tree))})
-        return places
+        return np.array(list(self._places(batch)), np.int32).reshape(len(self.trees), batch.shape[1])
+
+    def margins(self, batch: np.ndarray) -> np.ndarray:
+        """The log-odds of each row."""
+        return sum(self._leaf_values(batch), np.zeros(batch.shape[1]))
 
     def staged_margins(self, batch: np.ndarray) -> np.ndarray:
         """The margin of each row after 0, 1, 2, ... trees."""
-        margins = np.zeros((len(self.trees) + 1, batch.shape[1]))
-        for done, (tree, places) in enumerate(zip(self.trees.values(), self.reached(batch))):
-            margins[done + 1] = margins[done] + np.take([tree[leaf].value for leaf in leaves(tree)], places)
-        return margins
+        return np.cumsum([np.zeros(batch.shape[1]), *self._leaf_values(batch)], axis=0)
+
+    def _places(self, batch: np.ndarray) -> Iterator[np.ndarray]:
+        decide = _decisions(batch)
+        for tree in self.trees.values():
+            narrow = np.min_scalar_type(-len(tree)).type
+            places = _descend(tree, ROOT, decide, {leaf: narrow(place) for place, leaf in enumerate(leaves(tree))})
+            yield np.broadcast_to(places, batch.shape[1])
+
+    def _leaf_values(self, batch: np.ndarray) -> Iterator[np.ndarray]:
+        for tree, places in zip(self.trees.values(), self._places(batch)):
+            yield np.take([tree[leaf].value for leaf in leaves(tree)], places)
 
     def contributions(self, batch: np.ndarray) -> np.ndarray:
         """Features by rows: exact Shapley values, where an absent feature follows the covers.

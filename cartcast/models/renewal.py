@@ -11,9 +11,9 @@ from pyspark.sql.types import ArrayType
 from cartcast.functions.metrics import sigmoid
 from cartcast.models.ensemble import TreeEnsemble, leaves
 from cartcast.models.scoring import model_column
-from cartcast.runtime import scratch_folder, small_table
+from cartcast.runtime import small_table
 from cartcast.schemas import DOUBLE, LABEL, LONG, schema
-from cartcast.sources.tables import store
+from cartcast.sources.scratch import Scratch
 
 _TREES_PER_STAGE = 10
 _LEAVES_BELOW = schema(position=LONG, tree=LONG, node=LONG, old_cover=LONG, places=ArrayType(LONG))
@@ -55,18 +55,20 @@ def refresh_leaf_values(
     unreached = {"num_rows": 0, "new_value": 0.0}
 
     rows, margin, refreshed = rows.hint("rebalance"), F.lit(0.0), []
-    for numbers in batched(model.trees, _TREES_PER_STAGE):
-        rows, margin = _stage(model.subset(numbers), rows, margin), F.col("margin")
-        for position, number in enumerate(numbers):
-            place = F.col(f"place_{position}")
-            chances = rows.select(place.alias("place"), LABEL, margin.alias("margin")).select(*with_chance)
-            reached = {index: sums.asDict() for index, sums in chances.groupBy("place").agg(per_leaf).collect()}
-            renewed = [
-                {"tree": number, "node": leaf, **reached.get(index, unreached)}
-                for index, leaf in enumerate(leaves(model.trees[number]))
-            ]
-            margin += F.lit(np.array([leaf["new_value"] for leaf in renewed]))[place]
-            refreshed += renewed
+    with Scratch(rows.sparkSession, "margins") as scratch:
+        for numbers in batched(model.trees, _TREES_PER_STAGE):
+            rows = scratch.store(_stage(model.subset(numbers), rows, margin), replacing=rows)
+            margin = F.col("margin")
+            for position, number in enumerate(numbers):
+                place = F.col(f"place_{position}")
+                chances = rows.select(place.alias("place"), LABEL, margin.alias("margin")).select(*with_chance)
+                reached = {index: sums.asDict() for index, sums in chances.groupBy("place").agg(per_leaf).collect()}
+                renewed = [
+                    {"tree": number, "node": leaf, **reached.get(index, unreached)}
+                    for index, leaf in enumerate(leaves(model.trees[number]))
+                ]
+                margin += F.lit(np.array([leaf["new_value"] for leaf in renewed]))[place]
+                refreshed += renewed
     return small_table(rows.sparkSession, refreshed, _NEW_VALUES)
 
 
@@ -77,11 +79,10 @@ def with_leaf_values(nodes: DataFrame, refreshed: DataFrame) -> DataFrame:
 
 
 def _stage(upcoming: TreeEnsemble, rows: DataFrame, margin: Column) -> DataFrame:
-    """Store the margins so far with the leaves reached in the next few trees, a narrow column for each."""
+    """The margins so far with the leaves reached in the next few trees, a narrow column for each."""
     reached = _reached_column(upcoming)
     places = [reached[position].alias(f"place_{position}") for position in range(len(upcoming.trees))]
-    staged = rows.select(*upcoming.features, LABEL, margin.alias("margin"), *places)
-    return store(staged, scratch_folder(rows.sparkSession, "margins"))
+    return rows.select(*upcoming.features, LABEL, margin.alias("margin"), *places)
 
 
 def _reached_column(model: TreeEnsemble) -> Column:

@@ -30,7 +30,7 @@ def model_column(model: TreeEnsemble, compute: Callable[[np.ndarray], np.ndarray
 
 
 def margin_column(model: TreeEnsemble) -> Column:
-    return model_column(model, lambda batch: model.staged_margins(batch)[-1], "double")
+    return model_column(model, model.margins, "double")
 
 
 def score_rows(model: TreeEnsemble, rows: DataFrame) -> DataFrame:

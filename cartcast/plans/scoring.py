@@ -8,7 +8,7 @@ from cartcast.models.scoring import score_rows
 from cartcast.operators.dataset import session_product_dataset
 from cartcast.operators.encoding import label_encode
 from cartcast.schemas import LABEL, PAIR_KEY
-from cartcast.sources.saved_models import load_encoder, load_model, save_model
+from cartcast.sources.saved_models import has_encoder, load_encoder, load_model, save_encoder, save_model
 from cartcast.sources.tables import read_table, store
 
 
@@ -22,8 +22,10 @@ def score_event_log(events: DataFrame, model_folder: str, output: str) -> DataFr
 
 
 def refresh_model(train: DataFrame, model_folder: str, new_folder: str) -> DataFrame:
-    """Save a copy of a model whose leaves are boosted again on ``train``, and return the new values."""
+    """Save a copy of a model and its encoder with the leaves boosted again on ``train``; return the new values."""
     spark = train.sparkSession
     refreshed = refresh_leaf_values(load_model(spark, model_folder, select_features(train)), train)
     save_model(with_leaf_values(read_table(spark, model_folder, "model_nodes"), refreshed), new_folder)
+    if has_encoder(spark, model_folder):
+        save_encoder(load_encoder(spark, model_folder), new_folder)
     return refreshed

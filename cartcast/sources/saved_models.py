@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.models.ensemble import TreeEnsemble
 from cartcast.schemas import FEATURES, MODEL_NODES
+from cartcast.sources.stages import exists
 from cartcast.sources.tables import read_table, store, table_path
 
 # A model is sent to every task. This is about four times the largest that the search can produce.
@@ -28,5 +29,9 @@ def save_encoder(vocabulary: DataFrame, folder: str) -> DataFrame:
     return store(vocabulary, table_path(folder, "model_codes"))
 
 
+def has_encoder(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, table_path(folder, "model_codes"))
+
+
 def load_encoder(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_codes")
