@@ -5,6 +5,7 @@ So only fingerprints that share a bucket, the value of one such set, are compare
 the remaining bits of a crowded bucket again and again, which bounds every bucket without losing a link.
 """
 
+import json
 import math
 from functools import partial, reduce
 
@@ -20,7 +21,7 @@ from cartcast.llm.documents import Columns, map_groups, named_texts, text_column
 from cartcast.llm.ragged import owners, ranges, runs
 from cartcast.llm.words import Words
 from cartcast.operators.skew import fits_broadcast, lookup, salted_join
-from cartcast.runtime import shuffle_partitions, small_table
+from cartcast.runtime import shuffle_partitions
 from cartcast.schemas import LONG, schema
 from cartcast.sources.scratch import Scratch, stored
 
@@ -93,10 +94,9 @@ def _bounded_buckets(classes: DataFrame, radius: int, bucket_rows: int, scratch:
     """The members of buckets of at most ``bucket_rows`` fingerprints, which have equal ``bits`` under a ``mask``."""
     pending, masks, settled = classes.withColumn("mask", F.lit(0).cast(LONG)), [0], []
     while masks:
-        choices = [{"mask": mask, "wider": wider} for mask in masks for wider in _wider_masks(mask, radius + 1)]
-        choices = small_table(classes.sparkSession, choices, schema(mask=LONG, wider=LONG))
-        bits = F.col("fingerprint").bitwiseAND(F.col("wider")).alias("bits")
-        members = pending.join(F.broadcast(choices), "mask").select(*classes.columns, F.col("wider").alias("mask"), bits)
+        wider = json.dumps({mask: _wider_masks(mask, radius + 1) for mask in masks})
+        choices = F.from_json(F.lit(wider), "map<string, array<long>>")[F.col("mask").cast("string")]
+        members = pending.withColumn("mask", F.explode(choices)).withColumn("bits", F.expr("fingerprint & mask"))
         sizes = members.groupBy("mask", "bits").count()
         crowded = scratch.store(sizes.where(F.col("count") > bucket_rows).drop("count"))
         small = fits_broadcast(crowded)
@@ -105,14 +105,13 @@ def _bounded_buckets(classes: DataFrame, radius: int, bucket_rows: int, scratch:
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if masks:
             pending = scratch.store(lookup(members, crowded, crowded.columns, "left_semi", small).distinct())
-            pending = pending.drop("bits")
     return reduce(DataFrame.union, settled)
 
 
-def _wider_masks(mask: int, parts: int) -> set[int]:
+def _wider_masks(mask: int, parts: int) -> list[int]:
     """The mask together with each of so many disjoint parts of the bits outside it, as signed numbers."""
     single = np.int64(1) << np.arange(_BITS)
-    return {mask | int(part.sum()) for part in np.array_split(single[single & mask == 0], parts)}
+    return sorted({mask | int(part.sum()) for part in np.array_split(single[single & mask == 0], parts)})
 
 
 def _link_shard(members: pa.Table, radius: int) -> Columns:
