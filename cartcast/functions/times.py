@@ -9,11 +9,18 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?: UTC|[+-]\d\d:\d\d)\z"
+_LOOSE_CLOCK = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 
 
-def parse_event_time(text: Column) -> Column:
-    """The instant written as ``2024-04-02 09:30:00 UTC`` or with an offset; null if there is none."""
-    return F.when(text.rlike(_ZONED_TIME), text.try_cast("timestamp_ltz"))
+def parse_event_time(text: Column, loose: bool = False) -> Column:
+    """The instant written as ``2024-04-02 09:30:00 UTC`` or with an offset; null if there is none.
+
+    ``loose`` also allows a ``T`` before the hour, a fraction of a second, ``Z``, and no zone, which means UTC.
+    """
+    if not loose:
+        return F.when(text.rlike(_ZONED_TIME), text.try_cast("timestamp_ltz"))
+    zoned = F.when(text.rlike(rf"{_LOOSE_CLOCK}(?: UTC|Z|[+-]\d\d:\d\d)\z"), text)
+    return zoned.when(text.rlike(rf"{_LOOSE_CLOCK}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp_ltz")
 
 
 def utc_date(time: Column | str) -> Column:

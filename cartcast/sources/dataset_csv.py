@@ -9,9 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartcast.schemas import DATASET
+from cartcast.schemas import DATASET, TEXT, schema
 
-_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -22,13 +22,18 @@ _DIALECT = {
 
 
 def write_dataset_csv(dataset: DataFrame, folder: str) -> None:
-    dataset.write.csv(folder, **_DIALECT)
+    dataset.write.csv(folder, **CSV_DIALECT)
 
 
-def read_dataset_csv(spark: SparkSession, folder: str, schema: StructType = DATASET) -> DataFrame:
+def read_dataset_csv(spark: SparkSession, folder: str, columns: StructType = DATASET) -> DataFrame:
+    """The declared columns, found by name. All files need the same header, and an unreadable row is an error."""
+    header = spark.read.csv(folder, multiLine=True, **CSV_DIALECT).columns
+    if missing := [name for name in columns.names if name not in header]:
+        raise ValueError(f"The dataset in {folder} lacks {', '.join(missing)}.")
+    in_file = schema(**{name: columns[name].dataType if name in columns.names else TEXT for name in header})
     # Spark turns an empty field into its null token, and that token into null. With the default
     # token, the empty string, "" would become null too.
     unused_token = uuid.uuid4().hex
     return spark.read.csv(
-        folder, schema, nullValue=unused_token, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
-    )
+        folder, in_file, nullValue=unused_token, multiLine=True, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT
+    ).select(*columns.names)

@@ -2,13 +2,17 @@
 
 Spark's CSV reader is lenient: it pads short lines, closes open quotes and accepts many spellings of
 times and numbers. An export that was cut off would load without a trace. Files are therefore read as
-lines, and each line is checked and typed against the declared layout with built-in expressions.
+lines, and each line is checked and typed against its file's own header with built-in expressions.
 
 Fields are separated by commas and never trimmed. One may be enclosed in double quotes, which are
 doubled inside; a backslash is ordinary. An empty field is null, and no record spans lines.
 """
 
+import csv
+import logging
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import or_
 
@@ -16,68 +20,98 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
 from cartcast.functions.times import parse_event_time
+from cartcast.operators.skew import lookup
+from cartcast.runtime import materialize, small_table
 from cartcast.schemas import DOUBLE, EVENTS, LONG, TEXT, TIME, schema
-from cartcast.sources.tables import read_parquet
+from cartcast.sources.tables import read_parquet, store
+
+log = logging.getLogger(__name__)
 
 QUARANTINE = schema(file_name=TEXT, reason=TEXT, line_text=TEXT)
+NEEDED_COLUMNS = ("event_time", "event_type", "product_id", "user_id", "user_session")
+MOST_HEADERS = 1_000
 
-_REQUIRED = ("event_id", "event_time")
+_NEVER_EMPTY = ("event_id", "event_time")
+_BOOKKEEPING = (*QUARANTINE.names, "is_header", "outcome")
+_HEADER_SHAPES = schema(_header=TEXT, _width=IntegerType(), _places=ArrayType(IntegerType()))
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 _NUMBER_FORMS = {LONG: r"\A-?\d+\z", DOUBLE: r"\A-?\d+(?:\.\d+)?\z"}
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every file below ``folder``, from ``spark.read`` or ``spark.readStream``."""
-    lines = reader.schema(schema(line_text=TEXT)).text(folder, lineSep="\n", recursiveFileLookup=True)
-    text = F.col("line_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), without_return.alias("line_text"))
+@dataclass(frozen=True)
+class CsvOptions:
+    """``layout`` declares the types of columns, in any order. ``null_values`` are further spellings of null, and
+    ``loose_times`` allows further spellings of times."""
 
+    layout: StructType = field(default_factory=lambda: EVENTS)
+    null_values: Sequence[str] = ()
+    loose_times: bool = False
 
-def check_lines(lines: DataFrame, layout: StructType = EVENTS, null_values: Sequence[str] = ()) -> DataFrame:
-    """Add to each non-empty line its typed columns and the ``reason`` why it is invalid, if it is.
 
-    The reason is the first that applies of ``fields`` (wrong number, or an unclosed quote), ``missing``
-    (no event id or time), ``time`` and ``number``. ``null_values`` are further spellings of null.
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of every file below ``folder``, from ``spark.read`` or ``spark.readStream``.
+
+    Beside ``line_text`` they have their ``file_name`` and tell whether they are in that file's ``first_split``.
     """
-    # A generator makes Spark split each line once, instead of once for every filter on its fields.
-    split = lines.where(F.col("line_text") != "").withColumn(
-        "_fields", F.explode(F.array(_split_fields(F.col("line_text"), len(layout))))
+    lines = reader.schema(schema(line_text=TEXT)).text(folder, lineSep="\n", recursiveFileLookup=True)
+    text = F.col("line_text")
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("first_split"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
     )
-    texts = {name: _field_text(F.get("_fields", index), null_values) for index, name in enumerate(layout.names)}
-    split = split.withColumn("_text", F.struct(*(text.alias(name) for name, text in texts.items())))
-    typed = [_typed(F.col("_text")[field.name], field.dataType).alias(field.name) for field in layout]
-    parsed = split.select("*", F.inline(F.array(F.struct(*typed))))
 
-    def any_of(conditions) -> Column:
-        return reduce(or_, conditions, F.lit(False))
 
-    def unreadable(*kinds: DataType) -> Column:
-        names = [field.name for field in layout if field.dataType in kinds]
-        return any_of(F.col("_text")[name].isNotNull() & F.isnull(name) for name in names)
+def check_files(lines: DataFrame, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """:func:`check_lines` for whole files as :func:`read_lines` gives them, each by its own header.
 
-    reason = (
-        F.when(~F.array_size("_fields").eqNullSafe(len(layout)), "fields")
-        .when(any_of(F.col("_text")[name].isNull() for name in _REQUIRED if name in texts), "missing")
-        .when(unreadable(TIME), "time")
-        .when(unreadable(LONG, DOUBLE), "number")
-    )
-    return parsed.select(*lines.columns, *layout.names, reason.alias("reason"))
+    A declared column that a file lacks is null, and further columns pass through as text. A header that lacks
+    one of ``NEEDED_COLUMNS`` or names a column twice is an error. ``is_header`` marks the lines that equal it.
+    """
+    numbered = lines.withColumn("number", F.monotonically_increasing_id()).where("first_split")
+    # Lines that cannot be a header fall into one group, so that little is left to sort.
+    candidate = F.when(F.lower("line_text").contains("event_"), F.col("line_text")).otherwise("")
+    firsts = numbered.groupBy("file_name", candidate.alias("line")).agg(F.min("number").alias("number"))
+    files = materialize(firsts.groupBy("file_name").agg(F.min_by("line", "number").alias("_header")))
+    found = sorted(files.groupBy("_header").agg(F.min("file_name")).take(MOST_HEADERS + 1))
+    if len(found) > MOST_HEADERS:
+        raise ValueError(f"The files have more than {MOST_HEADERS} different headers.")
+    headers = {header: _column_names(header, file_name) for header, file_name in found}
+
+    further = {name: TEXT for names in headers.values() for name in names if name not in options.layout.names}
+    layout = schema(*options.layout, **further)
+    shapes = [
+        {"_header": header, "_width": len(names), "_places": [names.get(name) for name in layout.names]}
+        for header, names in headers.items()
+    ]
+    shaped = files.join(F.broadcast(small_table(lines.sparkSession, shapes, _HEADER_SHAPES)), "_header")
+    headed = lookup(lines, shaped, ["file_name"]).withColumn("is_header", F.col("line_text") == F.col("_header"))
+    checked = _check(headed.drop("first_split"), replace(options, layout=layout), F.col("_places"), F.col("_width"))
+    return checked.drop(*_HEADER_SHAPES.names)
+
+
+def check_lines(lines: DataFrame, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """Add to each non-empty line its typed columns, in the declared order, and the ``reason`` why it is invalid.
+
+    The reason is the first that applies of ``fields`` (wrong number, or an unclosed quote), ``missing``
+    (no event id or time), ``time`` and ``number``, and null for a valid line.
+    """
+    width = len(options.layout)
+    return _check(lines, options, F.lit(list(range(width))), F.lit(width))
 
 
-def valid_events(checked: DataFrame, layout: StructType = EVENTS) -> DataFrame:
-    return checked.where(F.isnull("reason")).select(*layout.names)
+def valid_events(checked: DataFrame) -> DataFrame:
+    return checked.where(F.isnull("reason")).drop(*_BOOKKEEPING)
 
 
-def invalid_lines(checked: DataFrame, layout: StructType = EVENTS) -> DataFrame:
-    """The invalid lines of whole files, less the one header that each file should have."""
-    invalid = checked.where(F.isnotnull("reason")).select(*QUARANTINE.names)
-    is_header = F.translate("line_text", '"', "") == ",".join(layout.names)
-    headers = invalid.where(is_header)
-    return invalid.where(~is_header).union(headers.exceptAll(headers.distinct()))
+def invalid_lines(checked: DataFrame) -> DataFrame:
+    """The invalid lines of :func:`check_files`, less the one header of each file."""
+    invalid = checked.where(F.isnotnull("reason"))
+    headers, others = (invalid.where(F.col("is_header") == side).select(*QUARANTINE.names) for side in (True, False))
+    return others.union(headers.exceptAll(headers.distinct()))
 
 
 def rejected_event_lines(archive: DataFrame) -> DataFrame:
@@ -86,29 +120,26 @@ def rejected_event_lines(archive: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line_text")
 
 
-def read_events_csv(
-    spark: SparkSession, folder: str, layout: StructType = EVENTS, null_values: Sequence[str] = ()
-) -> DataFrame:
-    """The valid events of the CSV files below ``folder``, without storing anything."""
-    return valid_events(check_lines(read_lines(spark.read, folder), layout, null_values), layout)
+def read_events_csv(spark: SparkSession, folder: str, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """The valid events of the CSV files below ``folder``, without storing them."""
+    return valid_events(check_files(read_lines(spark.read, folder), options))
 
 
-def ingest_event_csv(
-    spark: SparkSession, folder: str, output: str, layout: StructType = EVENTS, null_values: Sequence[str] = ()
-) -> DataFrame:
+def ingest_event_csv(spark: SparkSession, folder: str, output: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Load CSV files into a new typed table, set invalid lines aside and return the events as stored.
 
     The files are parsed once, into two partitions. ``<output>/lines/outcome=valid`` is the event table.
     The small other partition, less the headers, becomes ``<output>/quarantine``.
     """
-    checked = check_lines(read_lines(spark.read, folder), layout, null_values)
+    checked = check_files(read_lines(spark.read, folder), options)
     is_valid = F.col("outcome") == "valid"
     routed = checked.withColumn("outcome", F.when(F.isnull("reason"), "valid").otherwise("invalid"))
     routed = routed.withColumn("line_text", F.when(~is_valid, F.col("line_text")))
     routed.write.partitionBy("outcome").parquet(f"{output}/lines")
     stored = read_parquet(spark, routed.schema, f"{output}/lines")
-    invalid_lines(stored.where(~is_valid), layout).write.parquet(f"{output}/quarantine")
-    return stored.where(is_valid).select(*layout.names)
+    if unreadable := store(invalid_lines(stored.where(~is_valid)), f"{output}/quarantine").count():
+        log.warning("%d unreadable lines are in %s/quarantine", unreadable, output)
+    return stored.where(is_valid).drop(*_BOOKKEEPING)
 
 
 def restore_csv_files(archive: DataFrame, folder: str, lines_per_file: int = 200_000) -> None:
@@ -124,9 +155,49 @@ def restore_csv_files(archive: DataFrame, folder: str, lines_per_file: int = 200
     ordered.drop("line_no").write.partitionBy("export").text(folder, lineSep="\r\n")
 
 
-def _split_fields(line: Column, count: int) -> Column:
-    """The fields of a line, still quoted. Null for a line with quotes that is not ``count`` whole fields."""
-    is_whole = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}\z")
+def _column_names(header: str, file_name: str) -> dict[str, int]:
+    """The place of each column of a header. Names are taken in lower case, with ``_`` for other than word signs."""
+    written = [re.sub(r"\W+", "_", name.lower()).strip("_") for name in next(csv.reader([header]))]
+    names = {name or f"column_{place + 1}": place for place, name in enumerate(written)}
+    if missing := [name for name in NEEDED_COLUMNS if name not in names]:
+        raise ValueError(f"The header of {file_name} lacks {', '.join(missing)}.")
+    if len(names) < len(written) or names.keys() & _BOOKKEEPING:
+        raise ValueError(f"The header of {file_name} has a name twice, or one of {', '.join(_BOOKKEEPING)}.")
+    return names
+
+
+def _check(lines: DataFrame, options: CsvOptions, places: Column, width: Column) -> DataFrame:
+    """Check lines of ``width`` fields, of which ``places`` gives the one for each column, or null."""
+    layout = options.layout
+    place_of = {name: F.get(places, index) for index, name in enumerate(layout.names)}
+    # A generator makes Spark split each line once, instead of once for every filter on its fields.
+    fields = F.explode(F.array(_split_fields(F.col("line_text"))))
+    split = lines.where(F.col("line_text") != "").withColumn("_fields", fields)
+    texts = [_field_text(F.get("_fields", place), options.null_values).alias(name) for name, place in place_of.items()]
+    text = F.col("_text")
+    typed = [_typed(text[column.name], column.dataType, options.loose_times).alias(column.name) for column in layout]
+    parsed = split.withColumn("_text", F.struct(*texts)).select("*", F.inline(F.array(F.struct(*typed))))
+
+    def any_of(conditions) -> Column:
+        return reduce(or_, conditions, F.lit(False))
+
+    def unreadable(*kinds: DataType) -> Column:
+        names = [column.name for column in layout if column.dataType in kinds]
+        return any_of(text[name].isNotNull() & F.isnull(name) for name in names)
+
+    empty = any_of(place_of[name].isNotNull() & text[name].isNull() for name in _NEVER_EMPTY if name in place_of)
+    reason = (
+        F.when(~F.array_size("_fields").eqNullSafe(width), "fields")
+        .when(empty, "missing")
+        .when(unreadable(TIME), "time")
+        .when(unreadable(LONG, DOUBLE), "number")
+    )
+    return parsed.select(*lines.columns, *layout.names, reason.alias("reason"))
+
+
+def _split_fields(line: Column) -> Column:
+    """The fields of a line, still quoted. Null for a line with quotes that is not made of whole fields."""
+    is_whole = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(is_whole, quoted)
 
@@ -137,11 +208,11 @@ def _field_text(field: Column, null_values: Sequence[str]) -> Column:
     return F.when(field.isin(spellings), None).when(field.startswith('"'), inside).otherwise(field)
 
 
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed(text: Column, kind: DataType, loose_times: bool) -> Column:
     if kind == TEXT:
         return text
     if kind == TIME:
-        return parse_event_time(text)
+        return parse_event_time(text, loose_times)
     if kind not in _NUMBER_FORMS:
         raise ValueError(f"A CSV column cannot be of type {kind.simpleString()}.")
     return F.when(text.rlike(_NUMBER_FORMS[kind]), text.try_cast(kind))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartcast.operators.profiling import hourly_event_counts
 from cartcast.operators.skew import restrict, without_keys
 from cartcast.schemas import EVENTS, LONG, TEXT, TIME, schema
-from cartcast.sources.event_csv import QUARANTINE, check_lines, invalid_lines, valid_events
+from cartcast.sources.event_csv import QUARANTINE, check_files, invalid_lines, valid_events
 from cartcast.sources.stages import ensure_folder, finished_attempt, folder_numbers, numbered_folder, publish
 from cartcast.sources.tables import read_parquet
 from cartcast.streaming.base import StreamJob, UpsertJob
@@ -26,13 +26,12 @@ class IngestEvents(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         ensure_folder(stream.sparkSession, self.events_path)
-        return check_lines(stream).writeStream.foreachBatch(self.apply)
+        return stream.writeStream.foreachBatch(self.apply)
 
-    def apply(self, checked: DataFrame, batch_id: int) -> None:
-        spark = checked.sparkSession
-        checked.persist()
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        spark, checked = lines.sparkSession, check_files(lines).persist()
         try:
-            events = valid_events(checked)
+            events = valid_events(checked).select(*EVENTS.names)
             lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
             in_range = self.result(spark).where(F.col("event_id").between(lowest, highest))
             stored = restrict(in_range, events, "event_id")

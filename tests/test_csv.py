@@ -9,7 +9,7 @@ import pytest
 from cartcast.schemas import DOUBLE, EVENT_LINES, EVENTS, TEXT, schema
 from cartcast.sources import event_csv
 from cartcast.sources.dataset_csv import read_dataset_csv, write_dataset_csv
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, configured, frame, tuples
 
 HEADER = ",".join(EVENTS.names)
 GOOD = dict(zip(EVENTS.names, "1,2024-04-02 09:30:00 UTC,view,2,3,a.b,acme,4.5,6,s".split(",")))
@@ -51,7 +51,8 @@ REASONS = {
 
 
 def checked(spark, lines, **options):
-    return event_csv.check_lines(frame(spark, [(text,) for text in lines], "line_text string"), **options)
+    table = frame(spark, [(text,) for text in lines], "line_text string")
+    return event_csv.check_lines(table, event_csv.CsvOptions(**options))
 
 
 def test_a_line_gets_the_first_reason_that_applies(spark):
@@ -85,6 +86,41 @@ def test_ingest_skips_one_header_per_file_and_quarantines_the_rest(spark, tmp_pa
     assert_same_rows(quarantine.drop("file_name"), [("time", HEADER), ("fields", "cut"), ("fields", "cut")])
 
 
+def test_a_repeated_header_in_quotes_reaches_the_quarantine(spark, tmp_path):
+    quoted = ",".join(f'"{name}"' for name in EVENTS.names)
+    (tmp_path / "log.csv").write_text("\n".join([HEADER, quoted, line()]))
+    assert event_csv.ingest_event_csv(spark, f"{tmp_path}/log.csv", f"{tmp_path}/out").count() == 1
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("file_name"), [("time", quoted)])
+
+
+def test_each_file_is_read_by_its_own_header_in_all_its_splits(spark, tmp_path):
+    reduced = {"": "0", "Sales Channel": '"a,b"', **{name: GOOD[name] for name in event_csv.NEEDED_COLUMNS}}
+    for name, fields in {"usual": GOOD, "reversed": dict(reversed(GOOD.items())), "reduced": reduced}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(fields), *[",".join(fields.values()), HEADER] * 30]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        events = event_csv.read_events_csv(spark, str(tmp_path))
+        found = tuples(events.select("event_id", "product_id", "user_id", "price", "sales_channel"))
+    assert events.columns == [*EVENTS.names, "column_1", "sales_channel"]
+    assert_same_rows(found, [(1, 2, 6, 4.5, None)] * 60 + [(None, 2, 6, None, "a,b")] * 30)
+
+
+@pytest.mark.parametrize(
+    ("header", "fault"),
+    [(HEADER.replace("event_time", "when"), "lacks event_time."), (line(), "lacks"), (f"{HEADER},Brand", "twice")],
+)
+def test_a_faulty_header_fails_and_names_its_file(spark, tmp_path, header, fault):
+    (tmp_path / "faulty.csv").write_text("\n".join([header, HEADER, line()]))
+    with pytest.raises(ValueError, match=f"faulty.csv.*{fault}"):
+        event_csv.read_events_csv(spark, str(tmp_path))
+
+
+def test_further_spellings_of_times_are_optional(spark):
+    times = ["2024-04-02 09:30:00.25", "2024-04-02T11:30:00.250+02:00", "2024-04-02T09:30:00.250000Z", "2024-04-02"]
+    lines, instant = [line(event_time=time) for time in times], datetime(2024, 4, 2, 9, 30, 0, 250_000, UTC)
+    assert tuples(checked(spark, lines, loose_times=True).select("event_time")) == [(instant,)] * 3 + [(None,)]
+    assert tuples(checked(spark, lines).select("reason")) == [("time",)] * 4
+
+
 def test_cutting_exports_into_parts_loses_no_line(spark, odd, tmp_path):
     archive = frame(spark, odd["event_lines"], EVENT_LINES)
     event_csv.restore_csv_files(archive, f"{tmp_path}/in", lines_per_file=20)
