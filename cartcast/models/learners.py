@@ -1,10 +1,13 @@
 """Fitting the purchase classifier with MLlib's distributed gradient-boosted trees."""
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from types import MappingProxyType
 from typing import ClassVar, Protocol
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,17 +20,27 @@ from cartcast.runtime import materialize, scratch_folder
 from cartcast.schemas import FEATURES, LABEL, MODEL_NODES
 from cartcast.sources.tables import read_parquet
 
+log = logging.getLogger(__name__)
+
 Settings = Mapping[str, float]
 
+# max_bins is the number of ranges that each feature is divided into. A tree splits only between them.
 DEFAULT_SETTINGS: Settings = MappingProxyType(
-    {"learning_rate": 0.1, "num_iterations": 100, "max_depth": 12, "num_leaves": 60, "min_child_samples": 10}
+    {
+        "learning_rate": 0.1,
+        "num_iterations": 100,
+        "max_depth": 12,
+        "num_leaves": 60,
+        "min_child_samples": 10,
+        "max_bins": 255,
+    }
 )
 
 # MLlib takes only finite numbers. A null counts as minus infinity, so it goes left at each split.
 _INFINITY = 1e300
 
 # A fit runs a job for every level of every tree, so tasks that are too small cost more than they gain.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
+_ROWS_PER_TASK, _FEWEST_TASKS = 250_000, 2
 
 # MLlib stops at the first rise of the watched loss, which noise tends to bring on too soon.
 _GRACE_TREES = 10
@@ -53,22 +66,24 @@ class BoostedTrees:
     """
 
     watch_share: float = 0.0
-    max_bins: int = 32
     seed: int = DEFAULT_SEED
 
     supported: ClassVar[frozenset[str]] = frozenset({*DEFAULT_SETTINGS, "colsample_bytree", "subsample"})
 
     def fit(self, rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Transformer:
+        """Grow the trees, and log how many there are and how the settings had to be adjusted."""
         estimator = self.estimator(settings)
-        rows = rows.withColumn("watched", F.col("draw") < self.watch_share)
-        watched, total = rows.agg(F.count_if("watched"), F.count("*")).first()
-        if total == 0:
-            return EvenOdds()
-        if 0 < watched < total:
-            stopping = {estimator.validationIndicatorCol: "watched", estimator.validationTol: 0.0}
-            useful = estimator.fit(rows, stopping).getNumTrees + _GRACE_TREES
-            estimator.setMaxIter(min(useful, estimator.getMaxIter()))
-        return estimator.fit(rows)
+        if self.watch_share > 0:
+            estimator.setMaxIter(self._useful_trees(estimator, rows))
+        try:
+            model = estimator.fit(rows)
+        except IllegalArgumentException:
+            if not rows.isEmpty():
+                raise
+            model = EvenOdds()
+        notes = self.adjustments(settings)
+        log.log(logging.WARNING if notes else logging.INFO, "; ".join([f"Grew {model.getNumTrees} trees", *notes]))
+        return model
 
     def estimator(self, settings: Settings) -> GBTClassifier:
         settings = {**DEFAULT_SETTINGS, **settings}
@@ -79,7 +94,7 @@ class BoostedTrees:
             minInstancesPerNode=max(_whole(settings, "min_child_samples"), 1),
             featureSubsetStrategy=repr(float(settings.get("colsample_bytree", 1))),
             subsamplingRate=settings.get("subsample", 1.0),
-            maxBins=self.max_bins,
+            maxBins=_whole(settings, "max_bins"),
             seed=self.seed,
         )
 
@@ -97,6 +112,14 @@ class BoostedTrees:
             notes.append("colsample_bytree draws features for each node, not for each tree")
         return notes
 
+    def _useful_trees(self, estimator: GBTClassifier, rows: DataFrame) -> int:
+        rows = rows.withColumn("watched", F.col("draw") < self.watch_share)
+        watched, total = rows.agg(F.count_if("watched"), F.count("*")).first()
+        if watched in (0, total):
+            return estimator.getMaxIter()
+        stopping = {estimator.validationIndicatorCol: "watched", estimator.validationTol: 0.0}
+        return min(estimator.fit(rows, stopping).getNumTrees + _GRACE_TREES, estimator.getMaxIter())
+
 
 EARLY_STOPPING = BoostedTrees(watch_share=0.2)
 
@@ -104,6 +127,8 @@ EARLY_STOPPING = BoostedTrees(watch_share=0.2)
 class EvenOdds(Transformer):
     """The model of no training rows: it has no trees and gives every row a chance of one half."""
 
+    getNumTrees = 0
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("probability", array_to_vector(F.lit([0.5, 0.5])))
 
@@ -125,10 +150,10 @@ def training_rows(
 ) -> DataFrame:
     """Checkpoint keys, ``label``, ``features`` and a uniform ``draw`` once for any number of fits.
 
-    The rows are arranged by key, so seeded sampling within a fit does not depend on their input order.
+    MLlib samples within partitions. The rows are therefore arranged by their keys and their number alone, so that
+    a model depends neither on their order nor on the size of the cluster.
     """
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(count // _FEWEST_ROWS_PER_TASK, cores), count // _MOST_ROWS_PER_TASK + 1)
+    partitions = max(math.ceil(rows.count() / _ROWS_PER_TASK), _FEWEST_TASKS)
     arranged = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
     draw = uniform(keys, DEFAULT_SEED, "watch").alias("draw")
     return materialize(
