@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators import encoding, profiling, splitting
+from cartcast.operators import dataset, drift, encoding, profiling, splitting
 from cartcast.operators.ordering import head_rows
 from cartcast.plans import features
 from cartcast.queries.labelling import SESSION_PRODUCT_DATASET_SQL
 from cartcast.runtime import scratch_folder
-from cartcast.schemas import CATEGORICAL, PAIR_KEY, ROW_KEY
+from cartcast.schemas import CATEGORICAL, FEATURES, PAIR_KEY, ROW_KEY
 from cartcast.sources.saved_models import load_encoder, save_encoder
 from cartcast.sources.tables import read_table, table_path
 
@@ -127,3 +127,37 @@ FIRST_TRAINING_ROWS_SQL = "SELECT * FROM feature_rows WHERE split = 'train' ORDE
 def first_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the training set: its five lowest row numbers."""
     return head_rows(stored_split(spark, data_dir, splitting.TRAIN), ROW_KEY)
+
+
+def _drift_sql(feature: str) -> str:
+    nominal = feature in drift.NOMINAL
+    value, so_far = (feature, "") if nominal else (f"nullif({feature}::DOUBLE, 'NaN')", "_so_far")
+    unseen = "p = 0" if nominal else "NOT coalesce(x BETWEEN lowest AND highest, false)"
+    gap = f"abs(p{so_far} / nullif(p_all, 0) - c{so_far} / nullif(c_all, 0))"
+    return f"""
+SELECT '{feature}' AS feature, * FROM (
+    SELECT count(*) FILTER (is_past) AS past_rows, count(*) FILTER (NOT is_past) AS current_rows,
+           count(*) FILTER (is_past AND {value} IS NULL) AS past_nulls,
+           count(*) FILTER (NOT is_past AND {value} IS NULL) AS current_nulls
+    FROM sides), (
+    SELECT coalesce(sum(c) FILTER ({unseen}), 0)::BIGINT AS unseen_rows,
+           {f"sum({gap}) / 2" if nominal else f"max({gap})"} AS distance
+    FROM (
+        SELECT *, sum(p) OVER (ORDER BY x) AS p_so_far, sum(c) OVER (ORDER BY x) AS c_so_far,
+               sum(p) OVER () AS p_all, sum(c) OVER () AS c_all,
+               min(if(p > 0, x, NULL)) OVER () AS lowest, max(if(p > 0, x, NULL)) OVER () AS highest
+        FROM (SELECT {value} AS x, count(*) FILTER (is_past) AS p, count(*) FILTER (NOT is_past) AS c
+              FROM sides WHERE x IS NOT NULL GROUP BY x)))"""
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH sides AS MATERIALIZED (
+    SELECT *, true AS is_past FROM cart_rows
+    UNION ALL BY NAME SELECT *, false AS is_past FROM ({LABELLED_CARTS_SQL}))
+{" UNION ALL ".join(map(_drift_sql, FEATURES))}"""
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the current log's carts lies from the past dataset."""
+    current = dataset.session_product_dataset(read_table(spark, data_dir, "shop_events")).dropna(subset="product_id")
+    return drift.feature_drift(read_table(spark, data_dir, "cart_rows"), current)
