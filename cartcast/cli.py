@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 from cartcast.models.learners import EARLY_STOPPING, BoostedTrees
 from cartcast.models.search import SEARCH_SPACE, Choice, Search
 from cartcast.operators.sessions import long_session_event_mix
-from cartcast.operators.splitting import TEST
-from cartcast.plans import diagnostics, features, scoring, training, tuning, updates
+from cartcast.operators.splitting import TEST, TRAIN
+from cartcast.plans import diagnostics, features, scoring, studies, training, tuning, updates
 from cartcast.runtime import build_session
-from cartcast.schemas import DOUBLE, EVENTS, FEATURE_ROWS, PAIR_KEY, SCORE_LOG, schema
-from cartcast.sources.event_csv import ingest_event_csv, read_lines
+from cartcast.schemas import DOUBLE, EVENTS, FEATURE_ROWS, PAIR_KEY, SCORE_LOG, SEARCH_TRIALS, schema
+from cartcast.sources.event_csv import CsvOptions, ingest_event_csv, read_lines
 from cartcast.sources.saved_models import load_encoder, load_model, save_encoder
 from cartcast.sources.tables import read_parquet, store
 from cartcast.streaming.carts import CartLabels, LiveDataset
@@ -38,12 +38,12 @@ _PARQUET_STREAMS = {
 
 def ingest(spark: SparkSession, args: Args) -> DataFrame:
     """Load CSV exports into the event table OUTPUT/lines/outcome=valid, and bad lines into OUTPUT/quarantine."""
-    return ingest_event_csv(spark, args.exports, args.output, args.columns, args.null_value)
+    return ingest_event_csv(spark, args.exports, args.output, _csv_options(args))
 
 
 def dataset(spark: SparkSession, args: Args) -> DataFrame:
     """Ingest CSV exports and write their labelled dataset as CSV to OUTPUT/dataset."""
-    return features.csv_to_dataset(spark, args.exports, args.output, args.columns, args.null_value)
+    return features.csv_to_dataset(spark, args.exports, args.output, _csv_options(args))
 
 
 def explore(spark: SparkSession, args: Args) -> DataFrame:
@@ -53,12 +53,12 @@ def explore(spark: SparkSession, args: Args) -> DataFrame:
 
 def prepare(spark: SparkSession, args: Args) -> DataFrame:
     """Build the dataset and the training and test sets under WORK, reusing finished stages."""
-    return features.build_features(spark, args.log, args.work, args.columns)
+    return features.build_features(spark, _source(args), args.work, args.columns)
 
 
 def train(spark: SparkSession, args: Args) -> DataFrame:
     """Prepare the sets, cross-validate the classifier and report its holdout quality."""
-    return training.events_to_model_report(spark, args.log, args.work, dict(args.set), layout=args.columns)
+    return training.model_report(spark, _source(args), args.work, dict(args.set), layout=args.columns)
 
 
 def tune(spark: SparkSession, args: Args) -> DataFrame:
@@ -66,11 +66,27 @@ def tune(spark: SparkSession, args: Args) -> DataFrame:
     learner = EARLY_STOPPING if args.early_stopping else BoostedTrees()
     space = {**SEARCH_SPACE, **{name: Choice((value,)) for name, value in args.set}}
     search = Search(space, args.trials, args.opening_trials, learner=learner)
-    stage = features.feature_stage(spark, args.log, args.work, args.columns)
+    stage = features.feature_stage(spark, _source(args), args.work, args.columns)
     save_encoder(load_encoder(spark, stage), args.model)
     return tuning.tune_refit_save(prepare(spark, args), PAIR_KEY, args.model, search)
 
 
+def resume(spark: SparkSession, args: Args) -> DataFrame:
+    """Finish stopped searches: run the fits of TRIED that are missing or failed in FOLDS, and add them to it."""
+    train_set = prepare(spark, args).where(F.col("split") == TRAIN)
+    return tuning.resume_searches(read_parquet(spark, SEARCH_TRIALS, args.tried), args.folds, train_set, PAIR_KEY)
+
+
+def leakage(spark: SparkSession, args: Args) -> DataFrame:
+    """Measure how much of the classifier's quality comes from events after the cart."""
+    return studies.label_leak_report(read_parquet(spark, args.columns, args.log), dict(args.set))
+
+
+def backtest(spark: SparkSession, args: Args) -> DataFrame:
+    """Replay weekly retraining over the log, testing each model on the new carts of the following week."""
+    return studies.weekly_backtest(read_parquet(spark, args.columns, args.log), dict(args.set))
+
+
 def validate(spark: SparkSession, args: Args) -> DataFrame:
     """Write the diagnostic and explanation tables of a saved model on the test set."""
     test = prepare(spark, args).where(F.col("split") == TEST)
@@ -119,8 +135,16 @@ def query(spark: SparkSession, args: Args) -> DataFrame:
     return store(getattr(importlib.import_module(f"cartcast.queries.{module}"), name)(spark, args.data), args.output)
 
 
+def _csv_options(args: Args) -> CsvOptions:
+    return CsvOptions(args.columns, args.null_value, args.loose_times)
+
+
+def _source(args: Args) -> features.Source:
+    return features.DatasetCsv(args.log) if args.dataset_csv else args.log
+
+
 def _layout(text: str) -> StructType:
-    return schema(**{name: EVENTS[name].dataType if name in EVENTS.names else DOUBLE for name in text.split(",")})
+    return schema(*EVENTS, **{name: DOUBLE for name in text.lower().split(",") if name not in EVENTS.names})
 
 
 def _setting(text: str) -> tuple[str, float]:
@@ -139,10 +163,14 @@ _ARGUMENTS = {
     "work": {"help": "folder for the stored stages"},
     "folder": {"help": "folder that the job keeps up to date"},
     "model": {"help": "folder of the saved model"},
+    "tried": {"help": "Parquet table of the trials' settings"},
+    "folds": {"help": "folder of the Parquet fold log"},
     "output": {"help": "folder to create"},
     "job": {"choices": ["ingest", "score", *_PARQUET_STREAMS]},
     "name": {"help": "module and query, like evaluation.roc_auc"},
-    "--columns": {"type": _layout, "default": EVENTS, "help": "the log's header; unknown columns are numeric features"},
+    "--columns": {"type": _layout, "default": EVENTS, "help": "further numeric columns that become features"},
+    "--dataset-csv": {"action": "store_true", "help": "LOG is a stored dataset CSV instead of an event log"},
+    "--loose-times": {"action": "store_true", "help": "also take ISO times, fractions of a second and no zone (UTC)"},
     "--null-value": {"action": "append", "default": [], "help": "a further spelling of null, like NA"},
     "--set": {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE", "help": "fix a setting"},
     "--trials": {"type": int, "default": Search.trials, "help": "settings to try"},
@@ -154,14 +182,17 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Args], DataFrame], str] = {
-    ingest: "exports output --columns --null-value",
-    dataset: "exports output --columns --null-value",
+    ingest: "exports output --columns --null-value --loose-times",
+    dataset: "exports output --columns --null-value --loose-times",
     explore: "log",
-    prepare: "log work --columns",
-    train: "log work --columns --set",
-    tune: "log work model --columns --set --trials --opening-trials --early-stopping",
-    validate: "log work model output --columns --explain",
-    sweep: "log work model output --columns",
+    prepare: "log work --columns --dataset-csv",
+    train: "log work --columns --dataset-csv --set",
+    tune: "log work model --columns --dataset-csv --set --trials --opening-trials --early-stopping",
+    resume: "log work tried folds --columns --dataset-csv",
+    leakage: "log --columns --set",
+    backtest: "log --columns --set",
+    validate: "log work model output --columns --dataset-csv --explain",
+    sweep: "log work model output --columns --dataset-csv",
     score: "log model output --columns",
     update: "delivery log folder",
     stream: "job inbox folder --saved-model --every",

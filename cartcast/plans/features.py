@@ -1,7 +1,7 @@
 """From the event log to a stored dataset, and on to stored training and test sets."""
 
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +12,7 @@ from cartcast.operators.ordering import head_rows
 from cartcast.operators.splitting import TRAIN, train_test_split
 from cartcast.schemas import DATASET, EVENTS, FEATURE_MATRIX, LABEL, PAIR_KEY, with_extras
 from cartcast.sources.dataset_csv import read_dataset_csv, write_dataset_csv
-from cartcast.sources.event_csv import ingest_event_csv
+from cartcast.sources.event_csv import CsvOptions, ingest_event_csv
 from cartcast.sources.saved_models import save_encoder
 from cartcast.sources.stages import ensure_stage, load_or_build
 from cartcast.sources.tables import read_parquet, read_splits, write_splits
@@ -20,17 +20,26 @@ from cartcast.sources.tables import read_parquet, read_splits, write_splits
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class DatasetCsv:
+    """A dataset that was stored as CSV, from which training can start without the event log."""
+
+    path: str
+
+
+# The path of a Parquet event log, or a stored dataset.
+Source = str | DatasetCsv
+
+
 def export_dataset(events: DataFrame, folder: str) -> DataFrame:
     """Write the labelled dataset of a log as CSV, and return it as it reads back."""
     write_dataset_csv(session_product_dataset(events), folder)
     return read_dataset_csv(events.sparkSession, folder, with_extras(DATASET, events.schema))
 
 
-def csv_to_dataset(
-    spark: SparkSession, source: str, output: str, layout: StructType = EVENTS, null_values: Sequence[str] = ()
-) -> DataFrame:
+def csv_to_dataset(spark: SparkSession, source: str, output: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """From a folder of CSV exports to the typed ``lines``, ``quarantine`` and CSV ``dataset`` under ``output``."""
-    return export_dataset(ingest_event_csv(spark, source, output, layout, null_values), f"{output}/dataset")
+    return export_dataset(ingest_event_csv(spark, source, output, options), f"{output}/dataset")
 
 
 def store_feature_matrix(dataset: DataFrame, folder: str) -> DataFrame:
@@ -47,22 +56,25 @@ def store_feature_matrix(dataset: DataFrame, folder: str) -> DataFrame:
     return read_splits(spark, f"{folder}/sets", schema=matrix.schema)
 
 
-def dataset_stage(spark: SparkSession, event_log: str, work: str, layout: StructType = EVENTS) -> DataFrame:
-    """The dataset stored under ``work``. The log is opened only if that stage is not finished."""
+def dataset_stage(spark: SparkSession, source: Source, work: str, layout: StructType = EVENTS) -> DataFrame:
+    """The dataset stored under ``work``. The source is opened only if that stage is not finished."""
+    columns = with_extras(DATASET, layout)
 
     def build() -> DataFrame:
-        return session_product_dataset(read_parquet(spark, layout, event_log))
+        if isinstance(source, DatasetCsv):
+            return read_dataset_csv(spark, source.path, columns)
+        return session_product_dataset(read_parquet(spark, layout, source))
 
-    return load_or_build(spark, f"{work}/dataset", with_extras(DATASET, layout), build)
+    return load_or_build(spark, f"{work}/dataset", columns, build)
 
 
-def feature_stage(spark: SparkSession, event_log: str, work: str, layout: StructType = EVENTS) -> str:
-    """The folder under ``work`` with the encoder and sets of the log's labelled rows."""
-    labelled = dataset_stage(spark, event_log, work, layout).dropna(subset=LABEL)
+def feature_stage(spark: SparkSession, source: Source, work: str, layout: StructType = EVENTS) -> str:
+    """The folder under ``work`` with the encoder and sets of the source's labelled rows."""
+    labelled = dataset_stage(spark, source, work, layout).dropna(subset=LABEL)
     return ensure_stage(spark, f"{work}/features", lambda attempt: store_feature_matrix(labelled, attempt))
 
 
-def build_features(spark: SparkSession, event_log: str, work: str, layout: StructType = EVENTS) -> DataFrame:
-    """The training and test sets of a log. A second run picks up where the first stopped."""
-    folder = feature_stage(spark, event_log, work, layout)
+def build_features(spark: SparkSession, source: Source, work: str, layout: StructType = EVENTS) -> DataFrame:
+    """The training and test sets of a source. A second run picks up where the first stopped."""
+    folder = feature_stage(spark, source, work, layout)
     return read_splits(spark, f"{folder}/sets", schema=with_extras(FEATURE_MATRIX, layout))

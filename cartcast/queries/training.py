@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.models import validation
 from cartcast.models.learners import BoostedTrees, node_table, training_rows
 from cartcast.operators.splitting import TRAIN
-from cartcast.plans import training
+from cartcast.plans import studies, training
+from cartcast.plans.features import DatasetCsv
 from cartcast.plans.scoring import score_event_log
 from cartcast.queries.features import stored_split
 from cartcast.runtime import scratch_folder
 from cartcast.schemas import ROW_KEY
+from cartcast.sources.dataset_csv import write_dataset_csv
 from cartcast.sources.tables import read_table, table_path
 
 
@@ -25,7 +27,25 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_to_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way from the event log to one row on the classifier's quality."""
-    return training.events_to_model_report(spark, table_path(data_dir, "shop_events"), scratch_folder(spark, "work"))
+    report = training.model_report(spark, table_path(data_dir, "shop_events"), scratch_folder(spark, "work"))
+    return report.drop(*training.CODE_COUNTS)
+
+
+def train_from_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on the quality of a classifier that is trained from the past dataset's CSV files alone."""
+    dataset = DatasetCsv(scratch_folder(spark, "dataset"))
+    write_dataset_csv(read_table(spark, data_dir, "cart_rows"), dataset.path)
+    return training.model_report(spark, dataset, scratch_folder(spark, "work"))
+
+
+def label_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's quality with whole-session features, and with those that were known at cart time."""
+    return studies.label_leak_report(read_table(spark, data_dir, "shop_events"))
+
+
+def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week, the quality on its new carts of a classifier that knows only what came before."""
+    return studies.weekly_backtest(read_table(spark, data_dir, "shop_events"))
 
 
 def fit_and_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

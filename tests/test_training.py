@@ -1,8 +1,12 @@
 """Fitting, cross-validation and search, on rows with a planted rule and a few short trees."""
 
 import logging
+import multiprocessing
+import os
+from concurrent.futures import ProcessPoolExecutor
 from dataclasses import dataclass, field
 from statistics import mean
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -10,17 +14,20 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.metrics import recall
 from cartcast.models import search, validation
-from cartcast.models.ensemble import leaves
+from cartcast.models.ensemble import ROOT, TreeEnsemble, leaves
 from cartcast.models.learners import DEFAULT_SETTINGS, EARLY_STOPPING, BoostedTrees, node_table, training_rows
 from cartcast.models.scoring import score_rows
 from cartcast.operators.evaluation import quality_report
-from cartcast.plans import scoring, training, tuning
+from cartcast.plans import features, scoring, training, tuning
 from cartcast.queries import training as training_queries
-from cartcast.queries.features import LABELLED_CARTS_SQL
+from cartcast.queries import tuning as tuning_queries
+from cartcast.queries.features import LABELLED_CARTS_SQL, stored_split
+from cartcast.runtime import build_session
 from cartcast.schemas import FEATURE_ROWS, FEATURES, ROW_KEY, SEARCH_TRIALS, TRIAL_FOLDS
+from cartcast.sources.dataset_csv import write_dataset_csv
 from cartcast.sources.saved_models import load_model
 from cartcast.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, file_stamps, frame, run_sql, tuples
 
 QUICK = {"num_iterations": 3, "max_depth": 3}
 ROWS, TRAIN_ROWS = 2_002, 1_501
@@ -151,6 +158,36 @@ def test_the_best_trial_is_refitted_with_exactly_its_values(spark, planted, tmp_
     assert [trial[:-3] for trial in again] == [trial[:-3] for trial in trials]
 
 
+@pytest.fixture
+def short_trees():
+    """Make the ready-made searches draw a few stumps, and note each fit."""
+    fits, fit = [], BoostedTrees.fit
+
+    def noted(learner, rows, settings):
+        model = fit(learner, rows, settings)
+        fits.append((learner, dict(settings), model.getNumTrees))
+        return model
+
+    small = {"num_iterations": search.Stepped(1, 3, 1), "num_leaves": search.Choice((2,))}
+    with patch.dict(search.SEARCH_SPACE, small), patch.object(BoostedTrees, "fit", noted):
+        yield fits
+    assert all(learner.watch_share == 0 and trees == settings["num_iterations"] for learner, settings, trees in fits)
+
+
+def test_the_ready_made_search_grows_and_saves_every_drawn_tree(spark, shop_dir, short_trees, tmp_path):
+    with patch.object(tuning_queries, "scratch_folder", return_value=str(tmp_path)):
+        best = tuning_queries.tune_refit_save(spark, shop_dir).where("is_best").first()
+    assert len(short_trees) == 20 * 4 + 1 and short_trees[-1][1].items() <= best.asDict().items()
+    assert len(load_model(spark, str(tmp_path)).trees) == best.num_iterations
+
+
+def test_the_ready_made_adaptive_search_fits_each_row_as_it_is_listed(spark, shop_dir, short_trees):
+    trials = tuning_queries.adaptive_search(spark, shop_dir).collect()
+    assert [trial.is_adaptive for trial in trials] == [False] * 20 + [True] * 4
+    for trial in trials:
+        assert sum(settings.items() <= trial.asDict().items() for _, settings, _ in short_trees) == 4
+
+
 def test_adaptive_trials_follow_the_opening_ones_on_the_same_folds(planted):
     learner, space = RecordingTree(), {"max_depth": search.Choice((1, 2, 3)), "subsample": search.Uniform(0.5, 1)}
     trials = search.tune(planted, ROW_KEY, search.Search(space, trials=4, opening_trials=1, learner=learner, folds=2))
@@ -170,6 +207,9 @@ def test_proposals_gather_where_losses_were_low(spark):
     proposed = search.propose_trials(spark.range(30, 36).toDF("trial"), history, space).collect()
     assert len({trial.x for trial in proposed}) == 6
     assert mean(map(loss, proposed)) < mean(map(loss, opening)) / 5
+    reverse = [{**trial, "loss": -trial["loss"]} for trial in history]
+    misled = search.propose_trials(spark.range(30, 36).toDF("trial"), reverse, space).collect()
+    assert mean(map(loss, misled)) > mean(map(loss, opening))
 
 
 def test_refit_takes_the_best_complete_trial_and_reports_what_it_adjusts(spark, planted, tmp_path, caplog):
@@ -185,9 +225,49 @@ def test_refit_takes_the_best_complete_trial_and_reports_what_it_adjusts(spark,
     assert tuning.refit_best_trial(trials, folds.where("fold < 3"), planted, ROW_KEY, str(tmp_path)).collect() == []
 
 
+def test_a_stopped_search_is_finished_without_repeating_a_fit(spark, planted, tmp_path):
+    trials = frame(spark, [(n, 7, n, 0.3, n, 6, 10, 1.0, 1.0, 0, 0.1, 2.0) for n in (2, 3)], SEARCH_TRIALS)
+    logged = [(2, 0, None, 0.5), (2, 0, None, 0.5), (2, 1, 0.9, None), (2, 2, 0.9, 0.4), (9, 0, 1.0, 1.0)]
+    log, train, fit = f"{tmp_path}/log", planted.where("split = 'train'"), BoostedTrees.fit
+    frame(spark, [*logged, *((3, fold, 0.9, 0.6) for fold in range(3))], TRIAL_FOLDS).write.parquet(log)
+
+    def stop_at_short_fits(learner, rows, settings):
+        if settings["num_iterations"] == 2:
+            raise InterruptedError
+        return fit(learner, rows, settings)
+
+    with patch.object(BoostedTrees, "fit", stop_at_short_fits), pytest.raises(InterruptedError):
+        tuning.resume_searches(trials, log, train, ROW_KEY)
+    with patch.object(BoostedTrees, "fit", autospec=True, side_effect=fit) as fits:
+        finished = sorted(tuning.resume_searches(trials, log, train, ROW_KEY).collect())
+        written = file_stamps(tmp_path)
+        assert_same_rows(tuning.resume_searches(trials, log, train, ROW_KEY), finished)
+    assert fits.call_count == 2 and file_stamps(tmp_path) == written
+    assert [row.origin[0] for row in finished] == list("lflmlllm")
+    assert tuple(finished[0]) == (2, 0, 7, "logged", None, None, None, None, 0.5)
+    for row in (row for row in finished if row.origin != "logged"):
+        assert (row.num_trees, row.train_rows + row.test_rows, row.test_f1 > 0.85) == (row.trial_id, TRAIN_ROWS, True)
+
+
+def test_training_starts_from_a_dataset_csv_in_any_column_order(spark, shop_dir, tmp_path):
+    carts = read_table(spark, shop_dir, "cart_rows")
+    write_dataset_csv(carts.select(*sorted(carts.columns)), f"{tmp_path}/csv")
+    report = training.model_report(spark, features.DatasetCsv(f"{tmp_path}/csv"), f"{tmp_path}/work", QUICK).first()
+    codes = ", ".join(f"count(DISTINCT coalesce({name}, 'unknown'))" for name in training.CODE_COUNTS.values())
+    assert [report[:5]] == tuples(run_sql(shop_dir, f"SELECT count(*), sum(purchased), {codes} FROM cart_rows"))
+    assert report.precision > 0.5
+
+
+def test_a_refreshed_model_scores_a_log_with_its_old_encoder(spark, odd_dir, tmp_path):
+    scoring.refresh_model(stored_split(spark, odd_dir, "train"), odd_dir, f"{tmp_path}/model")
+    scores = scoring.score_event_log(read_table(spark, odd_dir, "shop_events"), f"{tmp_path}/model", f"{tmp_path}/out")
+    assert scores.where("score BETWEEN 0 AND 1").count() == run_sql(odd_dir, LABELLED_CARTS_SQL).num_rows
+    assert_same_rows(*(read_table(spark, folder, "model_codes") for folder in (f"{tmp_path}/model", odd_dir)))
+
+
 def test_from_the_log_to_a_report(spark, shop_dir, tmp_path):
     event_log = table_path(shop_dir, "shop_events")
-    [report] = training.events_to_model_report(spark, event_log, str(tmp_path), QUICK).collect()
+    [report] = training.model_report(spark, event_log, str(tmp_path), QUICK).collect()
     labels = run_sql(shop_dir, LABELLED_CARTS_SQL)["purchased"].to_pylist()
     assert (report.dataset_rows, report.purchased_rows) == (len(labels), sum(labels))
     assert (report.train_rows, report.precision > 0.5) == (len(labels) * 3 // 4, True)
@@ -203,3 +283,34 @@ def test_a_past_model_scores_carts_it_has_no_codes_for(spark, shop_dir, odd_dir,
 def test_the_full_size_classifier_is_accurate_on_held_out_rows(spark, shop_dir):
     report = quality(training_queries.fit_and_score_holdout(spark, shop_dir))
     assert report.auc > 0.7 and min(report.precision, report.f1) > 0.5
+
+
+def test_the_classifier_is_more_accurate_on_ten_times_the_rows(spark):
+    report = quality(training_queries.fit_and_score_holdout(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")))
+    assert min(report.precision, report.f1) > 0.62
+
+
+def test_the_default_model_keeps_its_limits_and_its_covers_add_up(spark, shop_dir):
+    model = TreeEnsemble.from_rows(training_queries.fit_classifier(spark, shop_dir).collect(), FEATURES)
+    assert len(model.trees) == 100
+    assert {tree[ROOT].cover for tree in model.trees.values()} == {stored_split(spark, shop_dir, "train").count()}
+    for tree in model.trees.values():
+        assert len(leaves(tree)) <= 60 and min(node.cover for node in tree.values()) >= 10
+        assert all(node.cover == sum(tree[leaf].cover for leaf in leaves(tree, number)) for number, node in tree.items())
+
+
+def sampled_trees(spark) -> list[tuple]:
+    train = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "feature_rows")
+    assert train.count() > 20_000
+    fitted = BoostedTrees().fit(training_rows(train, ROW_KEY), {**QUICK, "subsample": 0.7, "colsample_bytree": 0.8})
+    return tuples(node_table(spark, fitted))
+
+
+def sampled_trees_on_one_core() -> list[tuple]:
+    return sampled_trees(build_session("one core", {"spark.master": "local[1]", "spark.log.level": "ERROR"}))
+
+
+def test_a_model_does_not_depend_on_the_number_of_cores(spark):
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        alone = pool.submit(sampled_trees_on_one_core)
+        assert_same_rows(sampled_trees(spark), alone.result(), tolerance=0)
