@@ -56,8 +56,8 @@ class CyclicBoosting:
 
         def histograms(cells: np.ndarray, shape: tuple[int, ...]) -> list[np.ndarray]:
             chances = logistic(margins)
-            sums = (np.bincount(cells, values, np.prod(shape)) for values in (labels - chances, chances * (1 - chances)))
-            return [total.reshape(shape) for total in sums]
+            residuals, weights = labels - chances, chances * (1 - chances)
+            return [np.bincount(cells, values, np.prod(shape)).reshape(shape) for values in (residuals, weights)]
 
         def boost(terms: Sequence[Term]) -> None:
             layouts = {term: cells_of(term) for term in terms}

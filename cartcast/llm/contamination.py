@@ -63,6 +63,16 @@ class SizePartition:
     bounds: np.ndarray
     items: np.ndarray
 
+    @classmethod
+    def of(cls, window: int, multipliers: np.ndarray, shingles: pd.DataFrame) -> Self:
+        """The partition of the given ``hash`` values, which are in the order of their ``item``."""
+        item, hashes = shingles["item"].to_numpy(np.int32), shingles["hash"].to_numpy()
+        heads, _ = runs(item)
+        minima = np.concatenate([np.minimum.reduceat(hashes * factor, heads) for factor in multipliers])
+        distinct, counts = np.unique(minima, return_counts=True)
+        items = np.tile(item[heads], len(multipliers))[np.argsort(minima)]
+        return cls(window, len(multipliers), pd.Index(distinct), bounds_of(counts), items)
+
 
 @dataclass(frozen=True)
 class ItemIndex:
@@ -78,20 +88,12 @@ class ItemIndex:
         words = Words.folded(items["text"])
         first, item = words.grams(rule.shingle_words)
         shingles = pd.DataFrame({"item": item, "hash": words.hashes(rule.shingle_words)[first]}).drop_duplicates()
-        item, hashes = shingles["item"].to_numpy(), shingles["hash"].to_numpy()
-        starts, sizes = runs(item)
+        sizes = shingles.groupby("item").transform("size").astype(np.int64)
         windows = np.maximum(2 ** np.ceil(np.log2(sizes)).astype(np.int64), _SMALLEST_WINDOW)
-        needs = {int(size): rule.hash_functions(sizes[windows == size].min(), size) for size in np.unique(windows)}
-        draws = np.random.default_rng(DEFAULT_SEED).integers(2**64, size=max(needs.values(), default=0), dtype=np.uint64)
-        multipliers, partitions = draws | 1, []
-        for window, functions in needs.items():
-            chosen = windows == window
-            own, heads = hashes[np.repeat(chosen, sizes)], bounds_of(sizes[chosen])[:-1]
-            minima = np.concatenate([np.minimum.reduceat(own * factor, heads) for factor in multipliers[:functions]])
-            order = np.argsort(minima)
-            distinct, counts = runs(minima[order])
-            members = np.tile(item[starts[chosen]].astype(np.int32), functions)[order]
-            partitions.append(SizePartition(window, functions, pd.Index(minima[order][distinct]), bounds_of(counts), members))
+        needs = {window: rule.hash_functions(size, window) for window, size in sizes.groupby(windows).min().items()}
+        random = np.random.default_rng(DEFAULT_SEED)
+        multipliers = random.integers(2**64, size=max(needs.values(), default=0), dtype=np.uint64) | 1
+        partitions = [SizePartition.of(size, multipliers[: needs[size]], shingles[windows == size]) for size in needs]
         return cls(items, rule, multipliers, partitions)
 
     def search(self, docs: pa.RecordBatch) -> Columns:
@@ -123,7 +125,8 @@ class ItemIndex:
             minima = np.array([np.minimum.reduceat(values, heads) for values in minima])
             entry = partition.minima.get_indexer(minima[: partition.functions].ravel())
             hits = np.flatnonzero(entry >= 0)
-            starts, sizes = partition.bounds[entry[hits]], np.diff(partition.bounds)[entry[hits]]
+            starts = partition.bounds[entry[hits]]
+            sizes = partition.bounds[entry[hits] + 1] - starts
             texts = np.repeat(text[hits % max(len(text), 1)], sizes)
             found.append(np.unique(texts * len(self.items) + partition.items[ranges(starts, sizes)]))
             counts, width = windows, partition.window

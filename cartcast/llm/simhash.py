@@ -164,7 +164,8 @@ def lanes_within(
         lanes = lanes & ~carry
         if (plane + 2) % _PLANES_BETWEEN_CHECKS == 0:
             kept = np.flatnonzero(lanes)
-            alive, blocks, queries, lanes, *counters = (part[kept] for part in (alive, blocks, queries, lanes, *counters))
+            alive, blocks, queries, lanes = alive[kept], blocks[kept], queries[kept], lanes[kept]
+            counters = [counter[kept] for counter in counters]
     result[alive] = lanes
     return result
 

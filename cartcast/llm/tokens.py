@@ -122,7 +122,7 @@ class TextSplitter:
             case [
                 {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ]:
+            ] if not regex.compile(pattern).groups:
                 pass
             case _:
                 raise ValueError("Only byte-level pre-tokenizers that keep the matches of a pattern are supported.")

@@ -63,7 +63,8 @@ class ToxicityModel:
         vectors = tf_idf(**count_terms(texts, self.vocabulary), idf=self.idf)
         positions, cosines = self.index.nearest(vectors, self.voters)
         votes, shown = self.votes(positions, cosines), (positions != NO_NEIGHBOUR) & (np.arange(self.voters) < evidence)
-        examples = [self.example_ids[positions[shown]], self.example_labels[positions[shown]], cosines[shown].clip(0, 1)]
+        nearest = positions[shown]
+        examples = [self.example_ids[nearest], self.example_labels[nearest], cosines[shown].clip(0, 1)]
         listed = vectors.terms < len(self.vocabulary)
         words = pa.array(self.vocabulary, pa.string()).take(vectors.terms[listed])
         return {

@@ -120,7 +120,7 @@ def read_archives(
 
 
 def restore_payloads(records: DataFrame) -> DataFrame:
-    """Give every revisit the ``payload`` of the response that it refers to, or null if that is not among the records."""
+    """Give every revisit the ``payload`` of the response that it refers to, or null if that is not there."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(F.col("record_type") == "response").dropDuplicates(["record_id"])
     responses = responses.select(F.col("record_id").alias("refers_to_record"), "payload")

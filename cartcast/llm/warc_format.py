@@ -35,8 +35,9 @@ class ArchiveError(ValueError):
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that are not ``None``."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
-    return "\r\n".join([_VERSIONS[-1], *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    head = "\r\n".join([_VERSIONS[-1], *lines, f"Content-Length: {len(block)}"])
+    return head.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:

@@ -35,7 +35,7 @@ def test_the_search_finds_every_contained_item(spark, block_bytes):
     texts = [ITEMS[3][1], f"{prose(0, 30_000)} {ITEMS[3][1]}", *(planted(random, item) for _, item in ITEMS * 30)]
     rows, needles = with_odd_rows(texts), [(item_id, shingles(item)) for item_id, item in ITEMS[1:]]
     haystacks = {doc_id: shingles(text) for doc_id, text in named(rows)}
-    shares = [(doc, item, len(needle & hay) / len(needle)) for doc, hay in haystacks.items() for item, needle in needles]
+    shares = [(doc, item, len(own & hay) / len(own)) for doc, hay in haystacks.items() for item, own in needles]
     expected = [match for match in shares if match[2] >= 0.8]
     assert len(expected) > 150 and sum(0.5 < share < 0.8 for *_, share in shares) > 20
     items = frame(spark, [*ITEMS, ITEMS[3], (1, None), (2, "")], "item_id long, text string")
@@ -48,6 +48,16 @@ def test_unrelated_documents_are_not_even_candidates():
     assert len(index.candidates(Words.folded(pa.array([prose(-seed / 7, 500, "klmnop") for seed in range(50)])))) == 0
 
 
+def test_a_benchmark_of_very_short_items_matches_nothing(spark):
+    items = frame(spark, ITEMS[:1], "item_id long, text string")
+    assert contained_items(documents(spark, [(1, ITEMS[0][1])]), items).collect() == []
+
+
+def test_a_batch_without_shingles_has_no_match():
+    index = ItemIndex.of(pa.table(list(zip(*ITEMS)), ["item_id", "text"]), Containment())
+    assert len(index.search(pa.record_batch([[1, 2], ["", "two words"]], ["doc_id", "text"]))["doc_id"]) == 0
+
+
 def test_the_report_has_every_row_and_counts_items_without_an_id(spark):
     one, other = prose(1, 20), prose(2, 20)
     items = frame(spark, [(7, one), (5, one), (None, other)], "item_id long, text string")

@@ -36,7 +36,8 @@ def test_an_index_splits_only_overfull_buckets_as_it_grows(spark, tmp_path):
     index = first.extended(documents(spark, new), f"{tmp_path}/new", bucket_keys=16)
     assert index.directory.global_depth > first.directory.global_depth
 
-    slots, entries = tuples(index.directory.buckets()), tuples(index.entries.select("key", "bucket", "_metadata.file_path"))
+    slots = tuples(index.directory.buckets())
+    entries = tuples(index.entries.select("key", "bucket", "_metadata.file_path"))
     depths, loads = {bucket: depth for _, depth, bucket in slots}, Counter(bucket for _, bucket, _ in entries)
     assert sorted(slot for slot, *_ in slots) == list(range(2**index.directory.global_depth))
     assert len(entries) == 280 and max(loads.values()) <= 16 and len(set(depths.values())) > 1

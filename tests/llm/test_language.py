@@ -27,7 +27,8 @@ def greedy_phrases(text: bytes, sample: bytes) -> int:
 def test_phrases_are_the_longest_matches(rows):
     random = Random(rows)
     samples = [b"a", b"abab", bytes(random.choices(b"aabc", k=500))]
-    texts = [bytes(random.choices(b"aaabbcx", k=random.choice([0, 1, 9, 80, random.randrange(999)]))) for _ in range(rows)]
+    lengths = [random.choice([0, 1, 9, 80, random.randrange(999)]) for _ in range(rows)]
+    texts = [bytes(random.choices(b"aaabbcx", k=length)) for length in lengths]
     data, bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of([len(text) for text in texts])
     found = language.count_phrases(data, bounds, [language.SuffixAutomaton.of(sample) for sample in samples])
     assert found.tolist() == [[greedy_phrases(text, sample) for text in texts] for sample in samples]

@@ -42,7 +42,8 @@ def test_the_excess_of_small_sources_is_shared_out_again(mixed):
 
 
 def test_sources_without_weight_get_nothing_and_limits_hold_even_below_the_total(spark):
-    sizes = frame(spark, [(1, "a", 10), (2, "b", 90), (3, "c", 5), (4, "d", 0)], "doc_id long, source string, size long")
+    rows = [(1, "a", 10), (2, "b", 90), (3, "c", 5), (4, "d", 0)]
+    sizes = frame(spark, rows, "doc_id long, source string, size long")
     weights = frame(spark, [("a", 1.0), ("c", None), ("d", 1.0), ("absent", 5.0)], "source string, weight double")
     targets = mixing.source_targets(sizes, weights, 1, 2.5).select("source", "target")
     assert_same_rows(targets, [("a", 25.0), ("b", 0.0), ("c", 0.0), ("d", 0.0)])

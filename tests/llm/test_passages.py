@@ -53,7 +53,7 @@ def test_occurrences_cover_each_recurring_window_and_name_its_first_document(spa
     rows = [(doc_id, " ".join(random.choices("aaabbc", k=random.randrange(40)))) for doc_id in range(150)]
     rows += [(doc_id, f"{prose(doc_id, 9)} {prose(0, 7)} {prose(-doc_id - 999, 9)}") for doc_id in range(150, 250)]
     found = tuples(locate_passages(documents(spark, rows), size, shard_bytes))
-    covered = [(doc_id, place, first) for doc_id, start, stop, first in found for place in range(start, stop - size + 1)]
+    covered = [(doc, place, first) for doc, start, stop, first in found for place in range(start, stop - size + 1)]
     recurring = [places for places in windows_of(rows, size) if min(places)[0] < max(places)[0]]
     assert_same_rows(covered, [(*place, min(places)[0]) for places in recurring for place in places])
 

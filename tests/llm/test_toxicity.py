@@ -54,13 +54,15 @@ def test_insults_are_found_in_unlabelled_texts_with_exact_evidence(spark):
     scored = toxicity.score_toxicity(docs, model).collect()
     assert sorted(model.vocabulary) == sorted(INSULTS) and len(model.example_ids) == 240
     assert [row.doc_id for row in scored] == [doc_id for doc_id, _ in rows]
-    assert [row.score >= 0.5 for row in scored[240:]] == [*(n % 4 == 0 for n in range(240, 301)), *[False] * 8, True, True]
+    assert [row.score >= 0.5 for row in scored[240:301]] == [n % 4 == 0 for n in range(240, 301)]
+    assert [row.score >= 0.5 for row in scored[301:]] == [False] * 8 + [True] * 2
     assert scored[300].terms == ["zarf"] and scored[301].neighbours == scored[302].neighbours == []
 
     def vector(text: str) -> np.ndarray:
         counts = Counter(word == "grobnik" for word in text.split())
         having = {True: 25 + 2, False: len(rows) - 3}
-        weights = [(1 + math.log(counts[term])) * (1 + math.log((1 + len(rows)) / (1 + n))) for term, n in having.items()]
+        idf = {term: 1 + math.log((1 + len(rows)) / (1 + count)) for term, count in having.items()}
+        weights = [(1 + math.log(counts[term])) * idf[term] for term in idf]
         return weights / np.linalg.norm(weights)
 
     nearest = sorted((vector(texts[240]) @ vector(text) for text in texts[:240:12]), reverse=True)[:3]

@@ -16,7 +16,8 @@ RECORD = record_bytes(FIELDS, b"hello")
 
 
 def contents(archive: bytes, max_bytes: int = 1 << 20) -> list:
-    return [str(item) if isinstance(item, ArchiveError) else item for _, item in read_frames(io.BytesIO(archive), max_bytes)]
+    frames = read_frames(io.BytesIO(archive), max_bytes)
+    return [str(item) if isinstance(item, ArchiveError) else item for _, item in frames]
 
 
 def test_pages_come_back_with_revisits_of_large_equal_payloads(spark, tmp_path, either_plan):
