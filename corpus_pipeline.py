@@ -64,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
     work_folder, docs = work_folder or scratch_folder(spark, "corpus"), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         folder = f"{work_folder}/{name}"
-        path = finished_attempt(spark, folder) or publish(spark, folder, partial(write_table, stage(spark, docs, sf_dir)))
+        if not (path := finished_attempt(spark, folder)):
+            path = publish(spark, folder, partial(write_table, stage(spark, docs, sf_dir)))
         docs = spark.read.parquet(path)
     return docs
 
