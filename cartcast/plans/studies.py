@@ -59,7 +59,8 @@ def label_leak_report(
 
         def study(name: str) -> dict:
             train, test = (versions[name].where(F.col("split") == side) for side in (TRAIN, TEST))
-            return {"feature_set": name, **_fit_and_test(train, test, select_features(dataset), settings, learner, scratch)}
+            quality = _fit_and_test(train, test, select_features(dataset), settings, learner, scratch)
+            return {**quality, "feature_set": name}
 
         conditions = [F.lit(True), sets[LABEL] == 1, sets.known != later, sets.split == TRAIN, sets.split == TEST]
         counts = dict(zip(_CART_COUNTS, sets.agg(*map(F.count_if, conditions)).first()))

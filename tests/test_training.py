@@ -296,7 +296,8 @@ def test_the_default_model_keeps_its_limits_and_its_covers_add_up(spark, shop_di
     assert {tree[ROOT].cover for tree in model.trees.values()} == {stored_split(spark, shop_dir, "train").count()}
     for tree in model.trees.values():
         assert len(leaves(tree)) <= 60 and min(node.cover for node in tree.values()) >= 10
-        assert all(node.cover == sum(tree[leaf].cover for leaf in leaves(tree, number)) for number, node in tree.items())
+        for number, node in tree.items():
+            assert node.cover == sum(tree[leaf].cover for leaf in leaves(tree, number))
 
 
 def sampled_trees(spark) -> list[tuple]:
