@@ -141,7 +141,7 @@ def _merge_far_values(rows: DataFrame, hot: HotKeys, shares: Iterable[float]) ->
     # A band of the whole group lies within the lowest start and the highest end of its shards' bands.
     widest = [(F.max if index % 2 else F.min)(F.col("quantiles")[index]) for index in range(len(places))]
     sketches = (
-        shard_quantiles(rows.where(hot.is_hot), ["_group"], "_ranked", places)
+        shard_quantiles(hot.hot_rows(rows), ["_group"], "_ranked", places)
         .groupBy("_group")
         .agg(F.array(*widest).alias("_edges"), F.sum("n").alias("n"))
     )

@@ -47,19 +47,24 @@ class HotKeys:
 
     @cached_property
     def is_hot(self) -> Column:
-        return _key_hash(self.columns).isin(*self.salts)
+        return F.coalesce(self._scan_filter, F.lit(False))
 
     @cached_property
     def portions(self) -> Column:
         salts = F.map_from_arrays(*(F.lit(np.array(side)) for side in zip(*self.salts.items())))
         return F.when(self.is_hot, salts[_key_hash(self.columns)]).otherwise(1)
 
-    def hot_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of hot keys. The filters on plain values let a scan skip what has none of them."""
+    @cached_property
+    def _scan_filter(self) -> Column:
+        """True for a hot key, else false or null. Its tests on plain values let a scan skip what has none of them."""
+        wanted = _key_hash(self.columns).isin(*self.salts)
         for name, values in self.values.items():
             listed = F.col(name).isin(*(values - {None}))
-            rows = rows.where(listed | F.isnull(name) if None in values else listed)
-        return rows.where(self.is_hot)
+            wanted &= listed | F.isnull(name) if None in values else listed
+        return wanted
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._scan_filter)
 
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step, rereads: bool = False) -> DataFrame:
         """Send the rows of hot keys through ``crowded`` and all others through ``ordinary``.

@@ -49,6 +49,14 @@ def test_salts_follow_the_size_of_the_key_and_of_the_cluster(spark, skewed):
         assert salts() == pytest.approx(2_000 / 3, rel=0.1)
 
 
+def test_no_row_is_lost_when_another_key_has_the_hash_of_a_hot_one(spark):
+    rows = frame(spark, [(5, None)] * 20 + [(None, 5)] * 3, "one long, other long")
+    with configured(spark, {skew.HOT_KEY_ROWS: "8"}):
+        hot = skew.hot_keys(rows, rows.columns)
+    assert hot
+    assert_same_rows(hot.route(rows, lambda part: part, lambda part: part), rows)
+
+
 def test_hot_keys_of_other_columns_are_refused(skewed):
     with pytest.raises(ValueError, match="not for"):
         skew.salted_join(skewed, skewed, ["key"], hot=skew.HotKeys(("id",)))
