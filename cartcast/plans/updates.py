@@ -88,12 +88,12 @@ def _take_in_new_files(spark: SparkSession, event_log: str, table: KeyedTable) -
     publish(spark, lists(version), lambda attempt: write_note(spark, f"{attempt}/files", "\n".join(files)))
 
     events = read_parquet(spark, EVENTS, *map(unquote, files - taken))
-    changed = materialize(event_facts(events))
-    if version:
-        changed = materialize(merge_facts(facts.read(spark, version, changed), changed))
-    facts.upsert(changed, version)
-    if version:
-        apply_facts(changed, table, intents, version)
-    else:
-        intents.upsert(first_intent_times(changed), version)
+    added = materialize(event_facts(events))
+    if version == 0:
+        facts.upsert(added, version)
+        intents.upsert(first_intent_times(added), version)
         table.upsert(session_product_dataset(events).withColumn("row_state", F.lit("unchanged")), version)
+    else:
+        changed = materialize(merge_facts(facts.read(spark, version, around=added), added))
+        facts.upsert(changed, version)
+        apply_facts(changed, table, intents, version)

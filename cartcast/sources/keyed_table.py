@@ -54,7 +54,7 @@ class KeyedTable:
 
         def add_layers(rows: DataFrame, folder: str) -> None:
             own = {"_version": F.lit(version).cast(LONG), "part": self._part(len(parts))}
-            dealt = rows.select(*self.columns.names).withColumns(own).hint("rebalance", "part")
+            dealt = _gathered(rows.select(*self.columns.names).withColumns(own), "part")
             dealt.write.partitionBy("part").parquet(folder)
             for number in folder_numbers(spark, folder, "part", "="):
                 parts[number].append(f"{folder.removeprefix(self.path)}/part={number}")
@@ -95,3 +95,9 @@ class KeyedTable:
         changes = read_parquet(spark, versioned, *later)
         newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*versioned.names), "_version").alias("_row"))
         return without_keys(rows, changes, self.keys).union(newest.select("_row.*"))
+
+
+def _gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value together. Adaptive execution, which streams lack, also splits a large one."""
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", column) if adaptive else rows.repartition(column)

@@ -71,6 +71,12 @@ def test_a_batch_of_one_session_opens_one_part_of_each_table(spark, odd, inbox,
     assert 0 < len(opened) == len(stored) / 8
 
 
+def test_a_batch_writes_one_file_per_part(spark, odd, inbox, tmp_path):
+    pq.write_table(arrow_table(odd["shop_events"], EVENTS), inbox / "events.parquet")
+    SessionTable(str(tmp_path)).catch_up(spark.readStream.schema(EVENTS).parquet(str(inbox)))
+    assert {len(list(part.glob("*.parquet"))) for part in tmp_path.glob("table/*/*/part=*")} == {1}
+
+
 @pytest.mark.parametrize(
     ("kind", "sql"),
     [(LiveDataset, streams.STREAM_DATASET_SQL), (LongSessionMix, streams.STREAM_LONG_SESSION_MIX_SQL)],
