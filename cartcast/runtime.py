@@ -81,7 +81,7 @@ def run_concurrently(
 
     The actions stay in the caller's job group, and a failure cancels those not yet started.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS, "8"))) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS, "16"))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
