@@ -24,7 +24,7 @@ def expected_rows(rows):
 
 
 @pytest.mark.parametrize("key_bits", [62, 2], ids=["distinct keys", "colliding keys"])
-def test_the_longest_then_first_of_equal_texts_stays(spark, key_bits):
+def test_the_longest_then_first_of_equal_texts_stays(spark, either_plan, key_bits):
     rows = with_odd_rows([*TEXTS, *["very common"] * 40])
     assert_same_rows(exact_duplicates(documents(spark, rows), key_bits=key_bits), expected_rows(rows))
 

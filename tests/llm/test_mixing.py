@@ -8,7 +8,7 @@ import pytest
 
 from cartcast.llm import mixing
 from tests.llm.corpus import documents, named, prose, with_odd_rows, words_of
-from tests.support import assert_same_rows, configured, frame, tuples
+from tests.support import SPREAD_OUT, assert_same_rows, configured, frame, tuples
 
 BLOCK = 16
 SOURCES = ["web", "web", "web", "books", "Zines", None]
@@ -74,7 +74,7 @@ def test_every_prefix_of_the_stream_has_the_weights_and_documents_are_shuffled(m
 
 def test_a_rerun_agrees_under_any_partitioning(spark, mixed):
     sizes, targets, pieces = mixed
-    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with configured(spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": "3"}):
         again = tuples(mixing.mix(sizes.repartition(5), targets, BLOCK))
     assert_same_rows(again, [piece[:-1] for piece in pieces])
 

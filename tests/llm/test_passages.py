@@ -6,7 +6,7 @@ import pytest
 
 from cartcast.llm.passages import locate_passages, remove_repeated_passages
 from tests.llm.corpus import documents, named, prose, with_odd_rows, words_of
-from tests.support import assert_same_rows, tuples
+from tests.support import SPREAD_OUT, assert_same_rows, configured, tuples
 
 
 def windows_of(rows, size):
@@ -47,12 +47,13 @@ def test_words_go_exactly_where_an_earlier_document_has_their_window(spark):
     assert_same_rows(remove_repeated_passages(documents(spark, rows), keep_layout=False).drop("removed"), expected)
 
 
-@pytest.mark.parametrize("shard_bytes", [100, 1 << 20], ids=["crowded homes", "one shard"])
-def test_occurrences_cover_each_recurring_window_and_name_its_first_document(spark, shard_bytes):
+@pytest.mark.parametrize(("shard_bytes", "settings"), [(100, SPREAD_OUT), (1 << 20, {})], ids=["crowded", "one shard"])
+def test_occurrences_cover_each_recurring_window_and_name_its_first_document(spark, shard_bytes, settings):
     random, size = Random(7), 6
     rows = [(doc_id, " ".join(random.choices("aaabbc", k=random.randrange(40)))) for doc_id in range(150)]
     rows += [(doc_id, f"{prose(doc_id, 9)} {prose(0, 7)} {prose(-doc_id - 999, 9)}") for doc_id in range(150, 250)]
-    found = tuples(locate_passages(documents(spark, rows), size, shard_bytes))
+    with configured(spark, settings):
+        found = tuples(locate_passages(documents(spark, rows), size, shard_bytes))
     covered = [(doc, place, first) for doc, start, stop, first in found for place in range(start, stop - size + 1)]
     recurring = [places for places in windows_of(rows, size) if min(places)[0] < max(places)[0]]
     assert_same_rows(covered, [(*place, min(places)[0]) for places in recurring for place in places])

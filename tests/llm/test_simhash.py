@@ -12,7 +12,7 @@ from cartcast.llm import simhash
 from cartcast.llm.components import smallest_reachable
 from cartcast.sources.scratch import Scratch
 from tests.llm.corpus import documents, named, prose, with_odd_rows, words_of
-from tests.support import assert_same_rows, frame
+from tests.support import SPREAD_OUT, assert_same_rows, configured, frame
 
 
 def signed(number: int) -> int:
@@ -35,7 +35,7 @@ def groups(prints: list[tuple[int, int]]) -> list[tuple]:
     return [(doc_id, signed(value), smallest[doc_id]) for doc_id, value in prints]
 
 
-def test_documents_get_their_fingerprint_and_component(spark):
+def test_documents_get_their_fingerprint_and_component(spark, either_plan):
     text = prose(1, 2_000)
     rows = with_odd_rows([text, text.upper(), f"{text} more", "Two É", "two É", "two é", "a b c d", prose(2, 30_000)])
     expected = groups([(doc_id, fingerprint(text)) for doc_id, text in named(rows)])
@@ -68,6 +68,6 @@ def test_sliced_counters_agree_with_counting_bits(radius):
 def test_a_long_path_and_a_large_star_become_components(spark):
     path = Random(3).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 400)), (700, 700)]
-    with Scratch(spark, "test") as scratch:
+    with configured(spark, SPREAD_OUT), Scratch(spark, "test") as scratch:
         roots = smallest_reachable(frame(spark, links, "one long, other long"), scratch)
         assert_same_rows(roots, [*((n, 0) for n in range(1, 60)), *((n, 100) for n in [*range(101, 400), 500])])
