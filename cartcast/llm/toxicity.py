@@ -26,6 +26,8 @@ from cartcast.sources.scratch import Scratch
 
 # The likelihood-ratio statistic that a word unrelated to the label exceeds once in 10,000 times.
 _SIGNIFICANT = 15.1
+# With many examples even everyday words are significant, so a word must also be this many times as frequent.
+_LEAST_RATIO = 3
 _FEWEST_TERMS = 16
 # Added to every distance, so that an identical example does not silence all the others.
 _DISTANCE_OFFSET = 0.1
@@ -146,7 +148,7 @@ def isotonic_curve(votes: Sequence[float], toxic: Sequence[int], rows: Sequence[
 
 
 def _telling_words(docs: DataFrame, sample: DataFrame, max_terms: int) -> list[str]:
-    """The words that toxic examples have significantly more often than clean ones (Dunning, 1993), best first."""
+    """The words that toxic examples have far more often than clean ones, most significant first (Dunning, 1993)."""
     toxic_rows, clean_rows = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
     examples = named_texts(docs).join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
     counts = map_texts(examples, _count_documents, schema(word=TEXT, toxic=LONG, clean=LONG), 4 << 20)
@@ -158,8 +160,8 @@ def _telling_words(docs: DataFrame, sample: DataFrame, max_terms: int) -> list[s
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = log_likelihood(toxic, clean) + log_likelihood(toxic_rows - toxic, clean_rows - clean)
     statistic = 2 * (apart - log_likelihood(F.lit(toxic_rows), F.lit(clean_rows)))
-    leaning = counts.where(toxic * clean_rows > clean * toxic_rows).select("word", statistic.alias("statistic"))
-    best = leaning.orderBy(F.desc("statistic"), "word").take(max_terms)
+    leaning = counts.where(toxic * clean_rows > _LEAST_RATIO * clean * toxic_rows)
+    best = leaning.select("word", statistic.alias("statistic")).orderBy(F.desc("statistic"), "word").take(max_terms)
     return [row.word.rstrip() for rank, row in enumerate(best) if rank < _FEWEST_TERMS or row.statistic > _SIGNIFICANT]
 
 

@@ -69,6 +69,12 @@ def test_insults_are_found_in_unlabelled_texts_with_exact_evidence(spark):
     assert [(found.label, found.cosine) for found in scored[240].neighbours] == [(1, pytest.approx(x)) for x in nearest]
 
 
+def test_an_everyday_word_stays_out_of_the_vocabulary_however_significant(spark):
+    rows = [(n, "you zarf" if n < 100 else "you there" if n % 2 else "me there") for n in range(400)]
+    labels = frame(spark, [(n, int(n < 100)) for n in range(400)], "doc_id long, toxic int")
+    assert toxicity.fit_toxicity(documents(spark, rows), labels).vocabulary == ["zarf"]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "text")])
     model = toxicity.fit_toxicity(docs, frame(spark, [], "doc_id long, toxic int"))
