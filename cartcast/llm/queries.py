@@ -85,8 +85,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, with the words and the labelled examples behind it."""
     docs = read_corpus(spark, data_dir)
-    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, TOXICITY_HOLDOUT))
-    return _classified(toxicity.score_toxicity(docs, model), TOXICITY_HOLDOUT, "terms", "neighbours")
+    model, counted = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, TOXICITY_HOLDOUT))
+    return _classified(toxicity.score_toxicity(counted, model), TOXICITY_HOLDOUT, "terms", "neighbours")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

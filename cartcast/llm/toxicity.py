@@ -14,15 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType
 
 from cartcast.llm.block_max import NO_NEIGHBOUR, BlockMaxIndex, SparseVectors
-from cartcast.llm.documents import Columns, list_array, map_texts, named_texts, text_column
+from cartcast.llm.documents import Columns, list_array, map_texts, named_texts, record_batch, text_column
 from cartcast.llm.ragged import owners
 from cartcast.llm.samples import sample_labels
 from cartcast.llm.words import Words
 from cartcast.schemas import DOUBLE, LONG, TEXT, schema
-from cartcast.sources.scratch import Scratch
+from cartcast.sources.scratch import Scratch, stored
 
 # The likelihood-ratio statistic that a word unrelated to the label exceeds once in 10,000 times.
 _SIGNIFICANT = 15.1
@@ -34,7 +35,7 @@ _DISTANCE_OFFSET = 0.1
 
 _COUNTS = schema(terms=ArrayType(IntegerType()), counts=ArrayType(IntegerType()))
 _NEIGHBOUR = schema(doc_id=LONG, label=IntegerType(), cosine=DOUBLE)
-_VERDICT = schema(score=DOUBLE, vote=DOUBLE, neighbours=ArrayType(_NEIGHBOUR), terms=ArrayType(TEXT))
+_SCORES = schema(score=DOUBLE, vote=DOUBLE, neighbours=ArrayType(_NEIGHBOUR), terms=ArrayType(TEXT))
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,8 @@ class ToxicityModel:
         others = self.example_ids[positions] != doc_ids.to_numpy()[:, None]
         return pa.array(self.votes(positions, cosines * (others & (others.cumsum(axis=1) <= self.voters))))
 
-    def judge(self, texts: pa.Array, evidence: int) -> Columns:
-        vectors = tf_idf(**count_terms(texts, self.vocabulary), idf=self.idf)
+    def scores(self, terms: pa.Array, counts: pa.Array, evidence: int) -> Columns:
+        vectors = tf_idf(terms, counts, self.idf)
         positions, cosines = self.index.nearest(vectors, self.voters)
         votes, shown = self.votes(positions, cosines), (positions != NO_NEIGHBOUR) & (np.arange(self.voters) < evidence)
         nearest = positions[shown]
@@ -73,7 +74,7 @@ class ToxicityModel:
             "score": np.interp(votes, *self.curve),
             "vote": votes,
             "neighbours": list_array(pa.StructArray.from_arrays(examples, _NEIGHBOUR.names), shown.sum(axis=1)),
-            "terms": list_array(words, np.bincount(owners(vectors.sizes)[listed], minlength=len(texts))),
+            "terms": list_array(words, np.bincount(owners(vectors.sizes)[listed], minlength=len(vectors))),
         }
 
 
@@ -84,18 +85,17 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_terms: int = 1_024,
     voters: int = 15,
-) -> ToxicityModel:
+) -> tuple[ToxicityModel, DataFrame]:
     """Index at most ``max_examples`` documents whose ``label`` is 0 or 1, over at most ``max_terms`` words.
 
     These two bound the model. Document frequencies are counted over all ``docs``, and scores are calibrated on
     the votes that the examples get from each other. A repeated row is one example. Without examples, every
-    text scores 0.
+    text scores 0. Also returns the stored :func:`term_counts` of ``docs``, so that they need not be read again.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = scratch.store(sample_labels(docs, labels, label, max_examples))
         vocabulary = _telling_words(docs, sample, max_terms)
-        counted = text_column(partial(count_terms, vocabulary=vocabulary), _COUNTS).alias("counted")
-        corpus = scratch.store(docs.select(F.col("doc_id").cast(LONG), counted).select("doc_id", "counted.*"))
+        corpus = stored(term_counts(docs, vocabulary), "term-counts")
         idf = _inverse_frequencies(corpus, len(vocabulary) + 1)
         examples = scratch.store(corpus.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]))
         table = examples.withColumn("ticket", F.xxhash64("doc_id")).toArrow().combine_chunks()
@@ -105,28 +105,29 @@ def fit_toxicity(
         order = np.lexsort((table["ticket"].to_numpy(), rest))
         index = BlockMaxIndex.of(vectors.take(order), len(idf))
         ids, toxic = (table[name].to_numpy()[order] for name in ("doc_id", "label"))
-        return _calibrated(ToxicityModel(vocabulary, idf, index, ids, toxic, voters), examples)
+        return _calibrated(ToxicityModel(vocabulary, idf, index, ids, toxic, voters), examples), corpus
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
-    """Per row: ``doc_id``, ``score``, the chance of label 1, the raw ``vote``, and as evidence the nearest
-    ``neighbours`` and the ``terms`` of the vocabulary that the text has.
+def term_counts(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Per row: ``doc_id``, its ``terms``, ascending, and their ``counts``. The last term is all other words."""
+    counted = text_column(partial(_count_terms, vocabulary=vocabulary), _COUNTS)
+    return docs.select(F.col("doc_id").cast(LONG), counted.alias("counted")).select("doc_id", "counted.*")
+
+
+def score_toxicity(counted: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
+    """Per row of :func:`term_counts`: ``doc_id``, ``score``, the chance of label 1, the raw ``vote``, and as
+    evidence the nearest ``neighbours`` and the ``terms`` of the vocabulary that the text has.
 
     Equally near examples are ranked in a fixed order. A text without words, null included, has no neighbours and
     scores like one whose neighbours are all clean.
     """
-    verdict = text_column(partial(model.judge, evidence=evidence), _VERDICT)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    fields = to_arrow_schema(_SCORES)
 
+    def scores(terms: pa.Array, counts: pa.Array) -> pa.Array:
+        return record_batch(model.scores(terms, counts, evidence), fields).to_struct_array()
 
-def count_terms(texts: pa.Array, vocabulary: Sequence[str]) -> Columns:
-    """Each text's ``terms``, ascending, and their ``counts``. The term after the vocabulary is all other words."""
-    words, width = Words.folded(texts), len(vocabulary) + 1
-    known = pa.array([f"{word} " for word in vocabulary], pa.large_string())
-    terms = pc.index_in(words.strings(), known).fill_null(len(vocabulary)).to_numpy()
-    cells, counts = np.unique(owners(words.counts) * width + terms, return_counts=True)
-    sizes = np.bincount(cells // width, minlength=len(texts))
-    return {"terms": list_array(np.int32(cells % width), sizes), "counts": list_array(np.int32(counts), sizes)}
+    scored = counted.select("doc_id", F.arrow_udf(scores, _SCORES)("terms", "counts").alias("scored"))
+    return scored.select("doc_id", "scored.*")
 
 
 def tf_idf(terms: pa.Array, counts: pa.Array, idf: np.ndarray) -> SparseVectors:
@@ -165,6 +166,15 @@ def _telling_words(docs: DataFrame, sample: DataFrame, max_terms: int) -> list[s
     return [row.word.rstrip() for rank, row in enumerate(best) if rank < _FEWEST_TERMS or row.statistic > _SIGNIFICANT]
 
 
+def _count_terms(texts: pa.Array, vocabulary: Sequence[str]) -> Columns:
+    words, width = Words.folded(texts), len(vocabulary) + 1
+    known = pa.array([f"{word} " for word in vocabulary], pa.large_string())
+    terms = pc.index_in(words.strings(), known).fill_null(len(vocabulary)).to_numpy()
+    cells, counts = np.unique(owners(words.counts) * width + terms, return_counts=True)
+    sizes = np.bincount(cells // width, minlength=len(texts))
+    return {"terms": list_array(np.int32(cells % width), sizes), "counts": list_array(np.int32(counts), sizes)}
+
+
 def _count_documents(examples: pa.RecordBatch) -> Columns:
     """For each word of a batch, the number of toxic and of clean texts that have it."""
     words = Words.folded(examples["text"])

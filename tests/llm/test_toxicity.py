@@ -50,8 +50,8 @@ def test_insults_are_found_in_unlabelled_texts_with_exact_evidence(spark):
     rows = with_odd_rows([*texts, f"{prose(0, 30_000)} Zarf, ZARF!"])
     labels = [*((doc_id, int(doc_id % 4 == 3)) for doc_id, _ in rows[:240]), (250, None), (None, 1), (999, 1), (0, 0)]
     docs = documents(spark, rows)
-    model = toxicity.fit_toxicity(docs, frame(spark, labels, "doc_id long, toxic int"), max_terms=3)
-    scored = toxicity.score_toxicity(docs, model).collect()
+    model, _ = toxicity.fit_toxicity(docs, frame(spark, labels, "doc_id long, toxic int"), max_terms=3)
+    scored = toxicity.score_toxicity(toxicity.term_counts(docs, model.vocabulary), model).collect()
     assert sorted(model.vocabulary) == sorted(INSULTS) and len(model.example_ids) == 240
     assert [row.doc_id for row in scored] == [doc_id for doc_id, _ in rows]
     assert [row.score >= 0.5 for row in scored[240:301]] == [n % 4 == 0 for n in range(240, 301)]
@@ -72,10 +72,10 @@ def test_insults_are_found_in_unlabelled_texts_with_exact_evidence(spark):
 def test_an_everyday_word_stays_out_of_the_vocabulary_however_significant(spark):
     rows = [(n, "you zarf" if n < 100 else "you there" if n % 2 else "me there") for n in range(400)]
     labels = frame(spark, [(n, int(n < 100)) for n in range(400)], "doc_id long, toxic int")
-    assert toxicity.fit_toxicity(documents(spark, rows), labels).vocabulary == ["zarf"]
+    assert toxicity.fit_toxicity(documents(spark, rows), labels)[0].vocabulary == ["zarf"]
 
 
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "text")])
-    model = toxicity.fit_toxicity(docs, frame(spark, [], "doc_id long, toxic int"))
-    assert tuple(toxicity.score_toxicity(docs, model).first()) == (1, 0.0, 0.0, [], [])
+    model, counted = toxicity.fit_toxicity(docs, frame(spark, [], "doc_id long, toxic int"))
+    assert tuple(toxicity.score_toxicity(counted, model).first()) == (1, 0.0, 0.0, [], [])
