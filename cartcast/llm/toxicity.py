@@ -5,7 +5,7 @@ therefore the words that the labels tie to toxicity, and one more term that stan
 A term weighs ``(1 + ln count) * (1 + ln((1 + documents) / (1 + documents with it)))``, over the whole corpus.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -34,6 +34,7 @@ _FEWEST_TERMS = 16
 _DISTANCE_OFFSET = 0.1
 
 _COUNTS = schema(terms=ArrayType(IntegerType()), counts=ArrayType(IntegerType()))
+_TALLY = schema(term=IntegerType(), rows=LONG)
 _NEIGHBOUR = schema(doc_id=LONG, label=IntegerType(), cosine=DOUBLE)
 _SCORES = schema(score=DOUBLE, vote=DOUBLE, neighbours=ArrayType(_NEIGHBOUR), terms=ArrayType(TEXT))
 
@@ -83,7 +84,7 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 1_024,
+    max_terms: int = 4_096,
     voters: int = 15,
 ) -> tuple[ToxicityModel, DataFrame]:
     """Index at most ``max_examples`` documents whose ``label`` is 0 or 1, over at most ``max_terms`` words.
@@ -94,7 +95,9 @@ def fit_toxicity(
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = scratch.store(sample_labels(docs, labels, label, max_examples))
-        vocabulary = _telling_words(docs, sample, max_terms)
+        # Copies count once, or all the words of a much-copied toxic text would look telling.
+        texts = named_texts(docs).join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("label").alias("label"))
+        vocabulary = _telling_words(scratch.store(texts), max_terms)
         corpus = stored(term_counts(docs, vocabulary), "term-counts")
         idf = _inverse_frequencies(corpus, len(vocabulary) + 1)
         examples = scratch.store(corpus.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]))
@@ -148,10 +151,9 @@ def isotonic_curve(votes: Sequence[float], toxic: Sequence[int], rows: Sequence[
     return total_votes / sizes, np.maximum.accumulate((hits + 0.5) / (sizes + 1))
 
 
-def _telling_words(docs: DataFrame, sample: DataFrame, max_terms: int) -> list[str]:
+def _telling_words(examples: DataFrame, max_terms: int) -> list[str]:
     """The words that toxic examples have far more often than clean ones, most significant first (Dunning, 1993)."""
-    toxic_rows, clean_rows = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
-    examples = named_texts(docs).join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
+    toxic_rows, clean_rows = examples.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
     counts = map_texts(examples, _count_documents, schema(word=TEXT, toxic=LONG, clean=LONG), 4 << 20)
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
@@ -186,8 +188,12 @@ def _count_documents(examples: pa.RecordBatch) -> Columns:
 
 
 def _inverse_frequencies(corpus: DataFrame, term_count: int) -> np.ndarray:
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch["terms"].flatten().value_counts().flatten(), _TALLY.names)
+
     frequencies = np.zeros(term_count)
-    for term, documents in corpus.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
+    for term, documents in corpus.select("terms").mapInArrow(tallies, _TALLY).groupBy("term").sum("rows").collect():
         frequencies[term] = documents
     return 1 + np.log((1 + corpus.count()) / (1 + frequencies))
 

@@ -70,11 +70,17 @@ def test_insults_are_found_in_unlabelled_texts_with_exact_evidence(spark):
 
 
 def test_an_everyday_word_stays_out_of_the_vocabulary_however_significant(spark):
-    rows = [(n, "you zarf" if n < 100 else "you there" if n % 2 else "me there") for n in range(400)]
-    labels = frame(spark, [(n, int(n < 100)) for n in range(400)], "doc_id long, toxic int")
+    rows = [(n, f"you zarf {n % 99}" if n < 99 else f"{n % 99} {n} {'you' * (n % 2)}") for n in range(400)]
+    labels = frame(spark, [(n, int(n < 99)) for n in range(400)], "doc_id long, toxic int")
     assert toxicity.fit_toxicity(documents(spark, rows), labels)[0].vocabulary == ["zarf"]
 
 
+def test_a_much_copied_toxic_text_does_not_fill_the_vocabulary(spark):
+    rows = [(n, prose(0, 50) if n < 100 else f"{prose(n, 20)} {'zarf' * (n < 110)}") for n in range(300)]
+    labels = frame(spark, [(n, int(n < 110)) for n in range(300)], "doc_id long, toxic int")
+    assert toxicity.fit_toxicity(documents(spark, rows), labels, max_terms=1)[0].vocabulary == ["zarf"]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "text")])
     model, counted = toxicity.fit_toxicity(docs, frame(spark, [], "doc_id long, toxic int"))
