@@ -18,6 +18,7 @@ class IngestEvents(StreamJob):
 
     The table itself is the record of what has been seen, so no state grows beside it, and a batch that
     is replayed finds its own events there. Only stored rows with one of the batch's ids are compared.
+    Each file is read by its own header, but only the standard columns are kept.
     """
 
     def __init__(self, folder: str):
