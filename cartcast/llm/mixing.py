@@ -18,6 +18,7 @@ from cartcast.functions.draws import DEFAULT_SEED
 from cartcast.llm.documents import Columns, map_texts, named_texts, text_column
 from cartcast.llm.ragged import owners
 from cartcast.llm.words import count_words, words_with_layout
+from cartcast.operators.ordering import row_positions, running_totals
 from cartcast.operators.skew import group_key, lookup
 from cartcast.runtime import shuffle_partitions
 from cartcast.schemas import LONG, TEXT, schema
@@ -47,9 +48,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the weights are dealt to the sources again and again, by code point, null last."""
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in weights])[number % len(weights)]
-    return sizes.select("source").distinct().withColumn("weight", weight)
+    sources = sizes.select("source").distinct().withColumn("unnamed", F.isnull("source"))
+    weight = F.lit([float(weight) for weight in weights])[F.col("number") % len(weights)]
+    return row_positions(sources, [], ["unnamed", "source"], "number").select("source", weight.alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
@@ -60,18 +61,9 @@ def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float, max
     """
     sources = sizes.groupBy("source").agg(F.count("*").alias("source_docs"), F.sum("size").alias("source_size"))
     given = weights.groupBy("source").agg(F.max("weight").alias("weight"))
-    sources = with_source(sources, given).withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    # Sources reach their limit in this order. Whichever is taken to be the first that does not, the words per
-    # unit of weight that follow are at most the true level, and equal to it for the right one.
-    weight, limit = F.col("weight"), F.col("source_size") * float(max_epochs)
-    in_order = Window.orderBy(F.asc_nulls_last(F.try_divide(limit, weight)), "source")
-    filled = F.sum(limit).over(in_order) - limit
-    open_weight = F.sum(weight).over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    everything = Window.partitionBy()
-    budget = F.sum("source_size").over(everything) * float(total_share)
-    levels = sources.withColumn("level", F.try_divide(budget - filled, open_weight))
-    target = F.least(limit, weight * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-    return stored(levels.withColumn("target", target).drop("level"), "source-targets")
+    sources = stored(with_source(sources, given).withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
+    level = _words_per_weight(sources, float(total_share), float(max_epochs))
+    return sources.withColumn("target", F.least(F.col("source_size") * float(max_epochs), F.col("weight") * level))
 
 
 def mix(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -82,10 +74,9 @@ def mix(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, se
     document before it has used all. The result depends on the seed, but not on the order of the rows.
     """
     quota = F.floor("target")
-    blocks = _whole_parts(quota, block_words)
-    first_cell = F.sum(blocks).over(Window.orderBy("source")) - blocks
-    shares = targets.where(quota > 0).withColumns({"quota": quota, "blocks": blocks, "first_cell": first_cell})
-    shares = stored(shares, "source-shares")
+    quotas = targets.where(quota > 0).withColumns({"quota": quota, "blocks": _whole_parts(quota, block_words)})
+    first_cell = (F.col("blocks_running") - F.col("blocks")).alias("first_cell")
+    shares = stored(running_totals(quotas, [], ["source"], ["blocks"]).select(*quotas.columns, first_cell), "shares")
     pieces = _blocks(sizes, shares, block_words, seed).join(schedule(shares), ["first_cell", "block"])
     return pieces.select("doc_id", *_PLACE.names)
 
@@ -141,6 +132,19 @@ def with_source(rows: DataFrame, sources: DataFrame, how: str = "left") -> DataF
     return lookup(rows.withColumn("source_key", key), table, ["source_key"], how).drop("source_key")
 
 
+def _words_per_weight(sources: DataFrame, total_share: float, max_epochs: float) -> float:
+    """The words that a unit of weight earns a source which stays below its limit.
+
+    The sources are ordered by falling size per weight, so that those which stay below come first. Wherever they
+    are taken to end, the level that follows is at most the true one, and equal to it for the right place.
+    """
+    ranked = sources.withColumn("scarcity", -F.try_divide("source_size", "weight"))
+    totals = running_totals(ranked, [], ["scarcity", "source"], ["source_size", "weight"])
+    words = F.col("source_size_total")
+    left = words * total_share - (words - F.col("source_size_running")) * max_epochs
+    return totals.agg(F.max(F.try_divide(left, "weight_running"))).first()[0] or 0.0
+
+
 def _blocks(sizes: DataFrame, shares: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The pieces of each source's shuffled documents, with the ``block`` that they fall into."""
     epochs = F.explode(F.sequence(F.lit(0), _whole_parts(F.col("quota"), F.col("source_size")) - 1))

@@ -49,6 +49,17 @@ def test_sources_without_weight_get_nothing_and_limits_hold_even_below_the_total
     assert_same_rows(targets, [("a", 25.0), ("b", 0.0), ("c", 0.0), ("d", 0.0)])
 
 
+def test_weights_and_targets_of_more_sources_than_one_task_should_hold(spark):
+    count = 150_000
+    sizes = spark.range(count).selectExpr("nullif(lpad(id, 6, '0'), '149999') AS source", "id % 97 AS size")
+    targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, (3, 1, 2)), 1.5, 2)
+    found = targets.toPandas().sort_values("source", na_position="last")
+    level = (found.target / found.weight).max()
+    assert found.weight.tolist() == [3, 1, 2] * (count // 3)
+    assert found.target.sum() == pytest.approx(1.5 * found.source_size.sum())
+    assert np.allclose(found.target, np.minimum(level * found.weight, 2 * found.source_size))
+
+
 def test_pieces_fill_equal_blocks_and_meet_each_target(mixed):
     _, targets, pieces = mixed
     texts, filled, taken = {doc_id: words_of(text) for doc_id, text, _ in ROWS}, Counter(), Counter()
