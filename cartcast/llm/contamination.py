@@ -6,6 +6,9 @@ size, and each partition meets the documents cut into windows of about that size
 functions as its smallest item needs to be found almost surely. Every candidate is then verified on the shingles
 of the whole document. Words are runs of letters and digits in lower case, so case and punctuation hide nothing.
 
+Many benchmarks repeat a template in every item, which would make all items candidates of any document that has
+it. Such shingles are left out of the signatures, and further hash functions make up for them.
+
 The index is sent to the documents, which never move. A large benchmark is searched block by block.
 """
 
@@ -33,6 +36,8 @@ from cartcast.sources.tables import read_parquet
 
 _MATCHES = schema(doc_id=LONG, item_id=LONG, containment=DOUBLE)
 _SMALLEST_WINDOW = 8
+# A shingle that more items have than this is part of a template.
+_TEMPLATE_ITEMS = 16
 
 
 @dataclass(frozen=True)
@@ -46,10 +51,13 @@ class Containment:
     threshold: float = 0.8
     miss_chance: float = 1e-6
 
-    def hash_functions(self, item_shingles: int, window: int) -> int:
-        """A function finds the item if one of the shared shingles is the smallest of both item and window."""
-        found = self.threshold * item_shingles / (item_shingles + window)
-        return math.ceil(math.log(self.miss_chance) / math.log1p(-found))
+    def hash_functions(self, sizes: pd.Series, signed: pd.Series, windows: pd.Series) -> pd.Series:
+        """How many functions items of these ``sizes`` need if their signatures cover ``signed`` shingles.
+
+        A function finds an item if one of the shared shingles is the smallest of both signature and window.
+        """
+        found = (self.threshold * sizes - (sizes - signed)) / (signed + windows)
+        return np.ceil(math.log(self.miss_chance) / np.log1p(-found)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -88,9 +96,10 @@ class ItemIndex:
         words = Words.folded(items["text"])
         first, item = words.grams(rule.shingle_words)
         shingles = pd.DataFrame({"item": item, "hash": words.hashes(rule.shingle_words)[first]}).drop_duplicates()
-        sizes = shingles.groupby("item").transform("size").astype(np.int64)
-        windows = np.maximum(2 ** np.ceil(np.log2(sizes)).astype(np.int64), _SMALLEST_WINDOW)
-        needs = {window: rule.hash_functions(size, window) for window, size in sizes.groupby(windows).min().items()}
+        shingles = _without_templates(shingles.assign(size=_copies(shingles["item"])), rule.threshold)
+        signed = _copies(shingles["item"])
+        windows = np.maximum(2 ** np.ceil(np.log2(signed)).astype(np.int64), _SMALLEST_WINDOW)
+        needs = rule.hash_functions(shingles["size"], signed, windows).groupby(windows).max().to_dict()
         random = np.random.default_rng(DEFAULT_SEED)
         multipliers = random.integers(2**64, size=max(needs.values(), default=0), dtype=np.uint64) | 1
         partitions = [SizePartition.of(size, multipliers[: needs[size]], shingles[windows == size]) for size in needs]
@@ -183,3 +192,14 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Con
     """The rows with a ``doc_id`` that contain none of the items."""
     leaked = contained_items(docs, items, rule).select("doc_id").distinct()
     return without_documents(docs, F.broadcast(leaked) if fits_broadcast(leaked) else leaked)
+
+
+def _without_templates(shingles: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Each item gives up its template shingles, commonest first, but at most half of what a match must share."""
+    holders = _copies(shingles["hash"])
+    spare = holders.groupby(shingles["item"]).rank("first", ascending=False) <= threshold * shingles["size"] / 2
+    return shingles[~(spare & (holders > _TEMPLATE_ITEMS))]
+
+
+def _copies(values: pd.Series) -> pd.Series:
+    return values.groupby(values).transform("size").astype(np.int64)

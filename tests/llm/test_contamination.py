@@ -48,6 +48,29 @@ def test_unrelated_documents_are_not_even_candidates():
     assert len(index.candidates(Words.folded(pa.array([prose(-seed / 7, 500, "klmnop") for seed in range(50)])))) == 0
 
 
+def templated_index(template_words: int) -> tuple[list[str], ItemIndex]:
+    texts = [f"{prose(0.5, template_words)} {prose(number, 44 - template_words)}" for number in range(300)]
+    return texts, ItemIndex.of(pa.table([list(range(len(texts))), texts], ["item_id", "text"]), Containment())
+
+
+def test_the_template_of_a_benchmark_makes_no_candidates():
+    _, index = templated_index(15)
+    quoting = [f"{prose(0.5, 15)} {prose(seed, 100, 'klmnop')}" for seed in range(50)]
+    assert len(index.candidates(Words.folded(pa.array(quoting)))) == 0
+
+
+@pytest.mark.parametrize("template_words", [15, 30, 40, 44])
+def test_a_template_still_counts_towards_containment(template_words):
+    items, index = templated_index(template_words)
+    texts = [" ".join([prose(n, n, "klm"), *item.split()[: 34 + n % 4]]) for n, item in enumerate(items[:100])]
+    needles, haystacks = [shingles(item) for item in items], [shingles(text) for text in texts]
+    shares = [(d, i, len(own & hay) / len(own)) for d, hay in enumerate(haystacks) for i, own in enumerate(needles)]
+    expected = [match for match in shares if match[2] >= 0.8]
+    found = index.search(pa.record_batch([list(range(len(texts))), texts], ["doc_id", "text"]))
+    assert len({doc_id for doc_id, *_ in expected}) == 50
+    assert_same_rows(pa.table(found), expected)
+
+
 def test_a_benchmark_of_very_short_items_matches_nothing(spark):
     items = frame(spark, ITEMS[:1], "item_id long, text string")
     assert contained_items(documents(spark, [(1, ITEMS[0][1])]), items).collect() == []
