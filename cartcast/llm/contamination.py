@@ -29,7 +29,6 @@ from cartcast.llm.documents import Columns, map_texts, named_texts, whole_text,
 from cartcast.llm.ragged import bounds_of, owners, ranges, runs
 from cartcast.llm.words import Words
 from cartcast.operators.ordering import running_totals
-from cartcast.operators.skew import fits_broadcast
 from cartcast.schemas import DOUBLE, LONG, schema
 from cartcast.sources.scratch import Scratch, stored
 from cartcast.sources.tables import read_parquet
@@ -190,8 +189,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, rule: Containment =
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows with a ``doc_id`` that contain none of the items."""
-    leaked = contained_items(docs, items, rule).select("doc_id").distinct()
-    return without_documents(docs, F.broadcast(leaked) if fits_broadcast(leaked) else leaked)
+    return without_documents(docs, contained_items(docs, items, rule).select("doc_id").distinct())
 
 
 def _without_templates(shingles: pd.DataFrame, threshold: float) -> pd.DataFrame:

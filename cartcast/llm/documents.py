@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartcast.llm.ragged import bounds_of, runs
+from cartcast.operators.skew import fits_broadcast
 
 BATCH_BYTES = 1 << 20
 
@@ -29,9 +30,20 @@ def named_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text())
 
 
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """One row for each non-null ``doc_id``. The ids are counted first, so texts move only if one is repeated."""
+    named = docs.where(F.col("doc_id").isNotNull())
+    repeated = named.groupBy("doc_id").count().where(F.col("count") > 1)
+    return named if repeated.isEmpty() else named.dropDuplicates(["doc_id"])
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id`` which is not among the ``dropped``, with their columns in order."""
-    unwanted = dropped.select("doc_id").alias("unwanted")
+    """The rows that have a ``doc_id`` which is not among the ``dropped``, with their columns in order.
+
+    The dropped ids are measured, and the rows are shuffled only if there are too many to broadcast.
+    """
+    ids = dropped.select("doc_id")
+    unwanted = (F.broadcast(ids) if fits_broadcast(ids) else ids).alias("unwanted")
     named = docs.where(F.col("doc_id").isNotNull()).alias("named")
     return named.join(unwanted, F.col("named.doc_id") == F.col("unwanted.doc_id"), "left_anti")
 

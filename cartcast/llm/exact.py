@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm.documents import named_texts, without_documents
+from cartcast.llm.documents import named_texts, one_row_per_document, without_documents
 from cartcast.llm.words import WHITE_SPACE
 from cartcast.operators.skew import lookup, salted_join
 from cartcast.runtime import shuffle_partitions
@@ -114,7 +114,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each group of :func:`exact_duplicates`, even if the row that stays is repeated."""
-    return without_documents(docs.dropDuplicates(["doc_id"]), exact_duplicates(docs).where(~F.col("kept")))
+    return without_documents(one_row_per_document(docs), exact_duplicates(docs).where(~F.col("kept")))
 
 
 def without_white_space(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import DEFAULT_SEED
-from cartcast.llm.documents import Columns, map_texts, named_texts, text_column
+from cartcast.llm.documents import Columns, map_texts, named_texts, one_row_per_document, text_column
 from cartcast.llm.ragged import owners
 from cartcast.llm.words import count_words, words_with_layout
 from cartcast.operators.ordering import row_positions, running_totals
@@ -121,7 +121,7 @@ def golden_stride(cells: int) -> int:
 def piece_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The pieces of :func:`mix` with their ``text``, in which each word keeps the white space that follows it."""
     places = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*_PLACE.names)).alias("places"))
-    wanted = named_texts(docs).dropDuplicates(["doc_id"]).join(places, "doc_id")
+    wanted = one_row_per_document(named_texts(docs)).join(places, "doc_id")
     return map_texts(wanted, _cut_pieces, schema(*schema(doc_id=LONG), *_PLACE, text=TEXT))
 
 
