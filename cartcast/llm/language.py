@@ -3,15 +3,19 @@
 A text is cut from left to right into the longest phrases that occur in a language's sample. A suffix automaton
 of the sample finds them in one step per byte. The better the sample predicts the text, the fewer phrases it
 takes. Texts are compared as the UTF-8 bytes of their letters, in lower case and with single spaces.
+
+A licence, a footer or any other passage that documents of several languages share says nothing about the text
+around it. Such boilerplate is learned along with the samples, and then costs no phrase in any language.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -23,13 +27,17 @@ from cartcast.llm.ragged import bounds_of
 from cartcast.llm.samples import draw
 from cartcast.llm.words import Words
 from cartcast.runtime import small_table
-from cartcast.schemas import DOUBLE, TEXT, schema
+from cartcast.schemas import DOUBLE, LONG, TEXT, schema
+from cartcast.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1_000
 MOST_SAMPLE_BYTES = 4 << 20
 
 _EXCERPTS = 512
+_SHINGLE_WORDS = 5
+# If fewer of a text's words than this share are its own, the boilerplate is the text and is parsed like any other.
+_LEAST_OWN_SHARE = 0.1
 _BATCH_BYTES = 4 << 20
 # With fewer unfinished texts than this, a step for all of them costs more than a plain loop over each.
 _FEWEST_LANES = 24
@@ -96,15 +104,23 @@ class SuffixAutomaton:
         return table.ravel(), symbols.tobytes(), width * width
 
 
-LanguageModel = Mapping[str, SuffixAutomaton]
+@dataclass(frozen=True)
+class LanguageModel:
+    """An automaton per language, and the hashes of the word shingles that are ``boilerplate``."""
+
+    automata: Mapping[str, SuffixAutomaton]
+    boilerplate: pd.Index = field(default_factory=lambda: pd.Index([], np.int64))
 
 
-def fit_languages(docs: DataFrame, sample_bytes: int = 64 << 10, max_documents: int = 2_000) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, sample_bytes: int = 64 << 10, max_documents: int = 2_000, max_boilerplate: int = 200_000
+) -> LanguageModel:
     """An automaton for each non-null ``lang`` that has letters in its ``text``.
 
     About ``max_documents`` documents per language are drawn by id and cut into excerpts. Distinct excerpts drawn
     from all parts of them fill a sample of at most ``sample_bytes``, so repeated rows and very long texts do not
-    crowd out the rest. All samples together stay within ``MOST_SAMPLE_BYTES``.
+    crowd out the rest. All samples together stay within ``MOST_SAMPLE_BYTES``. Of the shingles that drawn
+    documents of several languages have, the ``max_boilerplate`` commonest are taken for boilerplate.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast(TEXT), whole_text())
     counts = labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)
@@ -114,12 +130,11 @@ def fit_languages(docs: DataFrame, sample_bytes: int = 64 << 10, max_documents:
     shares = small_table(docs.sparkSession, shares, schema(lang=TEXT, share=DOUBLE))
     drawn = labelled.join(F.broadcast(shares), "lang").where(draw() < F.col("share")).select("lang", "text")
     length = max(min(sample_bytes, MOST_SAMPLE_BYTES // max(len(counts), 1)) // _EXCERPTS, 1)
-    excerpts = map_texts(drawn, partial(_excerpts, length=length), schema(lang=TEXT, excerpt=BinaryType())).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
-    samples = {}
-    for row in sorted(excerpts.select(rank.alias("rank"), "*").where(F.col("rank") <= _EXCERPTS).collect()):
-        samples.setdefault(row.lang, bytearray()).extend(row.excerpt)
-    return {lang: SuffixAutomaton.of(samples[lang]) for lang in sorted(samples)}
+    with Scratch(docs.sparkSession, "languages") as scratch:
+        drawn = scratch.store(drawn)
+        boilerplate = _boilerplate(drawn, max_boilerplate)
+        samples = _samples(drawn, length, boilerplate)
+    return LanguageModel({lang: SuffixAutomaton.of(samples[lang]) for lang in sorted(samples)}, boilerplate)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -137,7 +152,7 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that :func:`identify_languages` puts in one of the ``languages``, by default any it has learned."""
     found = _prediction(model)
-    wanted = found["lang_pred"].isin(*(model if languages is None else languages))
+    wanted = found["lang_pred"].isin(*(model.automata if languages is None else languages))
     return docs.where(wanted & (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
@@ -174,28 +189,52 @@ def count_phrases(data: np.ndarray, bounds: np.ndarray, automata: Sequence[Suffi
 
 
 def _prediction(model: LanguageModel) -> Column:
-    return text_column(partial(_predict, model=dict(sorted(model.items()))), _PREDICTION, _BATCH_BYTES)
+    return text_column(partial(_predict, model=model), _PREDICTION, _BATCH_BYTES)
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> Columns:
-    if not model:
+    if not model.automata:
         rows = len(texts)
         return {"lang_pred": [UNDETERMINED] * rows, "score": np.zeros(rows), "bits_per_byte": [None] * rows}
-    data, bounds = _letters(texts)
-    costs = np.array([[automaton.bits_per_phrase] for automaton in model.values()])
-    bits, lengths = count_phrases(data, bounds, list(model.values())) * costs, np.diff(bounds)
+    names, automata = zip(*sorted(model.automata.items()))
+    data, bounds = _own_letters(texts, model.boilerplate)
+    costs = np.array([[automaton.bits_per_phrase] for automaton in automata])
+    bits, lengths = count_phrases(data, bounds, automata) * costs, np.diff(bounds)
     rivals = np.vstack([bits, 8 * lengths])
     odds = np.exp2((rivals.min(axis=0) - rivals) / _BITS_PER_DOUBLING)
     blank = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     return {
-        "lang_pred": np.where(blank, UNDETERMINED, np.array(list(model), object)[bits.argmin(axis=0)]),
+        "lang_pred": np.where(blank, UNDETERMINED, np.array(names, object)[bits.argmin(axis=0)]),
         "score": np.where(blank, 0.0, odds[:-1].max(axis=0) / odds.sum(axis=0)),
         "bits_per_byte": pa.array(bits.min(axis=0) / np.maximum(lengths, 1), mask=blank),
     }
 
 
-def _excerpts(batch: pa.RecordBatch, length: int) -> Columns:
-    data, bounds = _letters(batch["text"])
+def _boilerplate(drawn: DataFrame, most: int) -> pd.Index:
+    numbered = drawn.withColumn("lang", F.xxhash64("lang"))
+    shingles = map_texts(numbered, _shingles_by_language, schema(lang=LONG, shingle=LONG)).groupBy("shingle")
+    shared = shingles.agg(F.count("*").alias("uses"), (F.min("lang") < F.max("lang")).alias("shared")).where("shared")
+    return pd.Index(shared.orderBy(F.desc("uses"), "shingle").limit(most).toArrow()["shingle"].to_numpy(), np.int64)
+
+
+def _shingles_by_language(batch: pa.RecordBatch) -> Columns:
+    words = Words.folded(batch["text"], digits=False)
+    first, row = words.grams(_SHINGLE_WORDS)
+    return {"lang": batch["lang"].take(row), "shingle": words.hashes(_SHINGLE_WORDS)[first].view(np.int64)}
+
+
+def _samples(drawn: DataFrame, length: int, boilerplate: pd.Index) -> dict[str, bytearray]:
+    cut = partial(_excerpts, length=length, boilerplate=boilerplate)
+    excerpts = map_texts(drawn, cut, schema(lang=TEXT, excerpt=BinaryType())).distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
+    samples = {}
+    for row in sorted(excerpts.select(rank.alias("rank"), "*").where(F.col("rank") <= _EXCERPTS).collect()):
+        samples.setdefault(row.lang, bytearray()).extend(row.excerpt)
+    return samples
+
+
+def _excerpts(batch: pa.RecordBatch, length: int, boilerplate: pd.Index) -> Columns:
+    data, bounds = _own_letters(batch["text"], boilerplate)
     cuts = [
         (row, data[cut : min(cut + length, stop)].tobytes())
         for row, (start, stop) in enumerate(zip(bounds, bounds[1:]))
@@ -205,6 +244,12 @@ def _excerpts(batch: pa.RecordBatch, length: int) -> Columns:
     return {"lang": batch["lang"].take(rows), "excerpt": [excerpt for _, excerpt in cuts]}
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _own_letters(texts: pa.Array, boilerplate: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text that no shingle of boilerplate covers, as a ragged array of bytes."""
     words = Words.folded(texts, digits=False)
-    return words.data, words.starts[words.bounds]
+    first, _ = words.grams(_SHINGLE_WORDS)
+    quoted = first[boilerplate.get_indexer(words.hashes(_SHINGLE_WORDS)[first].view(np.int64)) >= 0]
+    own, lengths = np.ones(len(words), bool), np.diff(words.starts)
+    own[quoted[:, None] + np.arange(_SHINGLE_WORDS)] = False
+    own |= np.repeat(np.diff(bounds_of(own)[words.bounds]) < _LEAST_OWN_SHARE * words.counts, words.counts)
+    return words.data[np.repeat(own, lengths)], bounds_of(lengths * own)[words.bounds]

@@ -42,8 +42,8 @@ def model(spark):
 
 
 def test_samples_are_bounded_and_need_letters(model):
-    assert list(model) == ["aa", "bb", "ru", "tiny"]
-    assert 7_000 < model["aa"].sample_bytes <= 8_192
+    assert list(model.automata) == ["aa", "bb", "ru", "tiny"]
+    assert 7_000 < model.automata["aa"].sample_bytes <= 8_192
 
 
 def test_languages_are_told_apart_whatever_the_size_of_their_samples(spark, model):
@@ -60,6 +60,25 @@ def test_languages_are_told_apart_whatever_the_size_of_their_samples(spark, mode
 
 def test_a_tie_goes_to_the_first_language_and_no_model_to_none(spark, model):
     docs = documents(spark, [(1, prose(5, 200, LETTERS["aa"]))])
-    tied = language.identify_languages(docs, {"y": model["aa"], "x": model["aa"]}).first()
+    twins = language.LanguageModel(dict.fromkeys(["y", "x"], model.automata["aa"]))
+    tied = language.identify_languages(docs, twins).first()
     assert (tied.lang_pred, tied.score) == ("x", pytest.approx(0.5))
-    assert tuple(language.identify_languages(docs, {}).first()) == (1, "und", 0.0, None)
+    assert tuple(language.identify_languages(docs, language.LanguageModel({})).first()) == (1, "und", 0.0, None)
+
+
+def test_boilerplate_speaks_for_no_language_unless_it_is_the_text(spark):
+    notice = prose(0.5, 60, LETTERS["bb"])
+    rows = [(n, prose(n, 200, LETTERS[lang]), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
+    quoting = [(n, f"{text} {notice}" if lang == "bb" or n == 0 else text, lang) for n, text, lang in rows]
+    training = documents(spark, quoting, ", lang string")
+    docs = documents(spark, [(1, f"{prose(100, 10, LETTERS['aa'])} {notice}"), (2, notice), (3, f"{notice} aab")])
+    model = language.fit_languages(training, 8_192)
+    assert [row.lang_pred for row in language.identify_languages(docs, model).collect()] == ["aa", "bb", "bb"]
+    assert language.identify_languages(docs, language.LanguageModel(model.automata)).first().lang_pred == "bb"
+    assert (len(model.boilerplate), len(language.fit_languages(training, max_boilerplate=9).boilerplate)) == (56, 9)
+
+
+@pytest.mark.parametrize("text", [None, "12 ?!", "aab"])
+def test_a_batch_may_have_no_shingle(spark, model, text):
+    found = language.identify_languages(documents(spark, [(1, text)]), model).first()
+    assert found.lang_pred == ("aa" if text == "aab" else "und")
