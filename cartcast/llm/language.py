@@ -18,12 +18,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from cartcast.llm.documents import Columns, map_texts, text_column, whole_text
-from cartcast.llm.ragged import bounds_of
+from cartcast.llm.ragged import bounds_of, owners, ranges
 from cartcast.llm.samples import draw
 from cartcast.llm.words import Words
 from cartcast.runtime import small_table
@@ -39,8 +40,7 @@ _SHINGLE_WORDS = 5
 # If fewer of a text's words than this share are its own, the boilerplate is the text and is parsed like any other.
 _LEAST_OWN_SHARE = 0.1
 _BATCH_BYTES = 4 << 20
-# With fewer unfinished texts than this, a step for all of them costs more than a plain loop over each.
-_FEWEST_LANES = 24
+_CHUNK_BYTES, _LEAD_BYTES = 512, 64
 # Neighbouring phrases are not independent evidence, so it takes this many bits to double the odds.
 _BITS_PER_DOUBLING = 4
 
@@ -159,33 +159,39 @@ def keep_languages(
 def count_phrases(data: np.ndarray, bounds: np.ndarray, automata: Sequence[SuffixAutomaton]) -> np.ndarray:
     """The number of phrases that each automaton needs for each text of a ragged array of bytes.
 
-    All texts advance together, longest first, so that those which are not finished are always the first lanes.
+    The texts are cut into chunks, which all advance together. Parses that begin at different places soon fall
+    into step, so the state at a chunk's start is guessed from the few bytes that lead up to it. Where the chunk
+    before it ends in another state, it is parsed again from that one, which keeps the counts exact.
     """
-    order = np.argsort(-np.diff(bounds), kind="stable")
-    starts, lengths = bounds[order], np.diff(bounds)[order]
-    shared = int(lengths[_FEWEST_LANES]) if len(lengths) > _FEWEST_LANES else 0
-    steps = bounds_of(np.searchsorted(-lengths, -np.arange(shared)))
-    by_step = np.empty(steps[-1], np.uint8)
-    for lane, (start, length) in enumerate(zip(starts, np.minimum(lengths, shared))):
-        by_step[steps[:length] + lane] = data[start : start + length]
-    by_step, steps = by_step.tobytes(), steps.tolist()
-
-    phrases = np.zeros((len(automata), len(order)), np.int32)
-    for automaton, counts in zip(automata, phrases):
+    chunks = -(-np.diff(bounds) // _CHUNK_BYTES)
+    text, offsets = owners(chunks), ranges(0, chunks) * _CHUNK_BYTES
+    starts = bounds[text] + offsets
+    lengths = np.minimum(bounds[text + 1] - starts, _CHUNK_BYTES)
+    by_step = sliding_window_view(np.pad(data, (_LEAD_BYTES, _CHUNK_BYTES)), _LEAD_BYTES + _CHUNK_BYTES)[starts].T
+    step_bytes = by_step.tobytes()
+
+    def phrases(automaton: SuffixAutomaton) -> np.ndarray:
         table, symbol_of, limit = automaton.parsing_table()
-        symbols, states = np.frombuffer(by_step.translate(symbol_of), np.uint8), np.zeros(len(order), np.int32)
-        for start, stop in zip(steps, steps[1:]):
-            states = table.take(states[: stop - start] + symbols[start:stop])
-            counts[: stop - start] += states < limit
+        steps = np.frombuffer(step_bytes.translate(symbol_of), np.uint8).reshape(by_step.shape)
+        lead, body = steps[:_LEAD_BYTES], steps[_LEAD_BYTES:]
+        states, counts = np.zeros((2, len(starts)), np.int32)
+        for symbols in lead:
+            states = table.take(states + symbols)
+        states = guesses = np.where(offsets > 0, states, 0)
+        for place, symbols in enumerate(body):
+            states = table.take(states + symbols)
+            counts += (states < limit) & (place < lengths)
         moves = memoryview(table)
-        for lane in np.flatnonzero(lengths > shared):
-            state, count = int(states[lane]), 0
-            for symbol in data[starts[lane] + shared : starts[lane] + lengths[lane]].tobytes().translate(symbol_of):
-                state = moves[state + symbol]
-                if state < limit:
-                    count += 1
-            counts[lane] += count
-    return phrases[:, np.argsort(order)]
+        for chunk in np.flatnonzero(offsets).tolist():
+            if (state := int(states[chunk - 1])) != guesses[chunk]:
+                count = 0
+                for symbol in body[: lengths[chunk], chunk].tobytes():
+                    state = moves[state + symbol]
+                    count += state < limit
+                states[chunk], counts[chunk] = state, count
+        return np.diff(bounds_of(counts)[bounds_of(chunks)])
+
+    return np.array([phrases(automaton) for automaton in automata])
 
 
 def _prediction(model: LanguageModel) -> Column:

@@ -34,6 +34,15 @@ def test_phrases_are_the_longest_matches(rows):
     assert found.tolist() == [[greedy_phrases(text, sample) for text in texts] for sample in samples]
 
 
+def test_phrases_that_span_chunks_or_never_fall_into_step_are_counted_exactly():
+    quoted = prose(1, 400).encode()
+    samples = [b"a" * 7, quoted]
+    texts = [b"a" * 5_000, b"", b"x" + quoted * 2, quoted[:512], quoted[:513], b"a" * 1_024]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of([len(text) for text in texts])
+    found = language.count_phrases(data, bounds, [language.SuffixAutomaton.of(sample) for sample in samples])
+    assert found.tolist() == [[greedy_phrases(text, sample) for text in texts] for sample in samples]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 100, LETTERS[lang]), lang) for n, lang in enumerate([*["aa"] * 30, "bb", "bb", "ru"])]
