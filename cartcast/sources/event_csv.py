@@ -87,8 +87,7 @@ def check_files(lines: DataFrame, options: CsvOptions = CsvOptions()) -> DataFra
         {"_header": header, "_width": len(names), "_places": [names.get(name) for name in layout.names]}
         for header, names in headers.items()
     ]
-    shaped = files.join(F.broadcast(small_table(lines.sparkSession, shapes, _HEADER_SHAPES)), "_header")
-    headed = lookup(lines, shaped, ["file_name"]).withColumn("is_header", F.col("line_text") == F.col("_header"))
+    headed = _with_shapes(lines, files, shapes).withColumn("is_header", F.col("line_text") == F.col("_header"))
     checked = _check(headed.drop("first_split"), replace(options, layout=layout), F.col("_places"), F.col("_width"))
     return checked.drop(*_HEADER_SHAPES.names)
 
@@ -166,6 +165,14 @@ def _column_names(header: str, file_name: str) -> dict[str, int]:
     return names
 
 
+def _with_shapes(lines: DataFrame, files: DataFrame, shapes: Sequence[dict]) -> DataFrame:
+    """Give each line the shape of its file's header. Where all files agree, that takes no join."""
+    if len(shapes) == 1:
+        return lines.withColumns({name: F.lit(value) for name, value in shapes[0].items()})
+    shaped = files.join(F.broadcast(small_table(lines.sparkSession, shapes, _HEADER_SHAPES)), "_header")
+    return lookup(lines, shaped, ["file_name"])
+
+
 def _check(lines: DataFrame, options: CsvOptions, places: Column, width: Column) -> DataFrame:
     """Check lines of ``width`` fields, of which ``places`` gives the one for each column, or null."""
     layout = options.layout
