@@ -12,7 +12,7 @@ from cartcast.operators.skew import HOT_KEY_ROWS, hot_keys
 from cartcast.queries import evaluation, explanation, exploration, labelling, scoring
 from cartcast.schemas import FEATURE_ROWS
 from cartcast.sources.tables import read_splits, read_table, write_splits
-from tests.support import configured, executed_plan
+from tests.support import assert_same_rows, configured, executed_plan, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -63,6 +63,14 @@ def test_scans_over_all_jobs_when_keys_are_hot(spark, shop_dir, table, operator,
     assert seen.value == scans * rows.count()
 
 
+def test_a_longer_log_is_labelled_in_more_tasks_with_one_sort_each(spark, shop_dir):
+    with configured(spark, {HOT_KEY_ROWS: "5000", "spark.cartcast.sortRows": "1000"}):
+        labelled = labelling.labelled_events(spark, shop_dir)
+    assert labelled.rdd.getNumPartitions() == pytest.approx(labelled.count() / 1_000, rel=0.25)
+    assert len(re.findall(r"\bSort \[", executed_plan(labelled))) == 1
+    assert_same_rows(labelled, run_sql(shop_dir, labelling.LABELLED_EVENTS_SQL))
+
+
 def test_the_filter_for_hot_keys_reaches_the_scan(spark, shop_dir):
     events = read_table(spark, shop_dir, "shop_events")
     with configured(spark, {HOT_KEY_ROWS: "1000"}):
