@@ -80,6 +80,26 @@ def test_one_late_event_of_a_crawler_does_not_bring_up_its_history(spark, odd, t
         updates.upsert_dataset(frame(spark, [], EVENTS), f"{tmp_path}/rewritten", dataset)
 
 
+def test_late_events_rebuild_only_what_has_reached_a_cart(spark, odd, tmp_path, either_plan):
+    time = odd["shop_events"][0][1]
+    views = [(n, time, "view", n % 50, 1, "a", "b", 1.0, n % 50, f"s{n % 50}") for n in range(150)]
+    history, late = views[:100], [*views[100:], (150, time, "cart", 7, 1, "a", "b", 1.0, 7, "s7")]
+    data_dir = write_tables(tmp_path, {"shop_events": history, "late_events": late})
+    updates.store_event_log(frame(spark, history, EVENTS), f"{tmp_path}/log")
+    with patch.object(updates, "dataset_changes", wraps=updates.dataset_changes) as rebuilt:
+        result = updates.upsert_dataset(frame(spark, late, EVENTS), f"{tmp_path}/log", f"{tmp_path}/dataset")
+    assert_same_rows(result, run_sql(data_dir, UPSERT_DATASET_SQL))
+    changed = rebuilt.call_args.args[0].select("user_session", "grain", "views")
+    assert_same_rows(changed, [("s7", "session", 3), ("s7", "pair", 3), ("s7", "user", 0)])
+
+
+def test_a_dataset_without_its_facts_is_not_updated(spark, tmp_path):
+    updates.dataset_table(f"{tmp_path}/dataset").upsert(frame(spark, [], updates.dataset_table("").columns))
+    updates.store_event_log(frame(spark, [], EVENTS), f"{tmp_path}/log")
+    with pytest.raises(RuntimeError, match="lacks the facts"):
+        updates.upsert_dataset(frame(spark, [], EVENTS), f"{tmp_path}/log", f"{tmp_path}/dataset")
+
+
 def test_a_keyed_table_opens_and_merges_only_the_parts_of_its_keys(spark, tmp_path):
     columns = schema(key=LONG, value=LONG)
     table, one = KeyedTable(str(tmp_path), ["key"], columns, ["key"], most_layers=2), frame(spark, [(5, 1)], columns)

@@ -125,3 +125,11 @@ def test_quantiles_match_numpy_for_groups_of_any_size(spark, either_plan):
     table = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, x double")
     expected = [(key, len(x), x.mean(), *np.quantile(x, list(shares.values()))) for key, x in groups.items()]
     assert_same_rows(exact_quantiles(table, ["key"], "x", shares), expected, tolerance=1e-12)
+
+
+@pytest.mark.parametrize(("limit", "most"), [("0", 10_000), ("32000", 200)])
+def test_a_prefilter_of_any_size_keeps_every_wanted_row(spark, limit, most):
+    rows = spark.range(10_000).selectExpr("id", "nullif(id, 0) AS key")
+    with configured(spark, {skew.BROADCAST_BYTES: limit}):
+        kept = [row.id for row in skew.prefilter(rows, rows.where("id % 100 = 0"), ["key"]).collect()]
+    assert set(range(0, 10_000, 100)) <= set(kept) and len(set(kept)) == len(kept) <= most
