@@ -71,6 +71,19 @@ def test_a_batch_of_one_session_opens_one_part_of_each_table(spark, odd, inbox,
     assert 0 < len(opened) == len(stored) / 8
 
 
+def test_views_wait_for_their_cart_outside_the_state_store(spark, odd, inbox, tmp_path):
+    time = odd["shop_events"][0][1]
+    events = [(n, time, "view" if n < 40 else "cart", n % 4, 1, "a", "b", 1.0, 7, f"s{n % 5}") for n in range(42)]
+    for number, batch in enumerate([events[:20], events[20:40], events[40:]]):
+        pq.write_table(arrow_table(batch, EVENTS), inbox / f"{number}.parquet")
+        job = LiveDataset(f"{tmp_path}/job")
+        query = job.start(spark.readStream.schema(EVENTS).parquet(str(inbox)), availableNow=True)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    expected = run_sql(write_tables(tmp_path, {"shop_events": events}), streams.STREAM_DATASET_SQL)
+    assert_same_rows(job.result(spark), expected)
+
+
 def test_a_batch_writes_one_file_per_part(spark, odd, inbox, tmp_path):
     pq.write_table(arrow_table(odd["shop_events"], EVENTS), inbox / "events.parquet")
     SessionTable(str(tmp_path)).catch_up(spark.readStream.schema(EVENTS).parquet(str(inbox)))
