@@ -93,6 +93,14 @@ def test_late_events_rebuild_only_what_has_reached_a_cart(spark, odd, tmp_path,
     assert_same_rows(changed, [("s7", "session", 3), ("s7", "pair", 3), ("s7", "user", 0)])
 
 
+def test_a_row_without_a_user_stays_unchanged_if_a_late_event_alters_nothing(spark, odd, tmp_path):
+    time = odd["shop_events"][0][1]
+    cart, again = [(n, time, "cart", 1, 1, "a", "b", 1.0, None, "guest") for n in range(2)]
+    updates.store_event_log(frame(spark, [cart], EVENTS), f"{tmp_path}/log")
+    result = updates.upsert_dataset(frame(spark, [again], EVENTS), f"{tmp_path}/log", f"{tmp_path}/dataset")
+    assert_same_rows(result.select("num_prev_sessions", "row_state"), [(None, "unchanged")])
+
+
 def test_a_dataset_without_its_facts_is_not_updated(spark, tmp_path):
     updates.dataset_table(f"{tmp_path}/dataset").upsert(frame(spark, [], updates.dataset_table("").columns))
     updates.store_event_log(frame(spark, [], EVENTS), f"{tmp_path}/log")

@@ -1,5 +1,6 @@
 """Streaming jobs are right after every batch, also when they crash between storing and committing one."""
 
+from datetime import timedelta
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from cartcast.streaming.carts import CartLabels, LiveDataset
 from cartcast.streaming.events import HourlyEventCounts, IngestEvents
 from cartcast.streaming.scores import Calibration, ScoreRows
 from cartcast.streaming.sessions import LongSessionMix, SessionTable
-from tests.support import arrow_table, assert_same_rows, configured, run_sql, write_tables
+from tests.support import arrow_table, assert_same_rows, configured, executed_plan, run_sql, write_tables
 
 
 @pytest.fixture
@@ -84,6 +85,39 @@ def test_views_wait_for_their_cart_outside_the_state_store(spark, odd, inbox, tm
     assert_same_rows(job.result(spark), expected)
 
 
+def test_a_batch_shuffles_its_facts_once_and_the_dataset_in_few_steps(spark, odd, inbox, tmp_path):
+    job, stream = LiveDataset(str(tmp_path)), spark.readStream.schema(EVENTS).parquet(str(inbox))
+    for number in range(3):
+        pq.write_table(arrow_table(odd["shop_events"][number::3], EVENTS), inbox / f"{number}.parquet")
+        with patch.object(keyed_table, "_gathered", wraps=keyed_table._gathered) as gathered:
+            job.catch_up(stream)
+    tables = [call.args[0] for call in gathered.call_args_list]
+    assert not any("grain" in table.columns for table in tables)
+    assert max(len(list(part.glob("*.parquet"))) for part in tmp_path.glob("subtotals/*/*/part=*")) == 2
+    assert executed_plan(tables[-1]).count("Exchange hashpartitioning") <= 6
+
+
+def test_late_events_keep_shift_or_clear_a_stored_history(spark, odd, inbox, tmp_path, either_plan):
+    start = odd["shop_events"][0][1]
+    batches = [
+        [(10, "cart", 1, 7, "a"), (20, "cart", 1, 7, "b"), (30, "cart", None, 7, "c"), (31, "cart", None, 8, "c")],
+        [(21, "view", 1, 7, "b"), (32, "view", None, 7, "c")],
+        [(19, "cart", 1, None, "b"), (29, "purchase", None, 9, "c")],
+        [(5, "cart", None, 7, "c")],
+    ]
+    job, stream, events = LiveDataset(f"{tmp_path}/job"), spark.readStream.schema(EVENTS).parquet(str(inbox)), []
+    for number, batch in enumerate(batches):
+        rows = [
+            (minute, start + timedelta(minutes=minute), kind, product, 1, "a", "b", 1.0, user, session)
+            for minute, kind, product, user, session in batch
+        ]
+        events += rows
+        pq.write_table(arrow_table(rows, EVENTS), inbox / f"{number}.parquet")
+        job.catch_up(stream)
+        expected = run_sql(write_tables(tmp_path, {"shop_events": events}), streams.STREAM_DATASET_SQL)
+        assert_same_rows(job.result(spark), expected)
+
+
 def test_a_batch_writes_one_file_per_part(spark, odd, inbox, tmp_path):
     pq.write_table(arrow_table(odd["shop_events"], EVENTS), inbox / "events.parquet")
     SessionTable(str(tmp_path)).catch_up(spark.readStream.schema(EVENTS).parquet(str(inbox)))
