@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from cartcast.models import joint, validation
 from cartcast.models.learners import EARLY_STOPPING, JOINT_FIT_ROWS, BoostedTrees, predict_proba, training_rows
+from cartcast.plans import training
+from cartcast.plans.features import DatasetCsv
 from cartcast.schemas import ROW_KEY
+from cartcast.sources import tables
+from cartcast.sources.dataset_csv import write_dataset_csv
 from tests.support import assert_same_rows, configured
 
 FEATURES = ("price", "views", "offset", "constant")
@@ -98,3 +102,15 @@ def test_settings_and_labels_out_of_range_are_refused(rows, parts):
         BoostedTrees().fit_jointly(rows, parts, {"learning_rate": 2.0})
     with pytest.raises(Exception, match="Labels must be 0 or 1"):
         BoostedTrees().fit_jointly(rows.withColumn("label", F.nullif("label", F.lit(1))), parts, QUICK)
+
+
+def assert_reported_in_shared_passes(spark, source, work: str) -> None:
+    with patch.object(joint, "_level_totals", wraps=joint._level_totals) as passes:
+        report = training.model_report(spark, source, work, QUICK).first()
+    assert [len(call.args[1]) for call in passes.call_args_list] == [13] * QUICK["num_iterations"] * QUICK["max_depth"]
+    assert report.test_rows == -(-report.dataset_rows // 4) and report.precision > 0.5
+
+
+def test_all_fits_from_a_dataset_csv_share_their_passes(spark, shop_dir, tmp_path):
+    write_dataset_csv(tables.read_table(spark, shop_dir, "cart_rows"), f"{tmp_path}/csv")
+    assert_reported_in_shared_passes(spark, DatasetCsv(f"{tmp_path}/csv"), f"{tmp_path}/work")
