@@ -114,3 +114,7 @@ def assert_reported_in_shared_passes(spark, source, work: str) -> None:
 def test_all_fits_from_a_dataset_csv_share_their_passes(spark, shop_dir, tmp_path):
     write_dataset_csv(tables.read_table(spark, shop_dir, "cart_rows"), f"{tmp_path}/csv")
     assert_reported_in_shared_passes(spark, DatasetCsv(f"{tmp_path}/csv"), f"{tmp_path}/work")
+
+
+def test_all_fits_from_an_event_log_share_their_passes(spark, shop_dir, tmp_path):
+    assert_reported_in_shared_passes(spark, tables.table_path(shop_dir, "shop_events"), str(tmp_path))
