@@ -90,6 +90,24 @@ def test_trees_do_not_depend_on_tasks_or_checkpoints_and_leave_nothing_behind(sp
     assert held() <= before
 
 
+def test_rows_are_cached_anew_only_every_third_tree(rows, parts):
+    settings = {**QUICK, "num_iterations": 7}
+    with patch.object(joint, "_with_steps", wraps=joint._with_steps) as renewals:
+        models = BoostedTrees().fit_jointly(rows, parts, settings)
+    assert renewals.call_count == 2
+    with patch.object(joint, "_TREES_PER_CACHE", 1):
+        assert BoostedTrees().fit_jointly(rows, parts, settings) == models
+
+
+@pytest.mark.parametrize("max_bins", [16, 256, 600])
+def test_features_totalled_in_pairs_give_the_same_trees(rows, parts, max_bins):
+    settings = {"num_iterations": 2, "num_leaves": 256, "min_child_samples": 1, "max_bins": max_bins}
+    with patch.object(joint, "_PAIR_CELLS", 0):
+        singly = BoostedTrees().fit_jointly(rows, parts, settings)
+    with patch.multiple(joint, _PAIR_CELLS=100_000, _ROWS_PER_CELL=0.01):
+        assert BoostedTrees().fit_jointly(rows, parts, settings) == singly
+
+
 def test_fits_that_draw_stop_early_or_have_no_rows_are_not_joined(rows, parts):
     assert BoostedTrees().fit_jointly(rows, parts, {**QUICK, "subsample": 0.7}) is None
     assert BoostedTrees().fit_jointly(rows, parts, {**QUICK, "colsample_bytree": 0.7}) is None
