@@ -1,9 +1,11 @@
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from cartcast.operators import splitting
 from cartcast.operators.splitting import sample_rows, train_test_split, with_folds
 from tests.support import assert_same_rows, executed_plan
 
@@ -46,3 +48,14 @@ def test_splitting_moves_no_rows(spark):
 )
 def test_sample_size(spark, count, expected):
     assert sample_rows(spark.range(count), ["id"], fraction=0.1, at_least=2_000).count() == expected
+
+
+@pytest.mark.parametrize(
+    "copies, sizes", [(1, [15_001, 15_001, 15_001, 15_000]), (3, [15_000, 15_000, 15_003, 15_000])]
+)
+def test_folds_are_found_in_two_passes_even_if_keys_repeat(spark, copies, sizes):
+    rows = spark.range(60_003).selectExpr(f"nullif(id DIV {copies}, 7) AS key")
+    with patch.object(splitting, "_count_prefixes", wraps=splitting._count_prefixes) as passes:
+        dealt = splitting.repeated_kfold(rows, ["key"])
+    assert passes.call_count == 2
+    assert [size for *_, size in sorted(dealt.groupBy("repeat_no", "fold").count().collect())] == sizes * 3
