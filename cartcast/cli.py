@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.models.learners import EARLY_STOPPING, BoostedTrees
+from cartcast.models.learners import EARLY_STOPPING, HASHED_DRAWS, BoostedTrees
 from cartcast.models.search import SEARCH_SPACE, Choice, Search
 from cartcast.operators.sessions import long_session_event_mix
 from cartcast.operators.splitting import TEST, TRAIN
@@ -63,7 +63,7 @@ def train(spark: SparkSession, args: Args) -> DataFrame:
 
 def tune(spark: SparkSession, args: Args) -> DataFrame:
     """Prepare the sets, search for the best settings and save the refitted model with its encoder."""
-    learner = EARLY_STOPPING if args.early_stopping else BoostedTrees()
+    learner = EARLY_STOPPING if args.early_stopping else HASHED_DRAWS
     space = {**SEARCH_SPACE, **{name: Choice((value,)) for name, value in args.set}}
     search = Search(space, args.trials, args.opening_trials, learner=learner)
     stage = features.feature_stage(spark, _source(args), args.work, args.columns)

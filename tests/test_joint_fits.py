@@ -8,8 +8,16 @@ import pytest
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import functions as F
 
-from cartcast.models import joint, validation
-from cartcast.models.learners import EARLY_STOPPING, JOINT_FIT_ROWS, BoostedTrees, predict_proba, training_rows
+from cartcast.models import joint, search, validation
+from cartcast.models.ensemble import ROOT
+from cartcast.models.learners import (
+    EARLY_STOPPING,
+    HASHED_DRAWS,
+    JOINT_FIT_ROWS,
+    BoostedTrees,
+    predict_proba,
+    training_rows,
+)
 from cartcast.plans import training
 from cartcast.plans.features import DatasetCsv
 from cartcast.schemas import ROW_KEY
@@ -19,6 +27,7 @@ from tests.support import assert_same_rows, configured
 
 FEATURES = ("price", "views", "offset", "constant")
 QUICK = {"num_iterations": 3, "max_depth": 3}
+DRAWING = {"num_iterations": 12, "max_depth": 2, "learning_rate": 0.5, "subsample": 0.6, "colsample_bytree": 0.5}
 
 
 @pytest.fixture(autouse=True)
@@ -136,3 +145,35 @@ def test_all_fits_from_a_dataset_csv_share_their_passes(spark, shop_dir, tmp_pat
 
 def test_all_fits_from_an_event_log_share_their_passes(spark, shop_dir, tmp_path):
     assert_reported_in_shared_passes(spark, tables.table_path(shop_dir, "shop_events"), str(tmp_path))
+
+
+def test_each_tree_draws_its_share_of_rows_and_each_node_its_features_in_any_layout(rows, parts):
+    settings = {**DRAWING, "colsample_bytree": 0.25, "learning_rate": 0.001}
+    models = HASHED_DRAWS.fit_jointly(rows, parts, settings)
+    roots = [tree[ROOT] for tree in models[0].trees.values()]
+    assert [root.cover for root in roots] == pytest.approx([0.6 * 12_000] * 12, rel=0.03)
+    assert len({root.cover for root in roots}) > 8
+    # A root that draws only the constant feature cannot split.
+    assert {root.split and root.split.feature for root in roots} == {0, 1, 2, None}
+    with patch.object(joint, "_ROWS_PER_TASK", 5_000):
+        assert HASHED_DRAWS.fit_jointly(rows.repartition(5), parts, settings) == models
+
+
+def drawing_search(**options) -> search.Search:
+    return search.Search({name: search.Choice((value,)) for name, value in DRAWING.items()}, folds=2, **options)
+
+
+def test_the_folds_of_each_trial_share_their_passes_and_learn_as_well_as_separate_fits(sets):
+    with patch.object(joint, "_level_totals", wraps=joint._level_totals) as passes:
+        trials = search.tune(sets, ROW_KEY, drawing_search(trials=2, opening_trials=1), FEATURES).collect()
+    assert [len(call.args[1]) for call in passes.call_args_list] == [2] * 2 * 12 * 2
+    separate = search.tune(sets, ROW_KEY, drawing_search(trials=1, learner=BoostedTrees()), FEATURES).first()
+    assert [trial.loss for trial in trials] == pytest.approx([separate.loss] * 2, abs=0.03)
+
+
+def test_a_long_fit_grows_every_tree_even_if_some_draw_no_row(rows):
+    settings = {**DRAWING, "num_iterations": 100}
+    with configured(rows.sparkSession, {JOINT_FIT_ROWS: "50000"}):
+        [model] = HASHED_DRAWS.fit_jointly(rows.limit(1).checkpoint(), [F.lit(True)], settings)
+    assert len(model.trees) == 100 and {tree[ROOT].cover for tree in model.trees.values()} == {0, 1}
+    assert all(abs(tree[ROOT].value) <= 4 * tree[ROOT].cover for tree in model.trees.values())
