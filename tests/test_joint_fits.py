@@ -18,11 +18,14 @@ from cartcast.models.learners import (
     predict_proba,
     training_rows,
 )
-from cartcast.plans import training
+from cartcast.models.scoring import score_rows
+from cartcast.operators.evaluation import precision_recall_f1
+from cartcast.plans import training, tuning
 from cartcast.plans.features import DatasetCsv
 from cartcast.schemas import ROW_KEY
 from cartcast.sources import tables
 from cartcast.sources.dataset_csv import write_dataset_csv
+from cartcast.sources.saved_models import load_model
 from tests.support import assert_same_rows, configured
 
 FEATURES = ("price", "views", "offset", "constant")
@@ -177,3 +180,13 @@ def test_a_long_fit_grows_every_tree_even_if_some_draw_no_row(rows):
         [model] = HASHED_DRAWS.fit_jointly(rows.limit(1).checkpoint(), [F.lit(True)], settings)
     assert len(model.trees) == 100 and {tree[ROOT].cover for tree in model.trees.values()} == {0, 1}
     assert all(abs(tree[ROOT].value) <= 4 * tree[ROOT].cover for tree in model.trees.values())
+
+
+def test_the_best_trial_is_refitted_in_shared_passes_and_saved_as_it_was_tested(spark, sets, tmp_path):
+    with patch.object(BoostedTrees, "fit", side_effect=AssertionError("fitted separately")):
+        best = tuning.tune_refit_save(sets, ROW_KEY, str(tmp_path), drawing_search(trials=1)).first()
+    model = load_model(spark, str(tmp_path), FEATURES)
+    assert [tree[ROOT].cover for tree in model.trees.values()] == pytest.approx([0.6 * 12_000] * 12, rel=0.03)
+    scored = score_rows(model, sets.where("split = 'test'")).withColumnRenamed("purchased", "label")
+    saved = precision_recall_f1(scored).first()
+    assert (best.train_rows, best.test_rows, best.precision, best.f1) == (12_000, 4_000, saved.precision, saved.f1)
